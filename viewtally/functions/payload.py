@@ -9,7 +9,7 @@ encodes to the same bytes.  All work stays in the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Wire field names of the payload, in the order they are written.
@@ -30,13 +30,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def decode_columns(text: Column | str, raw_is_null: Column | None = None,
-                   valid_utf8: Column | None = None) -> dict[str, Column]:
-    """Expressions for ``outcome``, ``platform`` and ``user_id`` of a payload.
+def classify_payload_text(df: DataFrame, text: Column | str, raw_is_null: Column | None = None,
+                          valid_utf8: Column | None = None) -> DataFrame:
+    """Add ``outcome``, ``platform`` and ``user_id`` for the payload ``text`` of each row.
 
-    ``text`` is the payload as a string (binary cast to string keeps the raw
+    ``text`` is the payload as a string (a binary cast to string keeps the raw
     bytes).  ``valid_utf8`` defaults to checking ``text``; ``raw_is_null``
-    defaults to ``text`` being null.
+    defaults to ``text`` being null.  The parsed JSON is bound to a lambda
+    variable, so each evaluation of the result parses the payload once.
     """
     text = _col(text)
     is_null = text.isNull() if raw_is_null is None else raw_is_null
@@ -44,34 +45,44 @@ def decode_columns(text: Column | str, raw_is_null: Column | None = None,
     # Wrapping in brackets makes trailing content after the object a parse
     # error, which the JSON parser would otherwise ignore.
     wrapped = F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit("]")))
-    items = F.call_function("try_variant_get", wrapped, F.lit("$"), F.lit("array<variant>"))
-    first = F.element_at(items, 1)
-    members = F.call_function("try_variant_get", first, F.lit("$"),
-                              F.lit("map<string,variant>"))
-    names = F.map_keys(members)
-    unknown = F.exists(names, lambda k: ~k.isin(*WIRE_FIELDS))
-
-    def nested(field: str) -> Column:
-        kind = F.call_function("schema_of_variant", members.getItem(field))
-        return kind.startswith("OBJECT") | kind.startswith("ARRAY")
-
-    outcome = (F.when(is_null, F.lit(TOMBSTONE))
-                .when(~utf8, F.lit("invalid_utf8"))
-                .when(text.rlike(f"^{_BLANKS}$"), F.lit("empty"))
-                .when(text.rlike(f"^{_BLANKS}null{_BLANKS}$"), F.lit(NULL_PAYLOAD))
-                .when(items.isNull() | (F.size(items) != 1), F.lit("malformed"))
-                .when(members.isNull(), F.lit("not_object"))
-                .when(unknown, F.lit("unknown_field"))
-                .when(F.coalesce(nested("platform") | nested("userId"), F.lit(False)),
-                      F.lit("bad_type"))
-                .otherwise(F.lit(ACCEPTED)))
-    accepted = outcome == ACCEPTED
-
-    def member(field: str) -> Column:
-        return F.when(accepted, F.call_function(
-            "variant_get", members.getItem(field), F.lit("$"), F.lit("string")))
-
-    return {"outcome": outcome, "platform": member("platform"), "user_id": member("userId")}
+    parsed = F.call_function("try_variant_get", wrapped, F.lit("$"), F.lit("array<variant>"))
+
+    def decide(items: Column, members: Column) -> Column:
+        unknown = F.exists(F.map_keys(members), lambda k: ~k.isin(*WIRE_FIELDS))
+
+        def nested(field: str) -> Column:
+            kind = F.call_function("schema_of_variant", members.getItem(field))
+            return kind.startswith("OBJECT") | kind.startswith("ARRAY")
+
+        outcome = (F.when(is_null, F.lit(TOMBSTONE))
+                   .when(~utf8, F.lit("invalid_utf8"))
+                   .when(text.rlike(f"^{_BLANKS}\\z"), F.lit("empty"))
+                   .when(text.rlike(f"^{_BLANKS}null{_BLANKS}\\z"), F.lit(NULL_PAYLOAD))
+                   .when(items.isNull() | (F.size(items) != 1), F.lit("malformed"))
+                   .when(members.isNull(), F.lit("not_object"))
+                   .when(unknown, F.lit("unknown_field"))
+                   .when(F.coalesce(nested("platform") | nested("userId"), F.lit(False)),
+                         F.lit("bad_type"))
+                   .otherwise(F.lit(ACCEPTED)))
+
+        def member(field: str) -> Column:
+            return F.when(outcome == ACCEPTED, F.call_function(
+                "variant_get", members.getItem(field), F.lit("$"), F.lit("string")))
+
+        return F.struct(outcome.alias("outcome"), member("platform").alias("platform"),
+                        member("userId").alias("user_id"))
+
+    def with_items(items: Column) -> Column:
+        members = F.call_function("try_variant_get", F.try_element_at(items, F.lit(1)), F.lit("$"),
+                                  F.lit("map<string,variant>"))
+        return F.element_at(F.transform(F.array(members), lambda m: decide(items, m)), 1)
+
+    result = F.element_at(F.transform(F.array(parsed), with_items), 1)
+    return (df.withColumn("_decoded", result)
+            .withColumn("outcome", F.col("_decoded.outcome"))
+            .withColumn("platform", F.col("_decoded.platform"))
+            .withColumn("user_id", F.col("_decoded.user_id"))
+            .drop("_decoded"))
 
 
 def json_string(value: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtally.functions.payload import (ACCEPTED, NULL_PAYLOAD, REJECT_REASONS, TOMBSTONE,
-                                         decode_columns, encode_payload, render_view_line)
+                                         classify_payload_text, encode_payload, render_view_line)
 
 DECODED_COLUMNS = ["topic", "partition", "offset", "ts", "platform", "user_id"]
 QUARANTINE_COLUMNS = ["topic", "partition", "offset", "value", "reason"]
@@ -24,10 +24,8 @@ class RejectedPayloadError(RuntimeError):
 
 def classify_wire(wire: DataFrame) -> DataFrame:
     """Wire records with their decode ``outcome`` and decoded ``platform`` and ``user_id``."""
-    text = F.col("value").cast("string")
-    dec = decode_columns(text, raw_is_null=F.col("value").isNull())
-    return wire.select("*", dec["outcome"].alias("outcome"), dec["platform"].alias("platform"),
-                       dec["user_id"].alias("user_id"))
+    return classify_payload_text(wire, F.col("value").cast("string"),
+                                 raw_is_null=F.col("value").isNull())
 
 
 def _fail_on_reject(classified: DataFrame, where: list[str]) -> DataFrame:
@@ -131,12 +129,12 @@ def classify_landed_lines(lines: DataFrame) -> DataFrame:
     text = F.col("line")
     text = F.when(F.col("line_no") == 1, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
     text = F.regexp_replace(text, r"\r\z", "")
-    staged = lines.withColumn("_text", text)
-    dec = decode_columns(F.col("_text"), raw_is_null=F.lit(False), valid_utf8=F.lit(True))
-    outcome = F.when(F.col("_text").rlike(r"^[ \t\r\n]*\z"), F.lit(BLANK_LINE)) \
-               .otherwise(dec["outcome"])
-    return staged.select("*", outcome.alias("outcome"), dec["platform"].alias("platform"),
-                         dec["user_id"].alias("user_id")).drop("_text")
+    staged = lines.withColumn("_line_text", text)
+    classified = classify_payload_text(staged, F.col("_line_text"), raw_is_null=F.lit(False),
+                                       valid_utf8=F.lit(True))
+    # Blank lines are skipped here rather than rejected as empty payloads.
+    outcome = F.when(F.col("outcome") == "empty", F.lit(BLANK_LINE)).otherwise(F.col("outcome"))
+    return classified.withColumn("outcome", outcome).drop("_line_text")
 
 
 def decode_landed_lines(lines: DataFrame, on_error: str = "quarantine") -> DataFrame:

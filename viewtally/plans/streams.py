@@ -138,3 +138,74 @@ def view_bloom_dedup_job(spark: SparkSession, views_path: str, expected_items: i
                                        ["ingested_at", "seq"], ["seq", "ts", "platform", "user_id"])
     run_to_end(passed, run, "passed")
     return read_sink(spark, run, "passed", passed.schema)
+
+
+def watermarked_rollup_job(spark: SparkSession, views_path: str, size="10 seconds",
+                           delay="0 seconds", run: str | None = None,
+                           recursive: bool = True) -> DataFrame:
+    """Append-mode rollup of landed views by event time; closed windows are written once.
+
+    The progress of the run (with rows dropped as late per micro-batch) is
+    attached to the result as ``progress``.
+    """
+    from viewtally.sources.streams import page_view_stream
+    run = run or new_run_folder(spark, "watermarked-rollup")
+    views = page_view_stream(spark, views_path, recursive=recursive)
+    out = srollup.watermarked_view_rollup(views, size, delay)
+    progress = run_to_end(out, run, "rollup")
+    result = read_sink(spark, run, "rollup", out.schema)
+    result.progress = progress
+    return result
+
+
+def late_rows_job(spark: SparkSession, views_path: str, size="10 seconds", delay="0 seconds",
+                  run: str | None = None, recursive: bool = True) -> DataFrame:
+    """Side output of the watermarked rollup: rows it drops as too late.
+
+    Reads the same landing files one per micro-batch and, in ``foreachBatch``,
+    keeps the rows whose window closed under the watermark of two batches
+    earlier (the one the rollup filters with).  The running watermarks are kept
+    in a small log in the run folder, so a restart continues from them.
+    """
+    import json
+    import os
+
+    from viewtally.functions.windows import duration_micros
+    from viewtally.sources.streams import page_view_stream
+    run = run or new_run_folder(spark, "late-rows")
+    log_path = os.path.join(run, "late-rows-watermarks.json")
+    lag = duration_micros(delay)
+
+    def load() -> dict:
+        if os.path.exists(log_path):
+            with open(log_path) as fh:
+                return {int(k): v for k, v in json.load(fh).items()}
+        return {}
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        marks = load()
+        earlier = [marks[b] for b in marks if b <= batch_id - 2]
+        threshold = max(earlier) if earlier else None
+        late = srollup.late_view_rows(batch, threshold, size)
+        # Overwriting the batch's own folder keeps a re-run batch from writing twice.
+        late.write.mode("overwrite").parquet(os.path.join(run, "late", f"batch={batch_id}"))
+        top = batch.agg(F.max(F.unix_micros("ts"))).first()[0]
+        previous = marks.get(batch_id - 1)
+        current = max(v for v in (previous, None if top is None else top - lag)
+                      if v is not None) if (previous is not None or top is not None) else None
+        if current is not None:
+            marks[batch_id] = current
+            with open(log_path, "w") as fh:
+                json.dump(marks, fh)
+
+    views = page_view_stream(spark, views_path, recursive=recursive)
+    query = (views.writeStream.foreachBatch(handle)
+             .option("checkpointLocation", os.path.join(run, "late-checkpoint"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    schema = views.schema.add("watermark", "timestamp")
+    late_dir = os.path.join(run, "late")
+    if not os.path.exists(late_dir):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(late_dir).select(
+        "seq", "ts", "ingested_at", "platform", "user_id", "watermark")

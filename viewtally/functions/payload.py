@@ -37,7 +37,7 @@ def classify_payload_text(df: DataFrame, text: Column | str, raw_is_null: Column
     ``text`` is the payload as a string (a binary cast to string keeps the raw
     bytes).  ``valid_utf8`` defaults to checking ``text``; ``raw_is_null``
     defaults to ``text`` being null.  The parsed JSON is bound to a lambda
-    variable, so each evaluation of the result parses the payload once.
+    variable, so the payload is parsed once per row.
     """
     text = _col(text)
     is_null = text.isNull() if raw_is_null is None else raw_is_null
@@ -78,11 +78,9 @@ def classify_payload_text(df: DataFrame, text: Column | str, raw_is_null: Column
         return F.element_at(F.transform(F.array(members), lambda m: decide(items, m)), 1)
 
     result = F.element_at(F.transform(F.array(parsed), with_items), 1)
-    return (df.withColumn("_decoded", result)
-            .withColumn("outcome", F.col("_decoded.outcome"))
-            .withColumn("platform", F.col("_decoded.platform"))
-            .withColumn("user_id", F.col("_decoded.user_id"))
-            .drop("_decoded"))
+    # A generator's output is computed once per row: a later filter on
+    # ``outcome`` cannot be pushed below it to repeat the decoding.
+    return df.select("*", F.inline(F.array(result)))
 
 
 def json_string(value: Column | str) -> Column:

@@ -15,8 +15,21 @@ from viewtally.functions import salt as salting
 from viewtally.functions.salt import random_salt
 from viewtally.functions import windows
 from viewtally.operators import dedup, profile, records, rollup, watermark
-from viewtally.sources.tables import (ROLLUP_TOPIC, read_landed_lines, read_page_views,
-                                      read_view_wire)
+from viewtally.sources import tables
+from viewtally.sources.tables import ROLLUP_TOPIC, spread
+
+
+def read_page_views(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.read_page_views(spark, folder)
+
+
+# Wire and line reads feed payload decoding, the costliest step per row.
+def read_view_wire(spark: SparkSession, folder: str, topic: str | None = None) -> DataFrame:
+    return spread(tables.read_view_wire(spark, folder, topic))
+
+
+def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return spread(tables.read_landed_lines(spark, folder))
 
 # Window start of a microsecond timestamp in DuckDB, floored also before 1970.
 _W = "make_timestamp(epoch_us({ts}) - (((epoch_us({ts}) % {us}) + {us}) % {us}))"

@@ -209,3 +209,32 @@ def late_rows_job(spark: SparkSession, views_path: str, size="10 seconds", delay
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(late_dir).select(
         "seq", "ts", "ingested_at", "platform", "user_id", "watermark")
+
+
+def wall_clock_rollup_job(spark: SparkSession, folder: str, topic: str = "web.pageviews",
+                          size="10 seconds", trigger: str = "1 second",
+                          run: str | None = None) -> DataFrame:
+    """Rollup of a topic by processing-time windows; stops once every window has fired.
+
+    The query runs with a processing-time trigger; after the input is drained
+    it keeps running until the wall clock passes the last window's end and the
+    timeouts have fired, then stops.  The result merges the salted partials.
+    """
+    import time
+
+    from viewtally.functions.windows import duration_micros
+    from viewtally.operators.rollup import ROLLUP_COLUMNS, merge_partials
+    from viewtally.streaming.wall_clock import wall_clock_partials
+    run = run or new_run_folder(spark, "wall-clock")
+    wire = _wire_source(spark, folder)
+    partials = wall_clock_partials(_accepted_views(wire, topic), size)
+    query = start_to_files(partials, run, "partials", available_now=False,
+                           processing_time=trigger)
+    try:
+        query.processAllAvailable()
+        time.sleep(duration_micros(size) / 1e6 + 3)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    fired = read_sink(spark, run, "partials", partials.schema)
+    return merge_partials(fired, disjoint=True).select(*ROLLUP_COLUMNS)

@@ -56,3 +56,17 @@ def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_topic_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "topic_catalog")
+
+
+def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    A table stored as a few large row groups scans in a few tasks; CPU-heavy
+    steps after it (payload decoding, hashing) would then use few cores.  Large
+    inputs already scan in many partitions and are returned unchanged, with no
+    extra shuffle.
+    """
+    target = minimum or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

@@ -89,3 +89,19 @@ def test_bloom_stream_equals_prediction(spark):
                                            run=os.path.join(root, f"run{n}"))
         expected = dedup.bloom_keep(pv, n, order=F.struct("ingested_at", "seq"))
         assert spark_rows(got) == spark_rows(expected)
+
+
+def test_wall_clock_windows_fire_without_input(spark):
+    from viewtally.operators import records
+    from viewtally.sources.tables import read_view_wire
+    path = folder("sf0.001")
+    got = streams.wall_clock_rollup_job(spark, path)
+    accepted = records.decode_view_payloads(read_view_wire(spark, path, "web.pageviews"),
+                                            "quarantine")
+    rows = got.collect()
+    assert sum(r["views"] for r in rows) == accepted.count()
+    for r in rows:
+        assert (r["window_end"] - r["window_start"]).total_seconds() == 10
+    users = {(r["platform"], u) for r in rows for u in r["user_ids"]}
+    expected = {(r["platform"], r["user_id"]) for r in accepted.collect() if r["user_id"] is not None}
+    assert users == expected

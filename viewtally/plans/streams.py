@@ -213,16 +213,16 @@ def late_rows_job(spark: SparkSession, views_path: str, size="10 seconds", delay
 
 def wall_clock_rollup_job(spark: SparkSession, folder: str, topic: str = "web.pageviews",
                           size="10 seconds", trigger: str = "1 second",
-                          run: str | None = None) -> DataFrame:
+                          run: str | None = None, timeout_seconds: float = 300) -> DataFrame:
     """Rollup of a topic by processing-time windows; stops once every window has fired.
 
-    The query runs with a processing-time trigger; after the input is drained
-    it keeps running until the wall clock passes the last window's end and the
-    timeouts have fired, then stops.  The result merges the salted partials.
+    The query runs with a processing-time trigger.  After the available input
+    is processed it keeps running, with no further input, until every window's
+    timeout has fired and no partial is left in state; then it stops.  The
+    result merges the salted partials per window and platform.
     """
     import time
 
-    from viewtally.functions.windows import duration_micros
     from viewtally.operators.rollup import ROLLUP_COLUMNS, merge_partials
     from viewtally.streaming.wall_clock import wall_clock_partials
     run = run or new_run_folder(spark, "wall-clock")
@@ -230,10 +230,20 @@ def wall_clock_rollup_job(spark: SparkSession, folder: str, topic: str = "web.pa
     partials = wall_clock_partials(_accepted_views(wire, topic), size)
     query = start_to_files(partials, run, "partials", available_now=False,
                            processing_time=trigger)
+    deadline = time.time() + timeout_seconds
     try:
-        query.processAllAvailable()
-        time.sleep(duration_micros(size) / 1e6 + 3)
-        query.processAllAvailable()
+        while time.time() < deadline:
+            time.sleep(0.5)
+            if query.exception() is not None:
+                raise query.exception()
+            last = query.lastProgress
+            drained = any(p["numInputRows"] > 0 for p in query.recentProgress)
+            if drained and last and last["numInputRows"] == 0:
+                held = sum(op.get("numRowsTotal", 0) for op in last["stateOperators"])
+                if held == 0:
+                    break
+        else:
+            raise TimeoutError("windows did not fire before the deadline")
     finally:
         query.stop()
     fired = read_sink(spark, run, "partials", partials.schema)

@@ -2,8 +2,9 @@
 
 Exact: the first row of a key in stream order (earliest micro-batch, then
 least order value within it) passes, and nothing expires.  Bloom: per filter shard, a packed bitset and a flag for the null
-key; bit positions are computed in the JVM and the test-and-set runs on
-numpy arrays, one call per shard and micro-batch.
+key; each micro-batch is first reduced to one row per key, bit positions are
+computed in the JVM, and the test-and-set runs on numpy arrays, one call per
+shard and micro-batch.
 """
 
 from __future__ import annotations
@@ -25,29 +26,41 @@ from viewtally.functions.bloom import bit_positions, bloom_size, shard_of
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def exact_dedup_stream(stream: DataFrame, keys: list[str], order: list[str],
-                       columns: list[str], partitions: int | None = None) -> DataFrame:
-    """Each distinct ``keys`` value once, the first time it appears; nulls are one key.
+def least_per_key(stream: DataFrame, keys: list[str], order: list[str],
+                  partitions: int | None = None) -> DataFrame:
+    """Within each micro-batch, the row least in ``order`` for every key (nulls equal).
 
-    Within a micro-batch the row least in ``order`` is the one that passes: the
-    batch is shuffled by key, each partition keeps its least row per key
-    (vectorized pandas, one call per partition), and the built-in streaming
-    de-duplication then passes a key only in the first micro-batch holding it,
-    with the seen keys in the state store of the checkpoint.
+    Each input partition first keeps its least row per key, so a hot key sends
+    at most one row per input partition through the shuffle; after the shuffle
+    by key, each partition keeps the least of those.  Both steps are one
+    vectorized pandas call per partition.
     """
-    keys, order_cols, columns = list(keys), list(order), list(columns)
-    fields = list(dict.fromkeys(keys + order_cols + columns))
-    staged = stream.select(*fields)
+    keys, order_cols = list(keys), list(order)
     n = partitions or int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def least_per_key(batches):
+    def reduce(batches):
         frames = [pdf for pdf in batches if len(pdf)]
         if not frames:
             return
         pdf = pd.concat(frames, ignore_index=True).sort_values(order_cols, kind="stable")
         yield pdf.drop_duplicates(subset=keys, keep="first")
 
-    reduced = staged.repartition(n, *keys).mapInPandas(least_per_key, staged.schema)
+    local = stream.mapInPandas(reduce, stream.schema)
+    return local.repartition(n, *keys).mapInPandas(reduce, stream.schema)
+
+
+def exact_dedup_stream(stream: DataFrame, keys: list[str], order: list[str],
+                       columns: list[str], partitions: int | None = None) -> DataFrame:
+    """Each distinct ``keys`` value once, the first time it appears; nulls are one key.
+
+    Within a micro-batch the row least in ``order`` is the one that passes
+    (``least_per_key``); the built-in streaming de-duplication then passes a
+    key only in the first micro-batch holding it, with the seen keys in the
+    state store of the checkpoint.
+    """
+    keys, order_cols, columns = list(keys), list(order), list(columns)
+    staged = stream.select(*dict.fromkeys(keys + order_cols + columns))
+    reduced = least_per_key(staged, keys, order_cols, partitions)
     return reduced.dropDuplicates(keys).select(*columns)
 
 
@@ -83,8 +96,12 @@ def bloom_dedup_stream(stream: DataFrame, expected_items: int, fpp: float = 0.01
     columns = list(columns)
     order_cols = list(order)
     out_schema = stream.select(*columns).schema
+    # Only a key's first row in a micro-batch can be kept, so each shard
+    # receives at most one row per key and micro-batch.
+    firsts = least_per_key(stream.select(*dict.fromkeys(columns + order_cols + [key])),
+                           [key], order_cols)
     shard = shard_of(key, shards) if shards > 1 else F.lit(0)
-    prepared = stream.select(
+    prepared = firsts.select(
         *dict.fromkeys(columns + order_cols), shard.alias("_shard"),
         F.col(key).isNull().alias("_null"),
         F.coalesce(bit_positions(key, n_bits, n_hashes),

@@ -64,24 +64,27 @@ def bloom_keep(rows: DataFrame, expected_items: int, fpp: float = 0.01, shards:
     """
     bits, hashes = bloom_size(expected_items, fpp)
     order = F.col(order) if isinstance(order, str) else order
-    firsts = (rows.select(*[F.col(c) for c in columns if c != key], F.col(key).alias("_key"),
+    others = [c for c in columns if c != key]
+    # One aggregation gives each key's first row; both branches below read it,
+    # so its shuffle is computed once and reused.
+    firsts = (rows.select(*[F.col(c) for c in others], F.col(key).alias("_key"),
                           order.alias("_order"))
               .groupBy("_key")
-              .agg(F.min("_order").alias("_order"),
-                   F.min_by(F.struct(*[F.col(c) for c in columns if c != key]),
-                            F.col("_order")).alias("_row")))
-    keyed = firsts.where(F.col("_key").isNotNull())
+              .agg(F.min_by(F.struct(F.col("_order"), *[F.col(c) for c in others]),
+                            F.col("_order")).alias("_row"))
+              .select("_key", "_row.*"))
     shard = shard_of("_key", shards) if shards > 1 else F.lit(0)
-    touches = keyed.select(shard.alias("_shard"), "_order",
-                           F.explode(F.array_distinct(bit_positions("_key", bits, hashes)))
-                           .alias("_bit"))
+    positions = F.when(F.col("_key").isNotNull(), bit_positions("_key", bits, hashes))
+    touches = firsts.select(shard.alias("_shard"), "_order",
+                            F.explode(F.array_distinct(positions)).alias("_bit"))
     owners = (touches.groupBy("_shard", "_bit").agg(F.min("_order").alias("_order"))
-              .select("_order").distinct())
+              .select("_order").distinct().withColumn("_owner", F.lit(True)))
     if shards * bits <= BROADCAST_BITS_LIMIT:
         owners = F.broadcast(owners)
-    kept = keyed.join(owners, on="_order", how="left_semi")
-    kept = kept.unionByName(firsts.where(F.col("_key").isNull()))
-    out = [F.col("_key").alias(c) if c == key else F.col(f"_row.{c}").alias(c) for c in columns]
+    # The null key passes once (its first row); others pass when they own a bit.
+    kept = (firsts.join(owners, on="_order", how="left")
+            .where(F.col("_key").isNull() | F.col("_owner").isNotNull()))
+    out = [F.col("_key").alias(c) if c == key else F.col(c) for c in columns]
     return kept.select(*out)
 
 

@@ -71,25 +71,28 @@ def payload_quality_report(wire: DataFrame) -> DataFrame:
                          (F.col("records") / F.sum("records").over(per_topic)).alias("share"))
 
 
-def global_row_number(df: DataFrame, order: list[str], name: str = "seq") -> DataFrame:
+def global_row_number(df: DataFrame, order: list[str], name: str = "seq",
+                      partitions: int | None = None) -> DataFrame:
     """1-based rank of every row in ``order`` (unique), computed without one big task.
 
-    Rows are range-partitioned and numbered within each partition; a small
-    table of per-partition counts (one row per partition) gives each
-    partition's starting number.
+    One range repartition (a fixed partition count, so the partitions are not
+    coalesced) and a sort within each partition put every row in place; the
+    row's partition and position come from ``monotonically_increasing_id``.
+    A table of per-partition sizes, one row per partition, gives each
+    partition's first number.
     """
-    ranged = (df.repartitionByRange(*order)
-              .withColumn("_part", F.spark_partition_id()))
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    starts = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")
-                                                     .rowsBetween(Window.unboundedPreceding, -1)))
-                          .alias("_start"))
-    numbered = local.join(F.broadcast(starts), "_part")
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumn("_id", F.monotonically_increasing_id()))
+    placed = placed.select("*", F.shiftright("_id", 33).cast("int").alias("_part"),
+                           (F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1).alias("_local"))
+    sizes = placed.groupBy("_part").agg(F.max("_local").alias("_n"))
+    starts = sizes.select("_part", F.sum("_n").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)).alias("_start"))
+    numbered = placed.join(F.broadcast(starts), "_part")
     return numbered.withColumn(
         name, (F.coalesce(F.col("_start"), F.lit(0)) + F.col("_local")).cast("bigint")
-    ).drop("_part", "_local", "_start")
+    ).drop("_part", "_local", "_start", "_id")
 
 
 def wire_to_canonical(wire: DataFrame, topic: str = "web.pageviews") -> DataFrame:

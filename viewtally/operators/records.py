@@ -174,7 +174,7 @@ def publish_records(views: DataFrame, topic: str = "web.pageviews") -> DataFrame
                         F.lit(topic).alias("topic"))
 
 
-__all__ = ["ACCEPTED", "NULL_PAYLOAD", "TOMBSTONE", "classify_wire", "decode_view_payloads",
+__all__ = ["ACCEPTED", "NULL_PAYLOAD", "REJECT_REASONS", "TOMBSTONE", "classify_wire", "decode_view_payloads",
            "quarantine_bad_payloads", "payload_quality_report", "wire_to_canonical",
            "dedup_wire_retries", "decode_landed_lines", "quarantine_landed_lines",
            "encode_view_payloads", "render_view_lines", "publish_records", "global_row_number"]

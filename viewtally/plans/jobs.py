@@ -382,3 +382,73 @@ def rollup_resume_after_stop(spark: SparkSession, folder: str, delay: str = "0 s
     result as a batch job.
     """
     return watermarked_rollup_stream(spark, folder, delay)
+
+
+# ---------------------------------------------------------------- jobs that write sinks
+
+
+def _topic_partitions(spark: SparkSession, folder: str, topic: str, default: int = 12) -> int:
+    """Partition count of a topic from the (three-row) topic catalog."""
+    row = (tables.read_topic_catalog(spark, folder).where(F.col("topic") == topic)
+           .select("partitions").first())
+    return row["partitions"] if row else default
+
+
+def decode_view_payloads_job(spark: SparkSession, folder: str, out: str,
+                             quarantine: str | None = None) -> None:
+    """Decode every wire record into ``out``.
+
+    Without ``quarantine`` the job fails on the first rejected payload; with it,
+    rejects (position, raw bytes, reason) are appended there and the job goes
+    on.  The classified records are kept for the two writes, so each payload
+    is decoded once.
+    """
+    from viewtally.sources.sinks import write_quarantine
+    wire = read_view_wire(spark, folder)
+    if quarantine is None:
+        records.decode_view_payloads(wire, on_error="fail").write.mode("append").parquet(out)
+        return
+    classified = records.classify_wire(wire).persist()
+    try:
+        (classified.where(F.col("outcome") == records.ACCEPTED)
+         .select("topic", "partition", "offset", F.col("timestamp").alias("ts"), "platform",
+                 "user_id").write.mode("append").parquet(out))
+        write_quarantine(classified.where(F.col("outcome").isin(*records.REJECT_REASONS))
+                         .select("topic", "partition", "offset", "value",
+                                 F.col("outcome").alias("reason")), quarantine)
+    finally:
+        classified.unpersist()
+
+
+def decode_landed_lines_job(spark: SparkSession, folder: str, out: str, quarantine: str) -> None:
+    """Decode landed lines into ``out``; rejected lines (path, line, reason) go to ``quarantine``."""
+    from viewtally.sources.sinks import write_quarantine
+    classified = records.classify_landed_lines(read_landed_lines(spark, folder)).persist()
+    try:
+        (classified.where(F.col("outcome") == records.ACCEPTED)
+         .select("file_path", "line_no", F.col("modified_at").alias("ts"), "platform", "user_id")
+         .write.mode("append").parquet(out))
+        write_quarantine(classified.where(F.col("outcome").isin(*records.REJECT_REASONS))
+                         .select("file_path", "line_no", F.col("outcome").alias("reason"), "line"),
+                         quarantine)
+    finally:
+        classified.unpersist()
+
+
+def publish_page_views_job(spark: SparkSession, folder: str, target: str,
+                           topic: str = ROLLUP_TOPIC, fmt: str = "parquet",
+                           options: dict | None = None) -> None:
+    """Publish every view as a keyed record to ``topic`` (Kafka) or a folder laid out
+    by topic partition, equal keys always in the same partition."""
+    from viewtally.sources.sinks import publish
+    partitions = _topic_partitions(spark, folder, topic)
+    publish(records.publish_records(read_page_views(spark, folder), topic), target, topic,
+            fmt, partitions, options)
+
+
+def render_view_lines_job(spark: SparkSession, folder: str, target: str,
+                          single_writer: bool = False) -> None:
+    """Write the printed line of every view to a text folder (one file only when asked)."""
+    from viewtally.sources.sinks import write_text_lines
+    write_text_lines(records.render_view_lines(read_page_views(spark, folder)), target,
+                     single_writer=single_writer)

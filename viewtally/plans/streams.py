@@ -245,6 +245,10 @@ def wall_clock_rollup_job(spark: SparkSession, folder: str, topic: str = "web.pa
         else:
             raise TimeoutError("windows did not fire before the deadline")
     finally:
+        # Stop between triggers, so no micro-batch is cut off half-written.
+        settle = time.time() + 10
+        while query.isActive and query.status.get("isTriggerActive") and time.time() < settle:
+            time.sleep(0.1)
         query.stop()
     fired = read_sink(spark, run, "partials", partials.schema)
     return merge_partials(fired, disjoint=True).select(*ROLLUP_COLUMNS)

@@ -48,3 +48,38 @@ def new_users_per_window(views: DataFrame, size="1 hour", ts: str = "ts",
               .groupBy("window_start", "platform").agg(F.count(F.lit(1)).alias("new_users")))
     return counts.select("window_start", window_end("window_start", size).alias("window_end"),
                          "platform", "new_users")
+
+
+# Characters removed before comparing spellings: zero-width space, zero-width
+# non-joiner, zero-width joiner, word joiner and byte-order mark.
+INVISIBLE = "\u200b\u200c\u200d\u2060\ufeff"
+# Full-width forms U+FF01..U+FF5E map onto ASCII U+0021..U+007E (offset 0xFEE0).
+FULL_WIDTH = "".join(chr(c) for c in range(0xFF01, 0xFF5F))
+HALF_WIDTH = "".join(chr(c - 0xFEE0) for c in range(0xFF01, 0xFF5F))
+
+
+def canonical_spelling(col: str) -> F.Column:
+    """Platform text with invisible characters removed, non-breaking spaces as
+    blanks, full-width letters folded to ASCII, blanks trimmed and lower case."""
+    text = F.translate(F.col(col), INVISIBLE, "")
+    text = F.translate(text, "\u00a0", " ")
+    text = F.translate(text, FULL_WIDTH, HALF_WIDTH)
+    return F.lower(F.trim(F.regexp_replace(text, r"^[ \t]+|[ \t]+$", "")))
+
+
+def platform_spelling_variants(views: DataFrame, key: str = "platform") -> DataFrame:
+    """Spellings of one platform that differ only in blanks, invisible or
+    full-width characters, or case, with the views of each spelling.
+
+    Only groups with two or more spellings are reported; null platforms have no
+    spelling.  The per-spelling table has one row per distinct platform value.
+    """
+    per_spelling = (views.where(F.col(key).isNotNull())
+                    .groupBy(F.col(key).alias("platform"))
+                    .agg(F.count(F.lit(1)).alias("views"))
+                    .withColumn("canonical", canonical_spelling("platform")))
+    groups = (per_spelling.groupBy("canonical")
+              .agg(F.count(F.lit(1)).alias("variants"))
+              .where(F.col("variants") > 1))
+    return per_spelling.join(groups, "canonical").select("canonical", "platform", "views",
+                                                         "variants")

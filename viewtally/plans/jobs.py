@@ -452,3 +452,27 @@ def render_view_lines_job(spark: SparkSession, folder: str, target: str,
     from viewtally.sources.sinks import write_text_lines
     write_text_lines(records.render_view_lines(read_page_views(spark, folder)), target,
                      single_writer=single_writer)
+
+
+def platform_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Platform spellings that collapse to one canonical form, with their views."""
+    return profile.platform_spelling_variants(
+        read_page_views(spark, folder).select("platform"))
+
+
+def _quoted(text: str) -> str:
+    return text.replace("'", "''")
+
+
+# Same folding in DuckDB: invisible characters out, NBSP to blank, full-width to ASCII.
+PLATFORM_SPELLING_VARIANTS_SQL = f"""
+WITH s AS (
+  SELECT platform, count(*) AS views,
+         lower(trim(regexp_replace(
+           translate(translate(translate(platform, '{profile.INVISIBLE}', ''), '\u00a0', ' '),
+                     '{profile.FULL_WIDTH}', '{_quoted(profile.HALF_WIDTH)}'),
+           '^[ \\t]+|[ \\t]+$', '', 'g'))) AS canonical
+  FROM page_views WHERE platform IS NOT NULL GROUP BY platform),
+g AS (SELECT canonical, count(*) AS variants FROM s GROUP BY canonical HAVING count(*) > 1)
+SELECT s.canonical, s.platform, s.views, g.variants FROM s JOIN g USING (canonical)
+"""

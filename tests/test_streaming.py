@@ -105,3 +105,31 @@ def test_wall_clock_windows_fire_without_input(spark):
     users = {(r["platform"], u) for r in rows for u in r["user_ids"]}
     expected = {(r["platform"], r["user_id"]) for r in accepted.collect() if r["user_id"] is not None}
     assert users == expected
+
+
+def test_landed_file_stream_reads_lines(spark):
+    from viewtally.sources.streams import landed_file_stream
+    root = tempfile.mkdtemp(prefix="jl-")
+    src = os.path.join(root, "drop")
+    os.makedirs(src)
+    # Made-up delivered files: a byte-order mark, CRLF endings and a blank line.
+    with open(os.path.join(src, "a.jsonl"), "w", encoding="utf-8", newline="") as fh:
+        fh.write('\ufeff{"platform":"ios","userId":"1"}\r\n\r\n{"platform":"web"}\r\n')
+    with open(os.path.join(src, "b.jsonl"), "w", encoding="utf-8", newline="") as fh:
+        fh.write('{"userId":"2"}\nnot json')
+    lines = landed_file_stream(spark, src)
+    q = (lines.writeStream.format("memory").queryName("landed_probe")
+         .option("checkpointLocation", os.path.join(root, "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = sorted((os.path.basename(r["file_path"]), r["line_no"], r["line"])
+                 for r in spark.sql("SELECT * FROM landed_probe").collect())
+    assert got == [("a.jsonl", 1, '\ufeff{"platform":"ios","userId":"1"}\r'), ("a.jsonl", 2, "\r"),
+                   ("a.jsonl", 3, '{"platform":"web"}\r'), ("b.jsonl", 1, '{"userId":"2"}'),
+                   ("b.jsonl", 2, "not json")]
+    from viewtally.operators import records
+    decoded = records.classify_landed_lines(spark.sql("SELECT * FROM landed_probe"))
+    outcomes = sorted((os.path.basename(r["file_path"]), r["line_no"], r["outcome"])
+                      for r in decoded.collect())
+    assert outcomes == [("a.jsonl", 1, "accepted"), ("a.jsonl", 2, "blank"),
+                        ("a.jsonl", 3, "accepted"), ("b.jsonl", 1, "accepted"),
+                        ("b.jsonl", 2, "malformed")]

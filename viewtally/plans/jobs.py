@@ -23,6 +23,12 @@ def read_page_views(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_page_views(spark, folder)
 
 
+# Views feeding user sets, per-user groupings and first-row picks: the heavier
+# aggregations, worth a spread scan when the table has few row groups.
+def read_views_spread(spark: SparkSession, folder: str) -> DataFrame:
+    return spread(tables.read_page_views(spark, folder))
+
+
 # Wire and line reads feed payload decoding, the costliest step per row.
 def read_view_wire(spark: SparkSession, folder: str, topic: str | None = None) -> DataFrame:
     return spread(tables.read_view_wire(spark, folder, topic))
@@ -48,7 +54,7 @@ def _users(col: str = "user_id") -> str:
 
 def daily_platform_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Views and distinct users per platform per UTC day, via the salted two stages."""
-    views = read_page_views(spark, folder).select("ts", "platform", "user_id")
+    views = read_views_spread(spark, folder).select("ts", "platform", "user_id")
     return rollup.skew_safe_rollup(views, "1 day")
 
 
@@ -75,7 +81,7 @@ FROM page_views GROUP BY ALL
 
 def window_user_set(spark: SparkSession, folder: str) -> DataFrame:
     """Sorted distinct users per platform per 10-second window."""
-    views = read_page_views(spark, folder).select("ts", "platform", "user_id")
+    views = read_views_spread(spark, folder).select("ts", "platform", "user_id")
     return rollup.window_user_set(views)
 
 
@@ -89,13 +95,13 @@ FROM page_views GROUP BY ALL
 
 def salted_window_partials(spark: SparkSession, folder: str) -> DataFrame:
     """Stage one: views and users per platform, salt bucket and 10-second window."""
-    views = read_page_views(spark, folder).select("ts", "platform", "user_id")
+    views = read_views_spread(spark, folder).select("ts", "platform", "user_id")
     return rollup.salted_partials(views)
 
 
 def merge_salted_partials(spark: SparkSession, folder: str) -> DataFrame:
     """Stage two over partials salted at random per row, so buckets overlap in users."""
-    views = read_page_views(spark, folder).select("ts", "platform", "user_id")
+    views = read_views_spread(spark, folder).select("ts", "platform", "user_id")
     partials = rollup.salted_partials(views, salt=random_salt(seed=7))
     return rollup.merge_partials(partials).select(*rollup.ROLLUP_COLUMNS)
 
@@ -110,7 +116,7 @@ FROM page_views GROUP BY ALL
 
 def window_distinct_user_count(spark: SparkSession, folder: str) -> DataFrame:
     """Views and exact distinct users per platform per 10-second window."""
-    views = read_page_views(spark, folder).select("ts", "platform", "user_id")
+    views = read_views_spread(spark, folder).select("ts", "platform", "user_id")
     return rollup.window_distinct_user_count(views)
 
 
@@ -125,7 +131,7 @@ FROM page_views GROUP BY ALL
 def distinct_users_per_platform(spark: SparkSession, folder: str) -> DataFrame:
     """Views and distinct users per platform over the whole table."""
     return rollup.distinct_users_per_platform(
-        read_page_views(spark, folder).select("platform", "user_id"))
+        read_views_spread(spark, folder).select("platform", "user_id"))
 
 
 DISTINCT_USERS_PER_PLATFORM_SQL = """
@@ -136,13 +142,13 @@ FROM page_views GROUP BY platform
 
 def approx_window_user_count(spark: SparkSession, folder: str) -> DataFrame:
     """Views and estimated distinct users per platform per hour in fixed memory."""
-    views = read_page_views(spark, folder).select("ts", "platform", "user_id")
+    views = read_views_spread(spark, folder).select("ts", "platform", "user_id")
     return rollup.approx_window_user_count(views)
 
 
 def rollup_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """10-second rollup counting each distinct (ts, platform, user) once."""
-    views = read_page_views(spark, folder).select("ts", "platform", "user_id")
+    views = read_views_spread(spark, folder).select("ts", "platform", "user_id")
     return rollup.rollup_without_repeats(views)
 
 
@@ -178,7 +184,7 @@ FROM r WHERE rk = 1
 
 def new_users_per_window(spark: SparkSession, folder: str) -> DataFrame:
     """Users whose first view (least seq) falls in each hour and platform."""
-    views = read_page_views(spark, folder).select("seq", "ts", "platform", "user_id")
+    views = read_views_spread(spark, folder).select("seq", "ts", "platform", "user_id")
     return profile.new_users_per_window(views)
 
 
@@ -221,7 +227,7 @@ def unsalt_platform_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_exact_records(spark: SparkSession, folder: str) -> DataFrame:
     """First arrival of every distinct (platform, user_id)."""
-    return dedup.dedup_exact_records(read_page_views(spark, folder))
+    return dedup.dedup_exact_records(read_views_spread(spark, folder))
 
 
 DEDUP_EXACT_RECORDS_SQL = """
@@ -234,7 +240,7 @@ FROM page_views GROUP BY platform, user_id
 def dedup_exact_by_user(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's first view; null user ids are one key."""
     return dedup.dedup_exact_by_user(
-        read_page_views(spark, folder).select("seq", "ts", "platform", "user_id"))
+        read_views_spread(spark, folder).select("seq", "ts", "platform", "user_id"))
 
 
 DEDUP_EXACT_BY_USER_SQL = """
@@ -245,7 +251,7 @@ FROM page_views GROUP BY user_id
 
 def bloom_keep_prediction(spark: SparkSession, folder: str) -> DataFrame:
     """Exactly the views one 10-item Bloom filter on user id keeps, in seq order."""
-    views = read_page_views(spark, folder).select("seq", "ts", "platform", "user_id")
+    views = read_views_spread(spark, folder).select("seq", "ts", "platform", "user_id")
     return dedup.bloom_keep_prediction(views, expected_items=10)
 
 
@@ -268,13 +274,13 @@ FROM page_views p JOIN kept USING (seq)
 
 def dedup_bloom_sharded(spark: SparkSession, folder: str) -> DataFrame:
     """Bloom de-duplication by user over 64 filters, each sized for its share of users."""
-    views = read_page_views(spark, folder).select("seq", "ts", "platform", "user_id")
+    views = read_views_spread(spark, folder).select("seq", "ts", "platform", "user_id")
     return dedup.dedup_bloom_sharded(views, shards=64)
 
 
 def bloom_false_drop_report(spark: SparkSession, folder: str) -> DataFrame:
     """New users wrongly dropped by one filter of 10, 1000 and 100000 expected items."""
-    views = read_page_views(spark, folder).select("seq", "ts", "platform", "user_id")
+    views = read_views_spread(spark, folder).select("seq", "ts", "platform", "user_id")
     return dedup.bloom_false_drop_report(views)
 
 
@@ -457,7 +463,7 @@ def render_view_lines_job(spark: SparkSession, folder: str, target: str,
 def platform_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Platform spellings that collapse to one canonical form, with their views."""
     return profile.platform_spelling_variants(
-        read_page_views(spark, folder).select("platform"))
+        read_views_spread(spark, folder).select("platform"))
 
 
 def _quoted(text: str) -> str:

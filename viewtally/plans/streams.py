@@ -7,17 +7,25 @@ available, and returns what the sink committed as a batch DataFrame.
 
 from __future__ import annotations
 
+import json
+import os
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions.payload import ACCEPTED
+from viewtally.functions.windows import duration_micros
+from viewtally.operators.rollup import ROLLUP_COLUMNS, merge_partials
 from viewtally.operators.records import classify_wire
 from viewtally.session import new_run_folder
-from viewtally.sources.streams import union_streams, wire_stream
+from viewtally.sources.streams import (landed_line_stream, page_view_stream, union_streams,
+                                       wire_stream)
 from viewtally.sources.tables import DEDUP_TOPIC, read_view_wire
 from viewtally.streaming import dedup as sdedup
 from viewtally.streaming import rollup as srollup
 from viewtally.streaming.runner import read_sink, run_to_end, start_to_files
+from viewtally.streaming.wall_clock import wall_clock_partials
 
 DEDUP_COLUMNS = ["partition", "offset", "ts", "platform", "user_id"]
 WIRE_ORDER = ["ts", "partition", "offset"]
@@ -102,7 +110,6 @@ def landed_file_rollup_job(spark: SparkSession, sources: list[tuple[str, str | N
                            size="10 seconds", delay="0 seconds", max_files: int | None = 1,
                            run: str | None = None) -> DataFrame:
     """Run the rollup of landed lines per window of file modification time."""
-    from viewtally.sources.streams import landed_line_stream
     run = run or new_run_folder(spark, "landed-rollup")
     lines = union_streams([landed_line_stream(spark, path, glob=glob, max_files=max_files)
                            for path, glob in sources])
@@ -118,7 +125,6 @@ def view_dedup_job(spark: SparkSession, views_path: str, run: str | None = None,
     a key that passed is never passed again.  Rerunning with the same ``run``
     folder resumes from the checkpoint and appends only new keys.
     """
-    from viewtally.sources.streams import page_view_stream
     run = run or new_run_folder(spark, "view-dedup")
     views = page_view_stream(spark, views_path, recursive=recursive)
     passed = sdedup.exact_dedup_stream(views, ["platform", "user_id"], ["ingested_at", "seq"],
@@ -131,7 +137,6 @@ def view_bloom_dedup_job(spark: SparkSession, views_path: str, expected_items: i
                          fpp: float = 0.01, shards: int = 1, run: str | None = None,
                          recursive: bool = True) -> DataFrame:
     """Bloom de-duplication by user id of landed views with bits in checkpointed state."""
-    from viewtally.sources.streams import page_view_stream
     run = run or new_run_folder(spark, "view-bloom")
     views = page_view_stream(spark, views_path, recursive=recursive)
     passed = sdedup.bloom_dedup_stream(views, expected_items, fpp, shards, "user_id",
@@ -148,7 +153,6 @@ def watermarked_rollup_job(spark: SparkSession, views_path: str, size="10 second
     The progress of the run (with rows dropped as late per micro-batch) is
     attached to the result as ``progress``.
     """
-    from viewtally.sources.streams import page_view_stream
     run = run or new_run_folder(spark, "watermarked-rollup")
     views = page_view_stream(spark, views_path, recursive=recursive)
     out = srollup.watermarked_view_rollup(views, size, delay)
@@ -167,11 +171,6 @@ def late_rows_job(spark: SparkSession, views_path: str, size="10 seconds", delay
     earlier (the one the rollup filters with).  The running watermarks are kept
     in a small log in the run folder, so a restart continues from them.
     """
-    import json
-    import os
-
-    from viewtally.functions.windows import duration_micros
-    from viewtally.sources.streams import page_view_stream
     run = run or new_run_folder(spark, "late-rows")
     log_path = os.path.join(run, "late-rows-watermarks.json")
     lag = duration_micros(delay)
@@ -221,10 +220,6 @@ def wall_clock_rollup_job(spark: SparkSession, folder: str, topic: str = "web.pa
     timeout has fired and no partial is left in state; then it stops.  The
     result merges the salted partials per window and platform.
     """
-    import time
-
-    from viewtally.operators.rollup import ROLLUP_COLUMNS, merge_partials
-    from viewtally.streaming.wall_clock import wall_clock_partials
     run = run or new_run_folder(spark, "wall-clock")
     wire = _wire_source(spark, folder)
     partials = wall_clock_partials(_accepted_views(wire, topic), size)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.payload import ACCEPTED, REJECT_REASONS
 from viewtally.functions.salt import DEFAULT_BUCKETS, hash_salt
-from viewtally.functions.windows import duration_micros, interval_text
+from viewtally.functions.windows import duration_micros, interval_text, window_end, window_start
 from viewtally.operators.records import classify_landed_lines, classify_wire
 
 # Spark's watermark starts at the epoch, so a window ending at or before
@@ -138,7 +138,6 @@ def late_view_rows(batch: DataFrame, watermark_micros: int | None, size="10 seco
     Used from ``foreachBatch`` beside the rollup to keep the rows the rollup
     drops, with that watermark.
     """
-    from viewtally.functions.windows import window_end, window_start
     if watermark_micros is None:
         return batch.limit(0).withColumn("watermark", F.lit(None).cast("timestamp"))
     wm = F.timestamp_micros(F.lit(watermark_micros))

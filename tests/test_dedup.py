@@ -16,7 +16,7 @@ def test_bloom_sizes():
 
 
 def sequential_bloom(rows, n, fpp=0.01):
-    """Reference loop: test then set, one row at a time, nulls kept once."""
+    """Plain loop: test then set, one row at a time, nulls kept once."""
     m, k = bloom_size(n, fpp)
     bits, kept, null_seen = set(), [], False
     for seq, user in sorted(rows, key=lambda r: r[0]):

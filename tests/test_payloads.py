@@ -21,7 +21,7 @@ def _text(v):
     return repr(v) if isinstance(v, float) else str(v)
 
 
-def reference_decode(raw, is_text=False):
+def decode_by_rules(raw, is_text=False):
     """(outcome, platform, user_id) of one payload by the written rules."""
     if raw is None:
         return ("tombstone", None, None)
@@ -60,7 +60,7 @@ def test_wire_decoding_matches_rules(spark):
                for r in records.classify_wire(wire).collect()}
         raw = {(r["topic"], r["partition"], r["offset"]): r["value"] for r in wire.collect()}
         for key, value in raw.items():
-            assert got[key] == reference_decode(value), (key, value)
+            assert got[key] == decode_by_rules(value), (key, value)
 
 
 def test_edge_payloads(spark):
@@ -77,7 +77,7 @@ def test_edge_payloads(spark):
     got = {r["k"]: (r["outcome"], r["platform"], r["user_id"])
            for r in records.classify_wire(df).collect()}
     for i, v in enumerate(cases):
-        assert got[i] == reference_decode(v), v
+        assert got[i] == decode_by_rules(v), v
 
 
 def test_decode_fail_mode_raises(spark):
@@ -106,14 +106,14 @@ def test_partition_law(spark):
         assert abs(r["s"] - 1.0) < 1e-9 and r["n"] == totals[r["topic"]]
 
 
-def reference_line(line, line_no):
+def line_by_rules(line, line_no):
     if line_no == 1 and line.startswith("﻿"):
         line = line[1:]
     if line.endswith("\r"):
         line = line[:-1]
     if BLANK.fullmatch(line):
         return ("blank", None, None)
-    return reference_decode(line, is_text=True)
+    return decode_by_rules(line, is_text=True)
 
 
 def test_landed_lines_match_rules(spark):
@@ -121,7 +121,7 @@ def test_landed_lines_match_rules(spark):
     got = {(r["file_path"], r["line_no"]): (r["outcome"], r["platform"], r["user_id"])
            for r in records.classify_landed_lines(lines).collect()}
     for r in lines.collect():
-        assert got[(r["file_path"], r["line_no"])] == reference_line(r["line"], r["line_no"])
+        assert got[(r["file_path"], r["line_no"])] == line_by_rules(r["line"], r["line_no"])
 
 
 def test_encode_round_trip_and_escapes(spark):

@@ -91,16 +91,22 @@ def _rollup_run(spark: SparkSession, source: DataFrame, out: DataFrame, rejects:
 def skew_safe_rollup_job(spark: SparkSession, sources: list[tuple[str, str | None]],
                          topic: str = "web.pageviews", size="10 seconds", buckets: int = 20,
                          delay="0 seconds", merge: bool = True, max_files: int | None = 1,
-                         run: str | None = None) -> DataFrame:
+                         run: str | None = None, decode_partitions: int | None = None
+                         ) -> DataFrame:
     """Run the salted windowed rollup of a topic's landed wire files; return its output.
 
     ``sources`` are (folder, file-name glob) pairs read as one stream.  Rejected
     payloads go to a ``rejects`` table beside the output; the watermark closes
     windows, so a window is written once, when event time passes its end.
+    ``decode_partitions`` spreads records round-robin before decoding, for
+    sources that arrive in fewer partitions than there are cores (a Kafka
+    source can use its ``minPartitions`` option instead).
     """
     run = run or new_run_folder(spark, "rollup")
     wire = union_streams([wire_stream(spark, path, glob=glob, max_files=max_files)
                           for path, glob in sources])
+    if decode_partitions:
+        wire = wire.repartition(decode_partitions)
     out = srollup.skew_safe_rollup_stream(wire, topic, size, buckets, delay, merge)
     return _rollup_run(spark, wire, out, srollup.rejected_records(wire, topic), run,
                        "rollup" if merge else "partials")
@@ -108,11 +114,14 @@ def skew_safe_rollup_job(spark: SparkSession, sources: list[tuple[str, str | Non
 
 def landed_file_rollup_job(spark: SparkSession, sources: list[tuple[str, str | None]],
                            size="10 seconds", delay="0 seconds", max_files: int | None = 1,
-                           run: str | None = None) -> DataFrame:
+                           run: str | None = None, decode_partitions: int | None = None
+                           ) -> DataFrame:
     """Run the rollup of landed lines per window of file modification time."""
     run = run or new_run_folder(spark, "landed-rollup")
     lines = union_streams([landed_line_stream(spark, path, glob=glob, max_files=max_files)
                            for path, glob in sources])
+    if decode_partitions:
+        lines = lines.repartition(decode_partitions)
     out = srollup.landed_file_rollup_stream(lines, size, delay=delay)
     return _rollup_run(spark, lines, out, srollup.rejected_lines(lines), run, "rollup")
 

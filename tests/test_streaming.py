@@ -133,3 +133,26 @@ def test_landed_file_stream_reads_lines(spark):
     assert outcomes == [("a.jsonl", 1, "accepted"), ("a.jsonl", 2, "blank"),
                         ("a.jsonl", 3, "accepted"), ("b.jsonl", 1, "accepted"),
                         ("b.jsonl", 2, "malformed")]
+
+
+def test_watermarked_stream_resumes(spark):
+    root = tempfile.mkdtemp(prefix="wmr-")
+    src = os.path.join(root, "in")
+    run = os.path.join(root, "run")
+    write_batches(spark, src, LATE[:3], start=1_600_000_000)
+    streams.watermarked_rollup_job(spark, src, run=run)
+    streams.late_rows_job(spark, src, run=os.path.join(root, "late"))
+    # Later landings arrive after the stop, with later file times.
+    for i, rows in enumerate(LATE[3:]):
+        data = [(seq, T0 + dt.timedelta(seconds=s), T0 + dt.timedelta(minutes=10 + i), p, u)
+                for seq, s, p, u in rows]
+        path = os.path.join(src, f"c{i}")
+        spark.createDataFrame(data, "seq bigint, ts timestamp, ingested_at timestamp, "
+                                    "platform string, user_id string").coalesce(1).write.parquet(path)
+        for f in glob.glob(os.path.join(path, "*.parquet")):
+            os.utime(f, (1_600_000_100 + i, 1_600_000_100 + i))
+    resumed = streams.watermarked_rollup_job(spark, src, run=run)
+    rows = spark_rows(resumed, ["window_start", "views", "user_ids"])
+    assert rows == [(T0, 3, ("1", "3", "9")), (T0 + dt.timedelta(seconds=20), 2, ("21", "25"))]
+    late = streams.late_rows_job(spark, src, run=os.path.join(root, "late"))
+    assert [r["seq"] for r in late.collect()] == [4]

@@ -7,10 +7,10 @@ available, and returns what the sink committed as a batch DataFrame.
 
 from __future__ import annotations
 
-import json
 import os
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -177,34 +177,35 @@ def late_rows_job(spark: SparkSession, views_path: str, size="10 seconds", delay
 
     Reads the same landing files one per micro-batch and, in ``foreachBatch``,
     keeps the rows whose window closed under the watermark of two batches
-    earlier (the one the rollup filters with).  The running watermarks are kept
-    in a small log in the run folder, so a restart continues from them.
+    earlier (the one the rollup filters with).  Each batch's watermark is
+    written as a one-row table in the run folder (on the shared file system),
+    so a restart continues from them; a re-run batch overwrites its own rows.
     """
     run = run or new_run_folder(spark, "late-rows")
-    log_path = os.path.join(run, "late-rows-watermarks.json")
+    marks_dir = os.path.join(run, "late-watermarks")
+    late_dir = os.path.join(run, "late")
     lag = duration_micros(delay)
 
-    def load() -> dict:
-        if os.path.exists(log_path):
-            with open(log_path) as fh:
-                return {int(k): v for k, v in json.load(fh).items()}
-        return {}
+    def marks_before(batch_id: int) -> tuple[int | None, int | None]:
+        """(W of batch_id - 2, W of batch_id - 1) from the stored watermarks."""
+        try:
+            stored = spark.read.parquet(marks_dir).where(F.col("batch") < batch_id)
+        except AnalysisException:
+            return None, None
+        rows = {r["batch"]: r["wm"] for r in stored.where(F.col("batch") >= batch_id - 2)
+                .collect()}
+        return rows.get(batch_id - 2), rows.get(batch_id - 1)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        marks = load()
-        earlier = [marks[b] for b in marks if b <= batch_id - 2]
-        threshold = max(earlier) if earlier else None
+        threshold, previous = marks_before(batch_id)
         late = srollup.late_view_rows(batch, threshold, size)
-        # Overwriting the batch's own folder keeps a re-run batch from writing twice.
-        late.write.mode("overwrite").parquet(os.path.join(run, "late", f"batch={batch_id}"))
+        late.write.mode("overwrite").parquet(os.path.join(late_dir, f"batch={batch_id}"))
         top = batch.agg(F.max(F.unix_micros("ts"))).first()[0]
-        previous = marks.get(batch_id - 1)
-        current = max(v for v in (previous, None if top is None else top - lag)
-                      if v is not None) if (previous is not None or top is not None) else None
-        if current is not None:
-            marks[batch_id] = current
-            with open(log_path, "w") as fh:
-                json.dump(marks, fh)
+        candidates = [v for v in (previous, None if top is None else top - lag) if v is not None]
+        if candidates:
+            # The watermark only moves forward; one row per batch.
+            spark.createDataFrame([(batch_id, max(candidates))], "batch bigint, wm bigint") \
+                .write.mode("overwrite").parquet(os.path.join(marks_dir, f"b={batch_id}"))
 
     views = page_view_stream(spark, views_path, recursive=recursive)
     query = (views.writeStream.foreachBatch(handle)
@@ -212,11 +213,11 @@ def late_rows_job(spark: SparkSession, views_path: str, size="10 seconds", delay
              .trigger(availableNow=True).start())
     query.awaitTermination()
     schema = views.schema.add("watermark", "timestamp")
-    late_dir = os.path.join(run, "late")
-    if not os.path.exists(late_dir):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(late_dir).select(
-        "seq", "ts", "ingested_at", "platform", "user_id", "watermark")
+    try:
+        found = spark.read.schema(schema).parquet(late_dir)
+    except AnalysisException:
+        return spark.createDataFrame([], schema).select(*srollup.LATE_COLUMNS)
+    return found.select(*srollup.LATE_COLUMNS)
 
 
 def wall_clock_rollup_job(spark: SparkSession, folder: str, topic: str = "web.pageviews",

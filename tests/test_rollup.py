@@ -108,3 +108,19 @@ def test_hot_profile_ties_and_nulls(spark):
     got = spark_rows(profile.hot_platform_profile(views(spark, rows)),
                      ["total_views", "top_platform", "top_views"])
     assert got == sorted([(4, None, 2), (2, "b", 1)], key=repr)
+
+
+def test_partial_laws_on_given_rows(spark):
+    pv = spark.read.parquet(folder("sf0.01") + "/page_views.parquet")
+    parts = rollup.salted_partials(pv).collect()
+    merged = {(r["window_start"], r["platform"]): r for r in rollup.skew_safe_rollup(pv).collect()}
+    groups = {}
+    for r in parts:
+        groups.setdefault((r["window_start"], r["platform"]), []).append(r)
+    assert set(groups) == set(merged)
+    for key, rows in groups.items():
+        assert len(rows) <= 20
+        assert sum(r["views"] for r in rows) == merged[key]["views"]
+        users = [u for r in rows for u in r["user_ids"]]
+        assert len(users) == len(set(users))
+        assert sorted(users) == list(merged[key]["user_ids"])

@@ -23,6 +23,7 @@ CASES = [
     ("dedup_wire_retries", jobs.DEDUP_WIRE_RETRIES_SQL),
     ("watermarked_rollup_stream", jobs.WATERMARKED_ROLLUP_STREAM_SQL),
     ("platform_spelling_variants", jobs.PLATFORM_SPELLING_VARIANTS_SQL),
+    ("late_row_recount", jobs.LATE_ROW_RECOUNT_SQL),
 ]
 
 

@@ -66,3 +66,24 @@ def late_rows_dropped(views: DataFrame, size="10 seconds", delay="0 seconds",
     return (tagged.where(F.col("_late"))
             .select("seq", ts, "ingested_at", "platform", "user_id",
                     F.col("late_threshold").alias("watermark")))
+
+
+def late_row_recount(views: DataFrame, size="10 seconds", delay="0 seconds",
+                     batch: str = "ingested_at", ts: str = "ts") -> DataFrame:
+    """Per closed window and platform: views the stream counted and views it dropped late.
+
+    Shows how much each window loses to the watermark, to choose the delay.
+    One pass: each row is tagged late or counted and both are counted per group.
+    """
+    tagged, marks = _split_late(views, size, delay, batch, ts)
+    final = marks.agg(F.max("watermark_after")).first()[0]
+    counts = (tagged.select(window_start(ts, size).alias("window_start"), "platform", "_late")
+              .groupBy("window_start", "platform")
+              .agg(F.count_if(~F.col("_late")).alias("streamed_views"),
+                   F.count_if(F.col("_late")).alias("late_views")))
+    counts = counts.select("window_start", window_end("window_start", size).alias("window_end"),
+                           "platform", "streamed_views", "late_views",
+                           (F.col("streamed_views") + F.col("late_views")).alias("total_views"))
+    if final is None:
+        return counts.limit(0)
+    return counts.where(F.col("window_end") <= F.lit(final))

@@ -482,3 +482,27 @@ WITH s AS (
 g AS (SELECT canonical, count(*) AS variants FROM s GROUP BY canonical HAVING count(*) > 1)
 SELECT s.canonical, s.platform, s.views, g.variants FROM s JOIN g USING (canonical)
 """
+
+
+def late_row_recount(spark: SparkSession, folder: str, delay: str = "0 seconds") -> DataFrame:
+    """Per closed 10-second window: views the watermarked stream counted and those it dropped."""
+    views = read_page_views(spark, folder).select("seq", "ts", "ingested_at", "platform",
+                                                  "user_id")
+    return watermark.late_row_recount(views, "10 seconds", delay)
+
+
+LATE_ROW_RECOUNT_SQL = f"""
+WITH b AS (SELECT ingested_at, max(ts) AS mx FROM page_views GROUP BY ingested_at),
+w AS (SELECT ingested_at, max(mx) OVER (ORDER BY ingested_at) AS wm FROM b),
+l AS (SELECT ingested_at, lag(wm, 2) OVER (ORDER BY ingested_at) AS late FROM w),
+rows AS (
+  SELECT p.platform, {_win('p.ts', 10_000_000)} AS window_start,
+         coalesce({_win('p.ts', 10_000_000)} + INTERVAL 10 SECOND <= l.late::TIMESTAMP, false)
+           AS is_late
+  FROM page_views p JOIN l USING (ingested_at))
+SELECT window_start, window_start + INTERVAL 10 SECOND AS window_end, platform,
+       count(*) FILTER (WHERE NOT is_late) AS streamed_views,
+       count(*) FILTER (WHERE is_late) AS late_views, count(*) AS total_views
+FROM rows GROUP BY ALL
+HAVING window_start + INTERVAL 10 SECOND <= (SELECT max(wm) FROM w)::TIMESTAMP
+"""

@@ -24,7 +24,7 @@ from viewtally.sources.streams import (landed_line_stream, page_view_stream, uni
 from viewtally.sources.tables import DEDUP_TOPIC, read_view_wire
 from viewtally.streaming import dedup as sdedup
 from viewtally.streaming import rollup as srollup
-from viewtally.streaming.runner import read_sink, run_to_end, start_to_files
+from viewtally.streaming.runner import read_sink, run_to_end, start_to_files, stream_settings
 from viewtally.streaming.wall_clock import wall_clock_partials
 
 DEDUP_COLUMNS = ["partition", "offset", "ts", "platform", "user_id"]
@@ -42,21 +42,25 @@ def _wire_source(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_with_quarantine(spark: SparkSession, wire: DataFrame, topic: str, out: DataFrame,
-                        run: str) -> DataFrame:
+                        run: str, settings: dict | None = None) -> DataFrame:
     """Run ``out`` and the rejects of ``topic`` as two queries; return ``out``'s sink."""
-    rejects = start_to_files(srollup.rejected_records(wire, topic), run, "rejects")
-    run_to_end(out, run, "out")
+    rejects = start_to_files(srollup.rejected_records(wire, topic), run, "rejects",
+                             settings=settings)
+    run_to_end(out, run, "out", settings=settings)
     rejects.awaitTermination()
     return read_sink(spark, run, "out", out.schema)
 
 
-def exact_dedup_job(spark: SparkSession, folder: str, topic: str = DEDUP_TOPIC) -> DataFrame:
+def exact_dedup_job(spark: SparkSession, folder: str, topic: str = DEDUP_TOPIC,
+                    state_partitions: int | None = None) -> DataFrame:
     """First accepted record of every (platform, user id) on the dedup topic, forever."""
     run = new_run_folder(spark, "exact-dedup")
+    settings = stream_settings(spark, state_partitions)
     wire = _wire_source(spark, folder)
     passed = sdedup.exact_dedup_stream(_accepted_views(wire, topic), ["platform", "user_id"],
-                                       WIRE_ORDER, DEDUP_COLUMNS)
-    return run_with_quarantine(spark, wire, topic, passed, run)
+                                       WIRE_ORDER, DEDUP_COLUMNS,
+                                       int(settings["spark.sql.shuffle.partitions"]))
+    return run_with_quarantine(spark, wire, topic, passed, run, settings)
 
 
 def topic_distinct_users(spark: SparkSession, folder: str, topic: str) -> int:
@@ -67,21 +71,24 @@ def topic_distinct_users(spark: SparkSession, folder: str, topic: str) -> int:
 
 def bloom_dedup_job(spark: SparkSession, folder: str, topic: str = DEDUP_TOPIC,
                     shards: int = 8, fpp: float = 0.01,
-                    expected_items: int | None = None) -> DataFrame:
+                    expected_items: int | None = None,
+                    state_partitions: int | None = None) -> DataFrame:
     """Records of the dedup topic whose user id has not passed before (Bloom filters)."""
     if expected_items is None:
         expected_items = max(1, topic_distinct_users(spark, folder, topic))
     run = new_run_folder(spark, "bloom-dedup")
     wire = _wire_source(spark, folder)
+    settings = stream_settings(spark, state_partitions)
     passed = sdedup.bloom_dedup_stream(_accepted_views(wire, topic), expected_items, fpp,
-                                       shards, "user_id", WIRE_ORDER, DEDUP_COLUMNS)
-    return run_with_quarantine(spark, wire, topic, passed, run)
+                                       shards, "user_id", WIRE_ORDER, DEDUP_COLUMNS,
+                                       int(settings["spark.sql.shuffle.partitions"]))
+    return run_with_quarantine(spark, wire, topic, passed, run, settings)
 
 
-def _rollup_run(spark: SparkSession, source: DataFrame, out: DataFrame, rejects: DataFrame,
-                run: str, name: str) -> DataFrame:
-    quarantine = start_to_files(rejects, run, "rejects")
-    progress = run_to_end(out, run, name)
+def _rollup_run(spark: SparkSession, out: DataFrame, rejects: DataFrame, run: str, name: str,
+                settings: dict) -> DataFrame:
+    quarantine = start_to_files(rejects, run, "rejects", settings=settings)
+    progress = run_to_end(out, run, name, settings=settings)
     quarantine.awaitTermination()
     result = read_sink(spark, run, name, out.schema)
     result.progress = progress
@@ -91,8 +98,8 @@ def _rollup_run(spark: SparkSession, source: DataFrame, out: DataFrame, rejects:
 def skew_safe_rollup_job(spark: SparkSession, sources: list[tuple[str, str | None]],
                          topic: str = "web.pageviews", size="10 seconds", buckets: int = 20,
                          delay="0 seconds", merge: bool = True, max_files: int | None = 1,
-                         run: str | None = None, decode_partitions: int | None = None
-                         ) -> DataFrame:
+                         run: str | None = None, decode_partitions: int | None = None,
+                         state_partitions: int | None = None) -> DataFrame:
     """Run the salted windowed rollup of a topic's landed wire files; return its output.
 
     ``sources`` are (folder, file-name glob) pairs read as one stream.  Rejected
@@ -108,14 +115,14 @@ def skew_safe_rollup_job(spark: SparkSession, sources: list[tuple[str, str | Non
     if decode_partitions:
         wire = wire.repartition(decode_partitions)
     out = srollup.skew_safe_rollup_stream(wire, topic, size, buckets, delay, merge)
-    return _rollup_run(spark, wire, out, srollup.rejected_records(wire, topic), run,
-                       "rollup" if merge else "partials")
+    return _rollup_run(spark, out, srollup.rejected_records(wire, topic), run,
+                       "rollup" if merge else "partials", stream_settings(spark, state_partitions))
 
 
 def landed_file_rollup_job(spark: SparkSession, sources: list[tuple[str, str | None]],
                            size="10 seconds", delay="0 seconds", max_files: int | None = 1,
-                           run: str | None = None, decode_partitions: int | None = None
-                           ) -> DataFrame:
+                           run: str | None = None, decode_partitions: int | None = None,
+                           state_partitions: int | None = None) -> DataFrame:
     """Run the rollup of landed lines per window of file modification time."""
     run = run or new_run_folder(spark, "landed-rollup")
     lines = union_streams([landed_line_stream(spark, path, glob=glob, max_files=max_files)
@@ -123,11 +130,12 @@ def landed_file_rollup_job(spark: SparkSession, sources: list[tuple[str, str | N
     if decode_partitions:
         lines = lines.repartition(decode_partitions)
     out = srollup.landed_file_rollup_stream(lines, size, delay=delay)
-    return _rollup_run(spark, lines, out, srollup.rejected_lines(lines), run, "rollup")
+    return _rollup_run(spark, out, srollup.rejected_lines(lines), run, "rollup",
+                       stream_settings(spark, state_partitions))
 
 
 def view_dedup_job(spark: SparkSession, views_path: str, run: str | None = None,
-                   recursive: bool = True) -> DataFrame:
+                   recursive: bool = True, state_partitions: int | None = None) -> DataFrame:
     """Exact (platform, user_id) de-duplication of landed views, one landing file per batch.
 
     Within a micro-batch the least (ingested_at, seq) row of a key passes;
@@ -135,28 +143,34 @@ def view_dedup_job(spark: SparkSession, views_path: str, run: str | None = None,
     folder resumes from the checkpoint and appends only new keys.
     """
     run = run or new_run_folder(spark, "view-dedup")
+    settings = stream_settings(spark, state_partitions)
     views = page_view_stream(spark, views_path, recursive=recursive)
     passed = sdedup.exact_dedup_stream(views, ["platform", "user_id"], ["ingested_at", "seq"],
-                                       ["seq", "ts", "platform", "user_id"])
-    run_to_end(passed, run, "passed")
+                                       ["seq", "ts", "platform", "user_id"],
+                                       int(settings["spark.sql.shuffle.partitions"]))
+    run_to_end(passed, run, "passed", settings=settings)
     return read_sink(spark, run, "passed", passed.schema)
 
 
 def view_bloom_dedup_job(spark: SparkSession, views_path: str, expected_items: int = 100000,
                          fpp: float = 0.01, shards: int = 1, run: str | None = None,
-                         recursive: bool = True) -> DataFrame:
+                         recursive: bool = True, state_partitions: int | None = None
+                         ) -> DataFrame:
     """Bloom de-duplication by user id of landed views with bits in checkpointed state."""
     run = run or new_run_folder(spark, "view-bloom")
+    settings = stream_settings(spark, state_partitions)
     views = page_view_stream(spark, views_path, recursive=recursive)
     passed = sdedup.bloom_dedup_stream(views, expected_items, fpp, shards, "user_id",
-                                       ["ingested_at", "seq"], ["seq", "ts", "platform", "user_id"])
-    run_to_end(passed, run, "passed")
+                                       ["ingested_at", "seq"], ["seq", "ts", "platform", "user_id"],
+                                       int(settings["spark.sql.shuffle.partitions"]))
+    run_to_end(passed, run, "passed", settings=settings)
     return read_sink(spark, run, "passed", passed.schema)
 
 
 def watermarked_rollup_job(spark: SparkSession, views_path: str, size="10 seconds",
                            delay="0 seconds", run: str | None = None,
-                           recursive: bool = True) -> DataFrame:
+                           recursive: bool = True, state_partitions: int | None = None
+                           ) -> DataFrame:
     """Append-mode rollup of landed views by event time; closed windows are written once.
 
     The progress of the run (with rows dropped as late per micro-batch) is
@@ -165,7 +179,7 @@ def watermarked_rollup_job(spark: SparkSession, views_path: str, size="10 second
     run = run or new_run_folder(spark, "watermarked-rollup")
     views = page_view_stream(spark, views_path, recursive=recursive)
     out = srollup.watermarked_view_rollup(views, size, delay)
-    progress = run_to_end(out, run, "rollup")
+    progress = run_to_end(out, run, "rollup", settings=stream_settings(spark, state_partitions))
     result = read_sink(spark, run, "rollup", out.schema)
     result.progress = progress
     return result
@@ -222,7 +236,8 @@ def late_rows_job(spark: SparkSession, views_path: str, size="10 seconds", delay
 
 def wall_clock_rollup_job(spark: SparkSession, folder: str, topic: str = "web.pageviews",
                           size="10 seconds", trigger: str = "1 second",
-                          run: str | None = None, timeout_seconds: float = 300) -> DataFrame:
+                          run: str | None = None, timeout_seconds: float = 300,
+                          state_partitions: int | None = None) -> DataFrame:
     """Rollup of a topic by processing-time windows; stops once every window has fired.
 
     The query runs with a processing-time trigger.  After the available input
@@ -234,7 +249,8 @@ def wall_clock_rollup_job(spark: SparkSession, folder: str, topic: str = "web.pa
     wire = _wire_source(spark, folder)
     partials = wall_clock_partials(_accepted_views(wire, topic), size)
     query = start_to_files(partials, run, "partials", available_now=False,
-                           processing_time=trigger)
+                           processing_time=trigger,
+                           settings=stream_settings(spark, state_partitions))
     deadline = time.time() + timeout_seconds
     try:
         while time.time() < deadline:
@@ -251,7 +267,7 @@ def wall_clock_rollup_job(spark: SparkSession, folder: str, topic: str = "web.pa
             raise TimeoutError("windows did not fire before the deadline")
     finally:
         # Stop between triggers, so no micro-batch is cut off half-written.
-        settle = time.time() + 10
+        settle = time.time() + 30
         while query.isActive and query.status.get("isTriggerActive") and time.time() < settle:
             time.sleep(0.1)
         query.stop()

@@ -86,7 +86,8 @@ def bloom_keep_batch(bits: np.ndarray, rows_bits: np.ndarray) -> np.ndarray:
 
 def bloom_dedup_stream(stream: DataFrame, expected_items: int, fpp: float = 0.01,
                        shards: int = 1, key: str = "user_id", order: list[str] = ("seq",),
-                       columns: list[str] = ("seq", "ts", "platform", "user_id")) -> DataFrame:
+                       columns: list[str] = ("seq", "ts", "platform", "user_id"),
+                       partitions: int | None = None) -> DataFrame:
     """Rows a Bloom filter per shard keeps, with its bits in checkpointed state.
 
     Each micro-batch's rows are taken in ``order``; of the null keys only the
@@ -99,7 +100,7 @@ def bloom_dedup_stream(stream: DataFrame, expected_items: int, fpp: float = 0.01
     # Only a key's first row in a micro-batch can be kept, so each shard
     # receives at most one row per key and micro-batch.
     firsts = least_per_key(stream.select(*dict.fromkeys(columns + order_cols + [key])),
-                           [key], order_cols)
+                           [key], order_cols, partitions)
     shard = shard_of(key, shards) if shards > 1 else F.lit(0)
     prepared = firsts.select(
         *dict.fromkeys(columns + order_cols), shard.alias("_shard"),

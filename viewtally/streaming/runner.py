@@ -2,18 +2,56 @@
 
 from __future__ import annotations
 
+import contextlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def stream_settings(spark: SparkSession, state_partitions: int | None = None) -> dict:
+    """Settings a streaming query takes at its start.
+
+    State partitions default to one per core of the cluster, and state lives in
+    RocksDB (off-heap, incremental checkpoints).  Both are fixed by the query's
+    first run and recorded in its checkpoint.
+    """
+    n = state_partitions or spark.sparkContext.defaultParallelism
+    return {"spark.sql.shuffle.partitions": str(n),
+            "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
+
+
+@contextlib.contextmanager
+def session_settings(spark: SparkSession, settings: dict | None):
+    """Apply ``settings`` to the session for the duration of the block, then restore them.
+
+    A streaming query copies the session's settings when it starts, so this
+    scopes them to the queries started inside.
+    """
+    previous = {k: spark.conf.get(k, None) for k in (settings or {})}
+    try:
+        for k, v in (settings or {}).items():
+            spark.conf.set(k, v)
+        yield
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
 
 def start_to_files(df: DataFrame, folder: str, name: str, output_mode: str = "append",
                    partition_by: list[str] | None = None, available_now: bool = True,
-                   processing_time: str | None = None) -> StreamingQuery:
+                   processing_time: str | None = None,
+                   settings: dict | None = None) -> StreamingQuery:
     """Start ``df`` writing Parquet to ``folder/name`` with its checkpoint beside it.
 
     The file sink's log makes the output exactly-once across restarts.
+    ``settings`` (see ``stream_settings``) apply to this query only.
     """
     writer = (df.writeStream.format("parquet").outputMode(output_mode)
               .option("path", os.path.join(folder, name))
@@ -24,12 +62,14 @@ def start_to_files(df: DataFrame, folder: str, name: str, output_mode: str = "ap
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with session_settings(df.sparkSession, settings):
+        return writer.start()
 
 
-def run_to_end(df: DataFrame, folder: str, name: str, output_mode: str = "append") -> list[dict]:
+def run_to_end(df: DataFrame, folder: str, name: str, output_mode: str = "append",
+               settings: dict | None = None) -> list[dict]:
     """Process all available input, stop, and return the progress reports."""
-    query = start_to_files(df, folder, name, output_mode)
+    query = start_to_files(df, folder, name, output_mode, settings=settings)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

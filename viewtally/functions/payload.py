@@ -41,17 +41,17 @@ def classify_payload_text(df: DataFrame, text: Column | str, raw_is_null: Column
     """
     text = _col(text)
     is_null = text.isNull() if raw_is_null is None else raw_is_null
-    utf8 = F.call_function("is_valid_utf8", text) if valid_utf8 is None else valid_utf8
+    utf8 = F.is_valid_utf8(text) if valid_utf8 is None else valid_utf8
     # Wrapping in brackets makes trailing content after the object a parse
     # error, which the JSON parser would otherwise ignore.
-    wrapped = F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit("]")))
-    parsed = F.call_function("try_variant_get", wrapped, F.lit("$"), F.lit("array<variant>"))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    parsed = F.try_variant_get(wrapped, "$", "array<variant>")
 
     def decide(items: Column, members: Column) -> Column:
         unknown = F.exists(F.map_keys(members), lambda k: ~k.isin(*WIRE_FIELDS))
 
         def nested(field: str) -> Column:
-            kind = F.call_function("schema_of_variant", members.getItem(field))
+            kind = F.schema_of_variant(members.getItem(field))
             return kind.startswith("OBJECT") | kind.startswith("ARRAY")
 
         outcome = (F.when(is_null, F.lit(TOMBSTONE))
@@ -66,15 +66,14 @@ def classify_payload_text(df: DataFrame, text: Column | str, raw_is_null: Column
                    .otherwise(F.lit(ACCEPTED)))
 
         def member(field: str) -> Column:
-            return F.when(outcome == ACCEPTED, F.call_function(
-                "variant_get", members.getItem(field), F.lit("$"), F.lit("string")))
+            return F.when(outcome == ACCEPTED,
+                          F.variant_get(members.getItem(field), "$", "string"))
 
         return F.struct(outcome.alias("outcome"), member("platform").alias("platform"),
                         member("userId").alias("user_id"))
 
     def with_items(items: Column) -> Column:
-        members = F.call_function("try_variant_get", F.try_element_at(items, F.lit(1)), F.lit("$"),
-                                  F.lit("map<string,variant>"))
+        members = F.try_variant_get(F.try_element_at(items, F.lit(1)), "$", "map<string,variant>")
         return F.element_at(F.transform(F.array(members), lambda m: decide(items, m)), 1)
 
     result = F.element_at(F.transform(F.array(parsed), with_items), 1)

@@ -1,10 +1,12 @@
 """Streaming de-duplication with state kept in the checkpoint.
 
 Exact: the first row of a key in stream order (earliest micro-batch, then
-least order value within it) passes, and nothing expires.  Bloom: per filter shard, a packed bitset and a flag for the null
-key; each micro-batch is first reduced to one row per key, bit positions are
-computed in the JVM, and the test-and-set runs on numpy arrays, one call per
-shard and micro-batch.
+least order value within it) passes, and nothing expires.
+
+Bloom: per filter shard, a packed bitset and a flag for the null key; each
+micro-batch is first reduced to one row per key, bit positions are computed in
+the JVM, and the test-and-set runs on numpy arrays, one call per shard and
+micro-batch.
 """
 
 from __future__ import annotations
@@ -13,12 +15,11 @@ import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from pyspark import cloudpickle
-
 from viewtally.functions.bloom import bit_positions, bloom_size, shard_of
 
 # The group-state functions below are shipped to Python workers by value, so

@@ -37,8 +37,8 @@ def wall_clock_partials(views: DataFrame, size="10 seconds",
 
     def emit(platform, salt, start_us, count, users):
         return pd.DataFrame({
-            "window_start": [pd.Timestamp(start_us, unit="us")],
-            "window_end": [pd.Timestamp(start_us + step, unit="us")],
+            "window_start": [pd.Timestamp(start_us, unit="us", tz="UTC")],
+            "window_end": [pd.Timestamp(start_us + step, unit="us", tz="UTC")],
             "platform": [platform], "salt": [salt], "views": [count],
             "user_ids": [sorted(users)]})
 

@@ -24,6 +24,7 @@ CASES = [
     ("watermarked_rollup_stream", jobs.WATERMARKED_ROLLUP_STREAM_SQL),
     ("platform_spelling_variants", jobs.PLATFORM_SPELLING_VARIANTS_SQL),
     ("late_row_recount", jobs.LATE_ROW_RECOUNT_SQL),
+    ("topic_partition_load", jobs.TOPIC_PARTITION_LOAD_SQL),
 ]
 
 

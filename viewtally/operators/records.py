@@ -177,4 +177,25 @@ def publish_records(views: DataFrame, topic: str = "web.pageviews") -> DataFrame
 __all__ = ["ACCEPTED", "NULL_PAYLOAD", "REJECT_REASONS", "TOMBSTONE", "classify_wire", "decode_view_payloads",
            "quarantine_bad_payloads", "payload_quality_report", "wire_to_canonical",
            "dedup_wire_retries", "decode_landed_lines", "quarantine_landed_lines",
-           "encode_view_payloads", "render_view_lines", "publish_records", "global_row_number"]
+           "encode_view_payloads", "render_view_lines", "publish_records", "global_row_number",
+           "topic_partition_load"]
+
+
+def topic_partition_load(wire: DataFrame) -> DataFrame:
+    """Per topic partition: records, share of the topic, distinct keys, busiest key's records.
+
+    Producers key records by user id, so a hot user makes a hot partition;
+    this shows how evenly the keying spreads the load.  Null keys count as
+    one key.  Both aggregations combine partially before their shuffle.
+    """
+    per_key = (wire.groupBy("topic", "partition", "key")
+               .agg(F.count(F.lit(1)).alias("n")))
+    per_part = (per_key.groupBy("topic", "partition")
+                .agg(F.sum("n").cast("bigint").alias("records"),
+                     F.count(F.lit(1)).alias("keys"),
+                     F.max("n").alias("top_key_records")))
+    # One row per partition: a handful per topic.
+    topic_total = F.sum("records").over(Window.partitionBy("topic"))
+    return per_part.select("topic", "partition", "records",
+                           (F.col("records") / topic_total).alias("share"),
+                           "keys", "top_key_records")

@@ -340,6 +340,23 @@ FROM view_wire GROUP BY topic, "partition", "key", "value", "timestamp"
 """
 
 
+def topic_partition_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Records, share, distinct keys and busiest key per topic partition."""
+    return records.topic_partition_load(
+        tables.read_view_wire(spark, folder).select("topic", "partition", "key"))
+
+
+TOPIC_PARTITION_LOAD_SQL = """
+WITH k AS (SELECT topic, "partition", "key", count(*) AS n FROM view_wire GROUP BY ALL),
+p AS (SELECT topic, "partition", sum(n)::BIGINT AS records, count(*) AS keys,
+             max(n) AS top_key_records
+      FROM k GROUP BY topic, "partition")
+SELECT topic, "partition", records, records / sum(records) OVER (PARTITION BY topic) AS share,
+       keys, top_key_records
+FROM p
+"""
+
+
 def decode_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted landed lines as typed views with their file position."""
     return records.decode_landed_lines(read_landed_lines(spark, folder))

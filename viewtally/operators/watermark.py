@@ -22,6 +22,10 @@ from viewtally.operators.rollup import skew_safe_rollup
 
 LATE_COLUMNS = ["seq", "ts", "ingested_at", "platform", "user_id", "watermark"]
 
+# The landing table (one row per landing, about 24 bytes each) is broadcast up
+# to this many rows: over a decade of one landing a minute.
+BROADCAST_LANDINGS_LIMIT = 6_000_000
+
 
 def landing_watermarks(views: DataFrame, delay="0 seconds", batch: str = "ingested_at",
                        ts: str = "ts") -> DataFrame:
@@ -41,7 +45,12 @@ def landing_watermarks(views: DataFrame, delay="0 seconds", batch: str = "ingest
 
 def _split_late(views: DataFrame, size, delay, batch: str, ts: str) -> DataFrame:
     marks = landing_watermarks(views, delay, batch, ts)
-    tagged = views.join(marks.select(batch, "late_threshold"), batch)
+    thresholds = marks.select(batch, "late_threshold")
+    # Checked size: the join then streams the views without shuffling them,
+    # so a hot landing cannot pile up in one task.
+    if thresholds.count() <= BROADCAST_LANDINGS_LIMIT:
+        thresholds = F.broadcast(thresholds)
+    tagged = views.join(thresholds, batch)
     end = window_end(window_start(ts, size), size)
     late = F.coalesce(end <= F.col("late_threshold"), F.lit(False))
     return tagged.withColumn("_late", late), marks

@@ -21,7 +21,8 @@ def publish(records: DataFrame, target: str, topic: str, fmt: str = "parquet",
 
     Kafka: producer acknowledgement from all in-sync replicas (``acks=all``);
     the broker's partitioner places equal keys together.  Folder: one
-    subfolder per partition, computed from the key.
+    subfolder per partition, computed from the key; every task writes its own
+    rows into the subfolders, so no topic partition funnels through one task.
     """
     if fmt == "kafka":
         writer = (records.select("key", "value").write.format("kafka")
@@ -31,8 +32,7 @@ def publish(records: DataFrame, target: str, topic: str, fmt: str = "parquet",
         writer.save()
         return
     laid_out = records.withColumn("partition", topic_partition("key", partitions))
-    (laid_out.repartition(partitions, "partition").write.mode("append")
-     .partitionBy("topic", "partition").parquet(target))
+    laid_out.write.mode("append").partitionBy("topic", "partition").parquet(target)
 
 
 def write_text_lines(lines: DataFrame, target: str, column: str = "line",

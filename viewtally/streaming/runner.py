@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -79,9 +80,11 @@ def run_to_end(df: DataFrame, folder: str, name: str, output_mode: str = "append
 def read_sink(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
     """What the file sink has committed (read through its log), or no rows."""
     path = os.path.join(folder, name)
-    if not os.path.exists(os.path.join(path, "_spark_metadata")) and "://" not in path:
+    try:
+        committed = spark.read.schema(schema).parquet(path)
+    except AnalysisException:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return committed
 
 
 def rows_dropped_by_watermark(progress: list[dict]) -> list[tuple[int, int]]:

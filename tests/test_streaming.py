@@ -156,3 +156,12 @@ def test_watermarked_stream_resumes(spark):
     assert rows == [(T0, 3, ("1", "3", "9")), (T0 + dt.timedelta(seconds=20), 2, ("21", "25"))]
     late = streams.late_rows_job(spark, src, run=os.path.join(root, "late"))
     assert [r["seq"] for r in late.collect()] == [4]
+
+
+def test_stream_settings_leave_session_unchanged(spark):
+    from viewtally.streaming.runner import session_settings, stream_settings
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    settings = stream_settings(spark, 3)
+    with session_settings(spark, settings):
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before

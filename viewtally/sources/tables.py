@@ -66,7 +66,13 @@ def spread(df: DataFrame, minimum: int | None = None) -> DataFrame:
     inputs already scan in many partitions and are returned unchanged, with no
     extra shuffle.
     """
-    target = minimum or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = minimum or df.sparkSession.sparkContext.defaultParallelism
+        scanned = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) cannot tell;
+        # leave the scan as it is.
+        return df
+    if scanned < target:
         return df.repartition(target)
     return df

@@ -19,7 +19,13 @@ def stream_settings(spark: SparkSession, state_partitions: int | None = None) ->
     RocksDB (off-heap, incremental checkpoints).  Both are fixed by the query's
     first run and recorded in its checkpoint.
     """
-    n = state_partitions or spark.sparkContext.defaultParallelism
+    if not state_partitions:
+        try:
+            state_partitions = spark.sparkContext.defaultParallelism
+        except Exception:
+            # Without a local SparkContext (Spark Connect), keep the session's count.
+            state_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = state_partitions
     return {"spark.sql.shuffle.partitions": str(n),
             "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
             "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}

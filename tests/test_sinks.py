@@ -71,3 +71,18 @@ def test_render_job_single_writer(spark):
     assert len(parts) == 1
     assert spark.read.text(target).count() == \
         spark.read.parquet(folder("sf0.001") + "/page_views.parquet").count()
+
+
+def test_publish_stream_to_folder(spark):
+    from viewtally.sources.sinks import publish_stream
+    from viewtally.sources.streams import page_view_stream
+    root = tempfile.mkdtemp(prefix="pubs-")
+    views = page_view_stream(spark, folder("sf0.001"), glob="page_views.parquet")
+    query = publish_stream(records.publish_records(views), os.path.join(root, "out"),
+                           "web.pageviews", os.path.join(root, "ck"), available_now=True)
+    query.awaitTermination()
+    published = spark.read.parquet(os.path.join(root, "out"))
+    assert published.count() == spark.read.parquet(folder("sf0.001") + "/page_views.parquet").count()
+    spread = published.where(F.col("key").isNotNull()).groupBy("key").agg(
+        F.count_distinct("partition").alias("n"))
+    assert spread.where(F.col("n") > 1).count() == 0

@@ -47,3 +47,26 @@ def write_text_lines(lines: DataFrame, target: str, column: str = "line",
 def write_quarantine(rejects: DataFrame, target: str) -> None:
     """Append rejected records (with their reason) to a quarantine table."""
     rejects.write.mode("append").partitionBy("reason").parquet(target)
+
+
+def publish_stream(records: DataFrame, target: str, topic: str, checkpoint: str,
+                   fmt: str = "parquet", partitions: int = 12, options: dict | None = None,
+                   available_now: bool = False):
+    """Continuously publish a stream of keyed records; returns the started query.
+
+    Kafka: ``acks=all`` as for batches.  Folder: files partitioned by topic and
+    key-hash partition, exactly once through the file sink's log.
+    """
+    if fmt == "kafka":
+        writer = (records.select("key", "value").writeStream.format("kafka")
+                  .option("topic", topic).option("kafka.acks", "all"))
+        for k, v in (options or {}).items():
+            writer = writer.option(k, v)
+    else:
+        laid_out = records.withColumn("partition", topic_partition("key", partitions))
+        writer = (laid_out.writeStream.format("parquet").option("path", target)
+                  .partitionBy("topic", "partition"))
+    writer = writer.option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

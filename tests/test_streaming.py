@@ -45,9 +45,8 @@ def test_watermarked_stream_equals_batch_form(spark):
     assert rows == [(T0, 3, ("1", "3", "9")), (T0 + dt.timedelta(seconds=20), 2, ("21", "25"))]
     batch = watermark.watermarked_rollup(table_of(spark, src))
     assert spark_rows(batch) == spark_rows(got)
-    dropped = [d for p in got.progress for op in p["stateOperators"]
-               for d in [op.get("numRowsDroppedByWatermark", 0)] if d]
-    assert sum(dropped) >= 1
+    dropped = spark.read.parquet(os.path.join(root, "run", "dropped_per_batch"))
+    assert dropped.agg(F.sum("rows")).first()[0] >= 1
     late = streams.late_rows_job(spark, src, run=os.path.join(root, "late"))
     assert [r["seq"] for r in late.collect()] == [4]
     expected_late = watermark.late_rows_dropped(table_of(spark, src))

@@ -24,7 +24,8 @@ from viewtally.sources.streams import (landed_line_stream, page_view_stream, uni
 from viewtally.sources.tables import DEDUP_TOPIC, read_view_wire
 from viewtally.streaming import dedup as sdedup
 from viewtally.streaming import rollup as srollup
-from viewtally.streaming.runner import read_sink, run_to_end, start_to_files, stream_settings
+from viewtally.streaming.runner import (read_sink, rows_dropped_by_watermark, run_to_end,
+                                       start_to_files, stream_settings)
 from viewtally.streaming.wall_clock import wall_clock_partials
 
 DEDUP_COLUMNS = ["partition", "offset", "ts", "platform", "user_id"]
@@ -173,13 +174,18 @@ def watermarked_rollup_job(spark: SparkSession, views_path: str, size="10 second
                            ) -> DataFrame:
     """Append-mode rollup of landed views by event time; closed windows are written once.
 
-    The progress of the run (with rows dropped as late per micro-batch) is
+    Rows dropped as late per micro-batch are written to ``dropped_per_batch``
+    in the run folder (batch id, rows); the run's progress reports are
     attached to the result as ``progress``.
     """
     run = run or new_run_folder(spark, "watermarked-rollup")
     views = page_view_stream(spark, views_path, recursive=recursive)
     out = srollup.watermarked_view_rollup(views, size, delay)
     progress = run_to_end(out, run, "rollup", settings=stream_settings(spark, state_partitions))
+    dropped = rows_dropped_by_watermark(progress)
+    if dropped:
+        (spark.createDataFrame(dropped, "batch bigint, rows bigint").coalesce(1)
+         .write.mode("append").parquet(os.path.join(run, "dropped_per_batch")))
     result = read_sink(spark, run, "rollup", out.schema)
     result.progress = progress
     return result

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.functions.windows import window_end, window_start
@@ -58,7 +58,7 @@ FULL_WIDTH = "".join(chr(c) for c in range(0xFF01, 0xFF5F))
 HALF_WIDTH = "".join(chr(c - 0xFEE0) for c in range(0xFF01, 0xFF5F))
 
 
-def canonical_spelling(col: str) -> F.Column:
+def canonical_spelling(col: str) -> Column:
     """Platform text with invisible characters removed, non-breaking spaces as
     blanks, full-width letters folded to ASCII, blanks trimmed and lower case."""
     text = F.translate(F.col(col), INVISIBLE, "")

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def topic_partition(key: str, partitions: int) -> F.Column:
+def topic_partition(key: str, partitions: int) -> Column:
     """Partition of a keyed record: a hash of the key bytes, so equal keys share one.
 
     Records without a key spread by a hash of their value.

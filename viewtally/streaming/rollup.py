@@ -10,7 +10,7 @@ passes its end.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.functions.payload import ACCEPTED, REJECT_REASONS
@@ -35,11 +35,11 @@ def shift_for(size) -> int:
     return -(-EPOCH_SHIFT_MICROS // step) * step
 
 
-def shifted_time(ts: str, size) -> F.Column:
+def shifted_time(ts: str, size) -> Column:
     return F.timestamp_micros(F.unix_micros(F.col(ts)) + F.lit(shift_for(size)))
 
 
-def _unshift(c: str, size) -> F.Column:
+def _unshift(c: str, size) -> Column:
     return F.timestamp_micros(F.unix_micros(F.col(c)) - F.lit(shift_for(size)))
 
 

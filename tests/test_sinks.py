@@ -86,3 +86,21 @@ def test_publish_stream_to_folder(spark):
     spread = published.where(F.col("key").isNotNull()).groupBy("key").agg(
         F.count_distinct("partition").alias("n"))
     assert spread.where(F.col("n") > 1).count() == 0
+
+
+def test_spread_only_when_scan_is_narrow(spark):
+    from viewtally.sources.tables import spread
+    narrow = spark.range(100).coalesce(1)
+    assert spread(narrow, 4).rdd.getNumPartitions() == 4
+    wide = spark.range(100).repartition(6)
+    assert spread(wide, 4) is wide
+
+
+def test_topic_partition_rule(spark):
+    from viewtally.sources.sinks import topic_partition
+    # Made-up keyed and keyless records.
+    df = spark.createDataFrame([(b"u1", b"a"), (b"u1", b"b"), (None, b"c"), (None, b"c")],
+                               "key binary, value binary")
+    parts = [r["p"] for r in df.select(topic_partition("key", 12).alias("p")).collect()]
+    assert all(0 <= p < 12 for p in parts)
+    assert parts[0] == parts[1] and parts[2] == parts[3]

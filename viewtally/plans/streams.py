@@ -29,6 +29,8 @@ from viewtally.streaming.runner import (read_sink, rows_dropped_by_watermark, ru
 from viewtally.streaming.wall_clock import wall_clock_partials
 
 DEDUP_COLUMNS = ["partition", "offset", "ts", "platform", "user_id"]
+# Landed wire files read per micro-batch: bounds a batch's size and state update.
+FILES_PER_BATCH = 64
 WIRE_ORDER = ["ts", "partition", "offset"]
 
 
@@ -39,7 +41,7 @@ def _accepted_views(wire: DataFrame, topic: str) -> DataFrame:
 
 
 def _wire_source(spark: SparkSession, folder: str) -> DataFrame:
-    return wire_stream(spark, folder, glob="view_wire.parquet")
+    return wire_stream(spark, folder, glob="view_wire.parquet", max_files=FILES_PER_BATCH)
 
 
 def run_with_quarantine(spark: SparkSession, wire: DataFrame, topic: str, out: DataFrame,
@@ -98,7 +100,8 @@ def _rollup_run(spark: SparkSession, out: DataFrame, rejects: DataFrame, run: st
 
 def skew_safe_rollup_job(spark: SparkSession, sources: list[tuple[str, str | None]],
                          topic: str = "web.pageviews", size="10 seconds", buckets: int = 20,
-                         delay="0 seconds", merge: bool = True, max_files: int | None = 1,
+                         delay="0 seconds", merge: bool = True,
+                         max_files: int | None = FILES_PER_BATCH,
                          run: str | None = None, decode_partitions: int | None = None,
                          state_partitions: int | None = None) -> DataFrame:
     """Run the salted windowed rollup of a topic's landed wire files; return its output.
@@ -121,7 +124,8 @@ def skew_safe_rollup_job(spark: SparkSession, sources: list[tuple[str, str | Non
 
 
 def landed_file_rollup_job(spark: SparkSession, sources: list[tuple[str, str | None]],
-                           size="10 seconds", delay="0 seconds", max_files: int | None = 1,
+                           size="10 seconds", delay="0 seconds",
+                           max_files: int | None = FILES_PER_BATCH,
                            run: str | None = None, decode_partitions: int | None = None,
                            state_partitions: int | None = None) -> DataFrame:
     """Run the rollup of landed lines per window of file modification time."""

@@ -147,3 +147,28 @@ def test_encode_round_trip_and_escapes(spark):
 def test_render_line(spark):
     df = spark.createDataFrame([(1, "ios", None)], "seq bigint, platform string, user_id string")
     assert records.render_view_lines(df).first()["line"] == "PageView{platform='ios', userId='null'}"
+
+
+def test_global_rank_equals_single_window(spark):
+    from pyspark.sql import Window
+    wire = spark.read.parquet(folder("sf0.01") + "/view_wire.parquet").select(
+        "topic", "partition", "offset", "timestamp")
+    order = ["timestamp", "partition", "offset"]
+    got = {(r["topic"], r["partition"], r["offset"]): r["seq"]
+           for r in records.global_row_number(wire, order, partitions=7).collect()}
+    brute = wire.withColumn("seq", F.row_number().over(Window.orderBy(*order)))
+    expected = {(r["topic"], r["partition"], r["offset"]): r["seq"] for r in brute.collect()}
+    assert got == expected
+
+
+def test_wire_to_canonical_ranks_all_records(spark):
+    from pyspark.sql import Window
+    wire = spark.read.parquet(folder("odd") + "/view_wire.parquet")
+    got = records.wire_to_canonical(wire, "web.pageviews")
+    topic = wire.where(F.col("topic") == "web.pageviews")
+    ranked = topic.withColumn("seq", F.row_number().over(
+        Window.orderBy("timestamp", "partition", "offset")))
+    accepted = records.classify_wire(ranked).where(F.col("outcome") == "accepted").select(
+        "seq", F.col("timestamp").alias("ts"), "platform", "user_id")
+    assert sorted(map(tuple, got.collect()), key=repr) == \
+        sorted(map(tuple, accepted.collect()), key=repr)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.payload import (ACCEPTED, NULL_PAYLOAD, REJECT_REASONS, TOMBSTONE,
                                          classify_payload_text, encode_payload, render_view_line)
+from viewtally.session import checkpoint_root
 
 DECODED_COLUMNS = ["topic", "partition", "offset", "ts", "platform", "user_id"]
 QUARANTINE_COLUMNS = ["topic", "partition", "offset", "value", "reason"]
@@ -78,21 +79,25 @@ def global_row_number(df: DataFrame, order: list[str], name: str = "seq",
     One range repartition (a fixed partition count, so the partitions are not
     coalesced) and a sort within each partition put every row in place; the
     row's partition and position come from ``monotonically_increasing_id``.
-    A table of per-partition sizes, one row per partition, gives each
-    partition's first number.
+    The placed rows are checkpointed once: the range boundaries come from a
+    sample seeded per execution, so the per-partition sizes must be counted on
+    the very rows that get numbered.  A table of those sizes, one row per
+    partition, gives each partition's first number.
     """
+    checkpoint_root(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
               .withColumn("_id", F.monotonically_increasing_id()))
     placed = placed.select("*", F.shiftright("_id", 33).cast("int").alias("_part"),
-                           (F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1).alias("_local"))
+                           (F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1).alias("_local")
+                           ).drop("_id").checkpoint()
     sizes = placed.groupBy("_part").agg(F.max("_local").alias("_n"))
     starts = sizes.select("_part", F.sum("_n").over(
         Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)).alias("_start"))
     numbered = placed.join(F.broadcast(starts), "_part")
     return numbered.withColumn(
         name, (F.coalesce(F.col("_start"), F.lit(0)) + F.col("_local")).cast("bigint")
-    ).drop("_part", "_local", "_start", "_id")
+    ).drop("_part", "_local", "_start")
 
 
 def wire_to_canonical(wire: DataFrame, topic: str = "web.pageviews") -> DataFrame:

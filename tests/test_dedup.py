@@ -78,3 +78,11 @@ def test_exact_dedup_keeps_least_seq_with_null_keys(spark):
     df = spark.createDataFrame(rows, "seq bigint, platform string, user_id string")
     got = sorted(tuple(r) for r in dedup.first_per_key(df, ["platform", "user_id"]).collect())
     assert got == [(1, "a", None), (2, None, None), (4, "a", "u"), (6, "A", "u")]
+
+
+def test_false_drop_report_matches_keep_rule(spark):
+    pv = spark.read.parquet(folder("sf0.01") + "/page_views.parquet")
+    report = {r["expected_items"]: r for r in dedup.bloom_false_drop_report(pv).collect()}
+    for n in (10, 1000):
+        kept = dedup.bloom_keep(pv, n).where(F.col("user_id").isNotNull()).count()
+        assert report[n]["kept_users"] == kept

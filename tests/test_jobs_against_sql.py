@@ -22,6 +22,7 @@ CASES = [
     ("render_view_lines", jobs.RENDER_VIEW_LINES_SQL),
     ("dedup_wire_retries", jobs.DEDUP_WIRE_RETRIES_SQL),
     ("watermarked_rollup_stream", jobs.WATERMARKED_ROLLUP_STREAM_SQL),
+    ("late_rows_dropped", jobs.LATE_ROWS_DROPPED_SQL),
     ("platform_spelling_variants", jobs.PLATFORM_SPELLING_VARIANTS_SQL),
     ("late_row_recount", jobs.LATE_ROW_RECOUNT_SQL),
     ("topic_partition_load", jobs.TOPIC_PARTITION_LOAD_SQL),

@@ -396,6 +396,18 @@ def late_rows_dropped(spark: SparkSession, folder: str, delay: str = "0 seconds"
     return watermark.late_rows_dropped(views, "10 seconds", delay)
 
 
+# Rows of batch b whose window closed under W_(b-2); zero delay.
+LATE_ROWS_DROPPED_SQL = f"""
+WITH b AS (SELECT ingested_at, max(ts) AS mx FROM page_views GROUP BY ingested_at),
+w AS (SELECT ingested_at, max(mx) OVER (ORDER BY ingested_at) AS wm FROM b),
+l AS (SELECT ingested_at, lag(wm, 2) OVER (ORDER BY ingested_at) AS late FROM w)
+SELECT p.seq, p.ts, p.ingested_at, p.platform, p.user_id, l.late AS watermark
+FROM page_views p JOIN l USING (ingested_at)
+WHERE l.late IS NOT NULL
+  AND {_win('p.ts', 10_000_000)} + INTERVAL 10 SECOND <= l.late::TIMESTAMP
+"""
+
+
 def rollup_resume_after_stop(spark: SparkSession, folder: str, delay: str = "0 seconds"
                              ) -> DataFrame:
     """What a stopped-and-resumed watermarked stream writes: the same closed windows.

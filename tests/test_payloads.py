@@ -172,3 +172,13 @@ def test_wire_to_canonical_ranks_all_records(spark):
         "seq", F.col("timestamp").alias("ts"), "platform", "user_id")
     assert sorted(map(tuple, got.collect()), key=repr) == \
         sorted(map(tuple, accepted.collect()), key=repr)
+
+
+def test_quality_report_counts_by_rules(spark):
+    from collections import Counter
+    wire = spark.read.parquet(folder("odd") + "/view_wire.parquet")
+    expected = Counter((r["topic"], decode_by_rules(r["value"])[0])
+                       for r in wire.select("topic", "value").collect())
+    got = {(r["topic"], r["outcome"]): r["records"]
+           for r in records.payload_quality_report(wire).collect()}
+    assert got == dict(expected)

@@ -109,18 +109,23 @@ def distinct_users_per_platform(views: DataFrame, key: str = "platform",
             .agg(F.sum("n").cast("bigint").alias("views"), F.count("user_id").alias("users")))
 
 
-def approx_window_user_count(views: DataFrame, size="1 hour", rsd: float = 0.01,
+def approx_window_user_count(views: DataFrame, size="1 hour", lg_config_k: int = 14,
                              ts: str = "ts", key: str = "platform",
                              user: str = "user_id") -> DataFrame:
-    """Views and a HyperLogLog++ estimate of distinct users per key and window.
+    """Views and a HyperLogLog estimate of distinct users per key and window.
 
-    Each group keeps a fixed register array (about 12 KB at rsd 0.01), however
-    many users it has; null users are not counted.
+    Uses the DataSketches HLL sketch with 2^``lg_config_k`` buckets: exact
+    while a group is small, then a fixed array of at most 2^k 4-bit registers
+    (8 KB at k = 14, relative standard error about 0.8%), however many users
+    the group has.  Null users are not counted; a group of only null users
+    estimates 0.
     """
+    sketch = F.hll_sketch_agg("user_id", lg_config_k)
     est = (_windowed(views, size, ts, key, user)
            .groupBy("window_start", "platform")
            .agg(F.count(F.lit(1)).alias("views"),
-                F.approx_count_distinct("user_id", rsd).cast("bigint").alias("users_estimate")))
+                F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("bigint")
+                .alias("users_estimate")))
     return _with_end(est, size).select("window_start", "window_end", "platform",
                                        "views", "users_estimate")
 

@@ -191,3 +191,31 @@ def test_rollup_stream_restart_neither_loses_nor_double_counts(spark):
     # Both runs together wrote every window exactly once.
     assert 0 < first < len(expected)
     assert spark_rows(second) == expected
+
+
+def test_delivered_files_rollup_end_to_end(spark):
+    from viewtally.operators import records, rollup
+    from viewtally.sources.streams import landed_file_stream
+    from viewtally.streaming import rollup as srollup
+    from viewtally.streaming.runner import read_sink, run_to_end
+    root = tempfile.mkdtemp(prefix="drop-")
+    drop = os.path.join(root, "drop")
+    os.makedirs(drop)
+    # Made-up delivered files; the last one is a heartbeat holding one blank line.
+    files = [("a.jsonl", 1_700_000_003, '{"platform":"ios","userId":"1"}\n{"platform":"ios","userId":"2"}\n'),
+             ("b.jsonl", 1_700_000_007, '{"userId":"3"}\nbroken\n{"platform":"ios","userId":"1"}\n'),
+             ("c.jsonl", 1_700_000_015, '\ufeff{"platform":"web","userId":"4"}\r\n'),
+             ("z.jsonl", 4_000_000_000, "\n")]
+    for name, mtime, text in files:
+        with open(os.path.join(drop, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+        os.utime(os.path.join(drop, name), (mtime, mtime))
+    lines = landed_file_stream(spark, drop)
+    out = srollup.landed_file_rollup_stream(lines)
+    run = os.path.join(root, "run")
+    run_to_end(out, run, "rollup")
+    got = spark_rows(read_sink(spark, run, "rollup", out.schema),
+                     ["window_start", "platform", "views", "user_ids"])
+    w = dt.datetime(2023, 11, 14, 22, 13, 20)
+    assert got == sorted([(w, "ios", 3, ("1", "2")), (w, None, 1, ("3",)),
+                          (w + dt.timedelta(seconds=10), "web", 1, ("4",))], key=repr)

@@ -219,3 +219,18 @@ def test_delivered_files_rollup_end_to_end(spark):
     w = dt.datetime(2023, 11, 14, 22, 13, 20)
     assert got == sorted([(w, "ios", 3, ("1", "2")), (w, None, 1, ("3",)),
                           (w + dt.timedelta(seconds=10), "web", 1, ("4",))], key=repr)
+
+
+def test_bloom_job_equals_batch_prediction(spark):
+    from viewtally.operators import records
+    from viewtally.sources.tables import read_view_wire
+    path = folder("sf0.01")
+    accepted = records.decode_view_payloads(read_view_wire(spark, path, "web.pageviews.dedup"),
+                                            "quarantine")
+    n = accepted.agg(F.count_distinct("user_id")).first()[0]
+    for shards, items in ((8, n), (4, 10)):
+        got = streams.bloom_dedup_job(spark, path, shards=shards, expected_items=items)
+        expected = dedup.bloom_keep(accepted, items, shards=shards,
+                                    order=F.struct("ts", "partition", "offset"),
+                                    columns=("partition", "offset", "ts", "platform", "user_id"))
+        assert spark_rows(got) == spark_rows(expected)

@@ -234,3 +234,28 @@ def test_bloom_job_equals_batch_prediction(spark):
                                     order=F.struct("ts", "partition", "offset"),
                                     columns=("partition", "offset", "ts", "platform", "user_id"))
         assert spark_rows(got) == spark_rows(expected)
+
+
+def test_exact_stream_dedup_with_a_hot_key(spark):
+    from viewtally.sources.streams import page_view_stream
+    from viewtally.streaming.dedup import exact_dedup_stream
+    from viewtally.streaming.runner import read_sink, run_to_end
+    root = tempfile.mkdtemp(prefix="hot-")
+    src = os.path.join(root, "in")
+    # Made-up batch: one key holds 400 of 1000 rows, spread over four files read together.
+    rows = [(seq, "android", "hot" if seq % 5 < 2 else f"u{seq}") for seq in range(1000)]
+    rows = sorted(rows, key=lambda r: -r[0])
+    for i in range(4):
+        part = rows[i::4]
+        data = [(seq, T0, T0, p, u) for seq, p, u in part]
+        spark.createDataFrame(data, "seq bigint, ts timestamp, ingested_at timestamp, "
+                                    "platform string, user_id string") \
+            .repartition(3).write.parquet(os.path.join(src, f"f{i}"))
+    views = page_view_stream(spark, src, max_files=None, recursive=True)
+    passed = exact_dedup_stream(views, ["platform", "user_id"], ["ingested_at", "seq"],
+                                ["seq", "platform", "user_id"], partitions=4)
+    run_to_end(passed, os.path.join(root, "run"), "out")
+    got = {r["user_id"]: r["seq"] for r in read_sink(spark, os.path.join(root, "run"), "out",
+                                                     passed.schema).collect()}
+    assert got["hot"] == 0
+    assert len(got) == 1 + 600

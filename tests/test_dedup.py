@@ -86,3 +86,20 @@ def test_false_drop_report_matches_keep_rule(spark):
     for n in (10, 1000):
         kept = dedup.bloom_keep(pv, n).where(F.col("user_id").isNotNull()).count()
         assert report[n]["kept_users"] == kept
+
+
+def test_shard_report_laws_when_saturated(spark):
+    from viewtally.operators import records
+    wire = spark.read.parquet(folder("sf0.01") + "/view_wire.parquet").where(
+        F.col("topic") == "web.pageviews.dedup")
+    accepted = records.decode_view_payloads(wire, on_error="quarantine")
+    users = accepted.select("user_id").distinct().count()
+    order = F.struct("ts", "partition", "offset")
+    report = dedup.bloom_shard_report(accepted, 10, 4, order).collect()
+    assert sum(r["users"] for r in report) == users
+    assert all(r["kept_not_first"] == 0 for r in report)
+    assert all(r["wrongly_dropped"] == r["users"] - r["kept_users"] >= 0 for r in report)
+    kept = dedup.bloom_keep(accepted, 10, shards=4, order=order,
+                            columns=("partition", "offset", "ts", "platform", "user_id"))
+    assert sum(r["kept_users"] for r in report) == kept.count()
+    assert sum(r["wrongly_dropped"] for r in report) > 0

@@ -16,7 +16,7 @@ from viewtally.functions.salt import random_salt
 from viewtally.functions import windows
 from viewtally.operators import dedup, profile, records, rollup, watermark
 from viewtally.sources import tables
-from viewtally.sources.tables import ROLLUP_TOPIC, spread
+from viewtally.sources.tables import DEDUP_TOPIC, ROLLUP_TOPIC, spread
 
 
 def read_page_views(spark: SparkSession, folder: str) -> DataFrame:
@@ -357,6 +357,20 @@ FROM p
 """
 
 
+def bloom_dedup_shard_report(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame:
+    """Per shard of the dedup topic's Bloom job: users, users passed, users wrongly
+    dropped, and passed records that were not their user's first (0 when correct).
+
+    Uses the job's own settings: filters sized for the topic's distinct users and
+    records in (timestamp, partition, offset) order.
+    """
+    wire = read_view_wire(spark, folder, DEDUP_TOPIC)
+    accepted = records.decode_view_payloads(wire, on_error="quarantine")
+    users = accepted.agg(F.count_distinct("user_id")).first()[0]
+    return dedup.bloom_shard_report(accepted, max(1, users), shards,
+                                    F.struct("ts", "partition", "offset"))
+
+
 def decode_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted landed lines as typed views with their file position."""
     return records.decode_landed_lines(read_landed_lines(spark, folder))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -44,18 +45,21 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and lineage-cutting tables.
+    """The shared folder for checkpoints and intermediate tables.
 
-    Uses ``spark.checkpoint.dir`` when the cluster names one.  Only when it is
-    unset (a local run or a test) does it create a private folder and record it
-    in the session, so later calls agree.
+    That is ``spark.checkpoint.dir``, or else the folder given to ``setCheckpointDir``.  With neither, a
+    local session gets a private folder.  A cluster has no such default: its machines
+    wouldn't see each other's files, so the missing setting is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[[^]]*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="viewtally-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
+    spark.conf.set("spark.checkpoint.dir", root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(os.path.join(root, "rdd"))
     return root
 
 

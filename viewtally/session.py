@@ -57,9 +57,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[[^]]*\])?", context.master):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="viewtally-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", root)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(os.path.join(root, "rdd"))
+        context.setCheckpointDir(root)
     return root
 
 

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from viewtally.llm.words import chunks, split_words, whole_windows, window_hashes
 
 WINDOW_WORDS = 35
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 
 
 def sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -74,6 +74,7 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         if not len(places):
             continue
         halves = sliding(np.minimum, window_hashes(hashes, half), window - half + 1)[places]
+        del hashes
         full = full[places]
         text = np.searchsorted(words.first, places, "right") - 1
         repeated, chosen = _repeats(full)

@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
+HASHED_BYTES = 1 << 19
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
@@ -41,7 +42,7 @@ BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 
 def _power_table(base: int, size: int) -> np.ndarray:
     if len(_powers[base]) < size:
-        steps = np.full(max(size, CHUNK_BYTES + 1), base, np.uint64)
+        steps = np.full(max(size, HASHED_BYTES + 1), base, np.uint64)
         steps[0] = 1
         _powers[base] = np.cumprod(steps)
     return _powers[base][:size]
@@ -57,16 +58,19 @@ class Words:
     first: np.ndarray
 
     def hashes(self) -> np.ndarray:
-        """One hash per word."""
-        if not len(self.start):
-            return np.zeros(0, np.uint64)
-        low = int(self.start[0])
-        part = BYTE_VALUES[self.data[low:int(self.stop[-1])]]
-        part *= _power_table(_BASE, len(part))
-        total = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(part, out=total[1:])
-        sums = total[self.stop - low] - total[self.start - low]
-        return mix(sums * _power_table(_INVERSE, len(part) + 1)[self.start - low])
+        """One hash per word, worked out for about half a megabyte of text at a time."""
+        out = np.empty(len(self.start), np.uint64)
+        edges = np.flatnonzero(np.diff(self.start // HASHED_BYTES, prepend=-1)).tolist()
+        for head, tail in zip(edges, [*edges[1:], len(out)], strict=True):
+            start, stop = self.start[head:tail], self.stop[head:tail]
+            low = int(start[0])
+            part = BYTE_VALUES[self.data[low:int(stop[-1])]]
+            part *= _power_table(_BASE, len(part))
+            total = np.zeros(len(part) + 1, np.uint64)
+            np.cumsum(part, out=total[1:])
+            sums = total[stop - low] - total[start - low]
+            out[head:tail] = mix(sums * _power_table(_INVERSE, len(part) + 1)[start - low])
+        return out
 
     def counts(self) -> np.ndarray:
         """Words per text."""

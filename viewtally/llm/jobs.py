@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewtally.llm.html_text import extract_main_text
+from viewtally.llm.language_model import score_texts
 from viewtally.llm.near_dedup import near_duplicate_groups
 from viewtally.llm.packing import pack_sequences
+from viewtally.llm.quality import score_quality, train_quality_model
 from viewtally.llm.substring_dedup import remove_repeated_passages
 from viewtally.llm.token_files import token_index
 
@@ -35,3 +38,36 @@ def repeated_passage_digest(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its words, how many lie in repeated 35-word passages, and a digest of the rest."""
     kept = remove_repeated_passages(documents(spark, folder))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def id_remainder(parts: int):
+    """Splits documents by the crc32 of the id's digits, so that a split holds in every job."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(spark.read.parquet(f"{folder}/pages.parquet"))
+
+
+def quality_weights(spark: SparkSession, docs: DataFrame, folder: str):
+    """Quality weights learned from the labels of four fifths of the documents."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(id_remainder(5) != 0)
+    return train_quality_model(docs, labels)
+
+
+#: Documents that score less are rejected: low enough to keep nearly all good ones.
+LEAST_QUALITY = 0.3
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document and what it predicts."""
+    docs = documents(spark, folder)
+    return (score_quality(docs, quality_weights(spark, docs, folder))
+            .select("doc_id", F.coalesce(id_remainder(5) == 0, F.lit(False)).alias("held_out"), "score",
+                    (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted")))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability under a model of six sevenths of the corpus."""
+    return score_texts(documents(spark, folder), id_remainder(7) != 2)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -61,7 +62,7 @@ class Words:
         """One hash per word, worked out for about half a megabyte of text at a time."""
         out = np.empty(len(self.start), np.uint64)
         edges = np.flatnonzero(np.diff(self.start // HASHED_BYTES, prepend=-1)).tolist()
-        for head, tail in zip(edges, [*edges[1:], len(out)], strict=True):
+        for head, tail in pairwise([*edges, len(out)]):
             start, stop = self.start[head:tail], self.stop[head:tail]
             low = int(start[0])
             part = BYTE_VALUES[self.data[low:int(stop[-1])]]

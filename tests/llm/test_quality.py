@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from viewtally.llm.quality import score_quality, train_quality_model
+from viewtally.llm.quality import quality_score, train_quality_model
 
 
 def test_held_out_accuracy(spark):
@@ -18,7 +18,7 @@ def test_held_out_accuracy(spark):
         rows.append((i, " ".join(rng.choices(good if label else bad + good[:40], k=rng.randint(5, 80))), int(label)))
     table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
     weights = train_quality_model(table.select("doc_id", "text"), table.where("doc_id % 3 > 0").drop("text"))
-    scores = dict(map(tuple, score_quality(table, weights).collect()))
+    scores = dict(map(tuple, table.select("doc_id", quality_score(spark, weights)).collect()))
     right = [(scores[i] >= 0.5) == bool(label) for i, _, label in rows if i % 3 == 0]
     assert np.mean(right) > 0.95
 
@@ -28,8 +28,8 @@ def test_odd_rows(spark):
                                  "doc_id int, text string, score int")
     labels = spark.createDataFrame([(None, 1), (1, None)], "doc_id int, quality int")
     weights = train_quality_model(docs, labels)
-    assert [r.score for r in score_quality(docs, weights).collect()] == [0.5] * 4
+    assert [r[0] for r in docs.select(quality_score(spark, weights)).collect()] == [0.5] * 4
     weights = train_quality_model(docs, spark.createDataFrame([(1, 1), (2, 0)], "doc_id int, quality int"))
-    scores = [r.score for r in score_quality(docs, weights).collect()]
+    scores = [r[0] for r in docs.select(quality_score(spark, weights)).collect()]
     assert scores[1] == scores[2] > scores[3]
-    assert score_quality(docs.limit(0), weights).count() == 0
+    assert docs.limit(0).where(quality_score(spark, weights) > 0).count() == 0

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewtally.llm.decontaminate import find_benchmark_copies
 from viewtally.llm.html_text import extract_main_text
 from viewtally.llm.language_model import score_texts
+from viewtally.llm.line_dedup import remove_repeated_lines
 from viewtally.llm.near_dedup import near_duplicate_groups
 from viewtally.llm.packing import pack_sequences
-from viewtally.llm.quality import score_quality, train_quality_model
+from viewtally.llm.quality import quality_score, train_quality_model
 from viewtally.llm.substring_dedup import remove_repeated_passages
 from viewtally.llm.token_files import token_index
 
@@ -63,11 +65,21 @@ LEAST_QUALITY = 0.3
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of every document and what it predicts."""
     docs = documents(spark, folder)
-    return (score_quality(docs, quality_weights(spark, docs, folder))
-            .select("doc_id", F.coalesce(id_remainder(5) == 0, F.lit(False)).alias("held_out"), "score",
-                    (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted")))
+    score = quality_score(spark, quality_weights(spark, docs, folder))
+    return (docs.select("doc_id", F.coalesce(id_remainder(5) == 0, F.lit(False)).alias("held_out"), score.alias("score"))
+            .withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int")))
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log probability under a model of six sevenths of the corpus."""
     return score_texts(documents(spark, folder), id_remainder(7) != 2)
+
+
+def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that an earlier line repeats."""
+    return remove_repeated_lines(documents(spark, folder).select("doc_id", "text"))
+
+
+def benchmark_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that contain benchmark items, and which."""
+    return find_benchmark_copies(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))

@@ -13,9 +13,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from viewtally.llm.words import chunks, split_words, whole_windows, window_hashes
 
@@ -105,22 +104,16 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, id_column: str = "do
     return np.frombuffer(rows[0][0], "<f4") if rows else np.zeros((1 << TABLE_BITS) + 1, np.float32)
 
 
-def _score(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBatch]:
-    weights = shared.value
-    for part in chunks(batches, "text"):
-        at, owner, value = features(part.column("text"))
-        total = np.bincount(owner, weights[at] * value, part.num_rows) + weights[-1]
-        yield part.drop_columns(["text"]).append_column("score", pa.array(1 / (1 + np.exp(-total))))
+def quality_score(spark: SparkSession, weights: np.ndarray, text: Column | str = "text") -> Column:
+    """The quality of each text from 0 to 1, higher is better; null and empty texts get the bias alone."""
+    shared = spark.sparkContext.broadcast(weights)
 
+    def score(texts: pa.Array) -> pa.Array:
+        learned, found = shared.value, []
+        for part in chunks(iter([pa.record_batch([texts], ["text"])]), "text"):
+            at, owner, value = features(part.column("text"))
+            total = np.bincount(owner, learned[at] * value, part.num_rows) + learned[-1]
+            found.append(1 / (1 + np.exp(-total)))
+        return pa.array(np.concatenate([np.zeros(0), *found]))
 
-def score_quality(docs: DataFrame, weights: np.ndarray, id_column: str = "doc_id",
-                  text_column: str = "text") -> DataFrame:
-    """The id and ``score`` (0 to 1, higher is better) of every row; null and empty texts get the bias alone.
-
-    Other columns are not read.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(weights)
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(lambda batches: _score(batches, shared), T.StructType([
-        T.StructField("id", rows.schema["id"].dataType), T.StructField("score", T.DoubleType())])
-    ).withColumnRenamed("id", id_column)
+    return F.arrow_udf(score, "double")(text)

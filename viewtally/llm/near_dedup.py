@@ -6,8 +6,8 @@ shifted by k places for coordinate k.  Runs of coordinates form bands; documents
 candidates, and their similarity is confirmed on the full sets.
 
 Documents with equal sets count once.  Each remaining document is first compared with
-one document only: the smallest id of the band that names the same one most often.  Most copies are linked
-by then.  After that, only candidates that still lie in different components are compared, so a large
+one document only: of all it shares a band with, the one with the most company in its bands.  In a
+group of edited copies that is the least edited one, so most copies are linked by then.  After that, only candidates that still lie in different components are compared, so a large
 group of copies is never expanded into its pairs, and no link between components is left out.
 """
 
@@ -148,12 +148,13 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     members = written(
         named.join(first, ["set_key", "set_check"]).where("id = first").dropDuplicates(["id", "set_key"])
         .select("id", "n_shingles", F.explode("bands").alias("band")), "near-bands")
-    shared = members.groupBy("band").agg(F.min("id").alias("head"), F.count("*").alias("n")).where("n > 1")
-    shared = members.join(shared, "band").select("id", "n_shingles", "band", "head")
-    shared = written(shared, "near-shared")
-    heads = (shared.where("id <> head").groupBy("id", "head").agg(F.count("*").alias("n"))
-             .groupBy("id").agg(F.max_by("head", F.struct("n", "head")).alias("head"))
-             .select(F.col("head").alias("a"), F.col("id").alias("b")))
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = written(members.join(shared, "band"), "near-shared")
+    known = shared.groupBy("id").agg(F.sum("n").alias("company"))
+    middle = shared.join(known, "id").groupBy("band").agg(F.max(F.struct("company", "id")).alias("middle"))
+    heads = (shared.join(middle, "band").where("id <> middle.id")
+             .groupBy("id").agg(F.max("middle").alias("middle"))
+             .select(F.col("middle.id").alias("a"), F.col("id").alias("b")))
     links = written(_linked(heads, rows, percent).union(equal), "near-links")
     groups = written(connected_components(links), "near-groups")
 

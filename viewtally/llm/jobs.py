@@ -12,6 +12,7 @@ from viewtally.llm.line_dedup import remove_repeated_lines
 from viewtally.llm.near_dedup import near_duplicate_groups
 from viewtally.llm.packing import pack_sequences
 from viewtally.llm.quality import quality_score, train_quality_model
+from viewtally.llm.search import best_matches
 from viewtally.llm.substring_dedup import remove_repeated_passages
 from viewtally.llm.token_files import token_index
 
@@ -83,3 +84,8 @@ def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that contain benchmark items, and which."""
     return find_benchmark_copies(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth document, the ten documents that match its whole text best."""
+    return best_matches(documents(spark, folder), F.col("doc_id") % 50 == 0)

@@ -7,8 +7,10 @@ candidates, and their similarity is confirmed on the full sets.
 
 Documents with equal sets count once.  Each remaining document is first compared with
 one document only: of all it shares a band with, the one with the most company in its bands.  In a
-group of edited copies that is the least edited one, so most copies are linked by then.  After that, only candidates that still lie in different components are compared, so a large
-group of copies is never expanded into its pairs, and no link between components is left out.
+group of edited copies that is the least edited one, so most copies are linked by then.  After that, only candidates that still lie in different components are compared, and of those with the same
+middle only the pairs that can be similar enough: because of what both share with the middle, or because they
+share a shingle that it lacks.  So a large group of copies isn't expanded into its pairs, and no link
+between components is left out.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import types as T
 
 from viewtally.llm.components import connected_components
 from viewtally.llm.tables import written
-from viewtally.llm.words import chunks, mix, split_words, whole_windows, window_hashes
+from viewtally.llm.words import CHUNK_BYTES, chunks, mix, split_words, whole_windows, window_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
@@ -102,27 +104,34 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               ["id", "n_shingles", "set_key", "set_check", "bands"])
 
 
-def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for part in chunks(iter([whole]), "text_a"):
-            a, size_a = shingle_sets(part.column("text_a"))
-            b, size_b = shingle_sets(part.column("text_b"))
-            at_a, at_b = np.append(0, np.cumsum(size_a)), np.append(0, np.cumsum(size_b))
-            both = np.zeros(len(size_a), np.int64)
-            for i in range(len(both)):
-                merged = np.concatenate([a[at_a[i]:at_a[i + 1]], b[at_b[i]:at_b[i + 1]]])
-                merged.sort()
-                both[i] = np.count_nonzero(merged[1:] == merged[:-1])
-            alike = 100 * both >= percent * (size_a + size_b - both)
-            yield part.select(["a", "b"]).filter(pa.array(alike))
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles that each pair has in common, and those of b that a lacks."""
+    for part in chunks(batches, "text_b", CHUNK_BYTES // 2):
+        a, size_a = shingle_sets(part.column("text_a"))
+        b, size_b = shingle_sets(part.column("text_b"))
+        at_a, at_b = np.append(0, np.cumsum(size_a)), np.append(0, np.cumsum(size_b))
+        own = [np.setdiff1d(b[at_b[i]:at_b[i + 1]], a[at_a[i]:at_a[i + 1]], True) for i in range(len(size_a))]
+        extra = np.array([len(x) for x in own], np.int64)
+        offsets = np.append(0, np.cumsum(extra)).astype(np.int32)
+        yield pa.record_batch([part.column("a"), part.column("b"), pa.array(size_a), pa.array(size_b),
+                               pa.array(size_b - extra), pa.ListArray.from_arrays(
+                                   pa.array(offsets), pa.array(np.concatenate([a[:0], *own]).view(np.int64)))],
+                              ["a", "b", "n_a", "n_b", "common", "own"])
 
 
-def _linked(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
+def _compared(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Compare the full shingle sets of pairs."""
     texts = rows.where("id IS NOT NULL").select("id", "text")
+    kind = rows.schema["id"].dataType
     return (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-            .select("a", "b", "text_a", "text_b")
-            .mapInArrow(lambda batches: _confirm(batches, percent), pairs.select("a", "b").schema))
+            .select("a", "b", "text_a", "text_b").mapInArrow(_compare, T.StructType([
+                T.StructField("a", kind), T.StructField("b", kind),
+                *(T.StructField(name, T.LongType()) for name in ("n_a", "n_b", "common")),
+                T.StructField("own", T.ArrayType(T.LongType()))])))
+
+
+def _alike(percent: int, common: str, n_a: str, n_b: str) -> str:
+    return f"100 * {common} >= {percent} * ({n_a} + {n_b} - {common})"
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -155,19 +164,38 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     heads = (shared.join(middle, "band").where("id <> middle.id")
              .groupBy("id").agg(F.max("middle").alias("middle"))
              .select(F.col("middle.id").alias("a"), F.col("id").alias("b")))
-    links = written(_linked(heads, rows, percent).union(equal), "near-links")
+    compared = written(_compared(heads, rows), "near-compared")
+    alike = _alike(percent, "common", "n_a", "n_b")
+    links = written(compared.where(alike).select("a", "b").union(equal), "near-links")
     groups = written(connected_components(links), "near-groups")
 
-    placed = (shared.join(groups.toDF("id", "component"), "id", "left")
-              .select("band", "id", "n_shingles", F.coalesce("component", "id").alias("component")))
+    # What each document has in common with the middle of its group; the middle itself has all.
+    middles = compared.selectExpr("a as id", "a as middle", "n_a as common").distinct()
+    against = (compared.selectExpr("b as id", "a as middle", "common")
+               .union(middles.join(compared.select(F.col("b").alias("id")), "id", "left_anti")))
+    placed = (shared.select("band", "id", "n_shingles").join(groups.toDF("id", "component"), "id", "left")
+              .withColumn("component", F.coalesce("component", "id")).join(against, "id"))
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = placed.join(mixed.where("low <> high").select("band"), "band")
-    other = placed.toDF("band", "b", "n_b", "component_b")
-    rest = (placed.toDF("band", "a", "n_a", "component_a").join(other, "band")
-            .where((F.col("component_a") < F.col("component_b"))
-                   & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
-            .select("a", "b").distinct())
-    more = written(_linked(rest, rows, percent), "near-links")
+    placed = written(placed.join(mixed.where("low <> high").select("band"), "band"), "near-mixed")
+    names = ["band", "id", "n", "component", "middle", "common"]
+    first, second = (placed.toDF(*(f"{c}_{side}" for c in names)) for side in "ab")
+    apart = "component_a < component_b"
+    # Two documents with the same middle that share nothing else have at most this much in common.
+    possible = _alike(percent, "least(common_a, common_b)", "n_a", "n_b")
+    by_band = first.join(second, F.expr(
+        f"band_a = band_b AND {apart} AND 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b) "
+        f"AND (middle_a <> middle_b OR {possible})"))
+    # Those that share more than the middle has meet in one of these shingles.
+    own = (placed.select("id", "n_shingles", "component", "middle").distinct()
+           .join(compared.select(F.col("b").alias("id"), F.explode("own").alias("shingle")), "id"))
+    names = ["id", "n", "component", "middle", "shingle"]
+    first, second = (own.toDF(*(f"{c}_{side}" for c in names)) for side in "ab")
+    by_own = first.join(second, F.expr(
+        f"shingle_a = shingle_b AND middle_a = middle_b AND {apart} "
+        f"AND 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"))
+    rest = (by_band.select("id_a", "id_b").distinct().union(by_own.select("id_a", "id_b").distinct()).distinct()
+            .toDF("a", "b"))
+    more = written(_compared(rest, rows).where(alike).select("a", "b"), "near-links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
     return (sketches.select("id", "n_shingles").join(groups.toDF("id", "component_id"), "id", "left")

@@ -131,7 +131,7 @@ def _compared(pairs: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def _alike(percent: int, common: str, n_a: str, n_b: str) -> str:
-    return f"100 * {common} >= {percent} * ({n_a} + {n_b} - {common})"
+    return f"100 * ({common}) >= {percent} * ({n_a} + {n_b} - ({common}))"
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -192,7 +192,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     first, second = (own.toDF(*(f"{c}_{side}" for c in names)) for side in "ab")
     by_own = first.join(second, F.expr(
         f"shingle_a = shingle_b AND middle_a = middle_b AND {apart} "
-        f"AND 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"))
+        f"AND {_alike(percent, 'least(common_a, common_b) + least(n_a - common_a, n_b - common_b)', 'n_a', 'n_b')}"))
     rest = (by_band.select("id_a", "id_b").distinct().union(by_own.select("id_a", "id_b").distinct()).distinct()
             .toDF("a", "b"))
     more = written(_compared(rest, rows).where(alike).select("a", "b"), "near-links")

@@ -182,3 +182,13 @@ def test_quality_report_counts_by_rules(spark):
     got = {(r["topic"], r["outcome"]): r["records"]
            for r in records.payload_quality_report(wire).collect()}
     assert got == dict(expected)
+
+
+def test_text_after_the_payload_is_malformed(spark):
+    from viewtally.functions.payload import classify_payload_text
+    # Made-up corrupt payloads: each closes what a parser may have wrapped around it.
+    bad = ['{"platform":"a"}]', '{"platform":"a"}] junk', '{"platform":"a"}],[1', "null]", '{"platform":"a"}}',
+           '{"platform":"a"}} junk', '{"platform":"a"}]}', '{"platform":"a"}}]', '{"platform":"a"},"b":{"c":1}']
+    good = ['{"platform":"a]"}', '{"platform":"]}"}']
+    rows = classify_payload_text(spark.createDataFrame([(t,) for t in bad + good], "t string"), "t").collect()
+    assert [r.outcome for r in rows] == ["malformed"] * len(bad) + ["accepted"] * len(good)

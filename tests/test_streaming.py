@@ -166,31 +166,24 @@ def test_stream_settings_leave_session_unchanged(spark):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
 
 
-def test_rollup_stream_restart_neither_loses_nor_double_counts(spark):
+def test_rollup_stream_counts_every_record_of_many_files(spark):
     from viewtally.operators import records, rollup
     from viewtally.sources.tables import read_view_wire
     path = folder("sf0.001")
+    wire = read_view_wire(spark, path)
+    expected = spark_rows(rollup.skew_safe_rollup(records.decode_view_payloads(
+        read_view_wire(spark, path, "web.pageviews"), "quarantine")))
     root = tempfile.mkdtemp(prefix="rr-")
-    beat = os.path.join(root, "beat")
-    os.makedirs(beat)
-    run = os.path.join(root, "run")
-    sources = [(path, "view_wire.parquet"), (beat, "*.parquet")]
-    first = streams.skew_safe_rollup_job(spark, sources, run=run).count()
-    # Windows after the data's own latest event time are still open in state.
-    # Made-up heartbeat: a tombstone far in the future moves event time past every window.
-    spark.sql("""SELECT CAST(NULL AS BINARY) AS key, CAST(NULL AS BINARY) AS value,
-                        'web.pageviews' AS topic, 0 AS partition, CAST(-1 AS BIGINT) AS offset,
-                        TIMESTAMP'2100-01-01 00:00:00' AS timestamp, 0 AS timestampType""") \
-        .coalesce(1).write.parquet(os.path.join(beat, "b1"))
-    for f in glob.glob(os.path.join(beat, "b1", "*.parquet")):
-        os.replace(f, os.path.join(beat, os.path.basename(f)))
-    second = streams.skew_safe_rollup_job(spark, sources, run=run)
-    accepted = records.decode_view_payloads(read_view_wire(spark, path, "web.pageviews"),
-                                            "quarantine")
-    expected = spark_rows(rollup.skew_safe_rollup(accepted))
-    # Both runs together wrote every window exactly once.
-    assert 0 < first < len(expected)
-    assert spark_rows(second) == expected
+    # Rows in no order of time, over more files than two micro-batches take; half land after the first run.
+    wire.where("xxhash64(offset) % 2 = 0").repartition(20, F.xxhash64("offset")).write.parquet(f"{root}/wire")
+    job = lambda **more: streams.skew_safe_rollup_job(spark, [(f"{root}/wire", None)], run=f"{root}/run",
+                                                      max_files=7, **more)
+    first = job().agg(F.sum("views")).first()[0]
+    wire.where("xxhash64(offset) % 2 <> 0").repartition(20, F.xxhash64("offset")).write.mode("append").parquet(f"{root}/wire")
+    assert 0 < first < sum(r[3] for r in expected)
+    assert spark_rows(job()) == expected
+    assert spark_rows(job(merge=False).groupBy("platform").agg(F.sum("views"))) == spark_rows(
+        job().groupBy("platform").agg(F.sum("views")))
 
 
 def test_delivered_files_rollup_end_to_end(spark):

@@ -43,8 +43,11 @@ def classify_payload_text(df: DataFrame, text: Column | str, raw_is_null: Column
     is_null = text.isNull() if raw_is_null is None else raw_is_null
     utf8 = F.is_valid_utf8(text) if valid_utf8 is None else valid_utf8
     # Wrapping in brackets makes trailing content after the object a parse
-    # error, which the JSON parser would otherwise ignore.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    # error, which the JSON parser would otherwise ignore.  A payload can close
+    # the bracket itself; it can't also close a brace at the same place.
+    whole = F.try_parse_json(F.concat(F.lit('{"payload":'), text, F.lit("}"))).isNotNull()
+    wrapped = F.when(~text.contains("]") | whole,
+                     F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
     parsed = F.try_variant_get(wrapped, "$", "array<variant>")
 
     def decide(items: Column, members: Column) -> Column:

@@ -9,29 +9,33 @@ from __future__ import annotations
 
 import os
 import time
+import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.functions.payload import ACCEPTED
+from viewtally.functions.payload import ACCEPTED, REJECT_REASONS
 from viewtally.functions.windows import duration_micros
-from viewtally.operators.rollup import ROLLUP_COLUMNS, merge_partials
-from viewtally.operators.records import classify_wire
+from viewtally.operators.rollup import ROLLUP_COLUMNS, merge_partials, salted_partials
+from viewtally.operators.records import classify_landed_lines, classify_wire
 from viewtally.session import new_run_folder
 from viewtally.sources.streams import (landed_line_stream, page_view_stream, union_streams,
                                        wire_stream)
-from viewtally.sources.tables import DEDUP_TOPIC, read_view_wire
+from viewtally.sources.tables import DEDUP_TOPIC, read_view_wire, table_path
 from viewtally.streaming import dedup as sdedup
 from viewtally.streaming import rollup as srollup
 from viewtally.streaming.runner import (read_sink, rows_dropped_by_watermark, run_to_end,
-                                       start_to_files, stream_settings)
+                                       session_settings, start_to_files, stream_settings)
 from viewtally.streaming.wall_clock import wall_clock_partials
 
 DEDUP_COLUMNS = ["partition", "offset", "ts", "platform", "user_id"]
 # Landed wire files read per micro-batch: bounds a batch's size and state update.
 FILES_PER_BATCH = 64
 WIRE_ORDER = ["ts", "partition", "offset"]
+PARTIALS_SCHEMA = ("window_start timestamp, window_end timestamp, platform string, salt int, views bigint, "
+                   "user_ids array<string>, batch_id bigint, attempt string")
 
 
 def _accepted_views(wire: DataFrame, topic: str) -> DataFrame:
@@ -41,7 +45,7 @@ def _accepted_views(wire: DataFrame, topic: str) -> DataFrame:
 
 
 def _wire_source(spark: SparkSession, folder: str) -> DataFrame:
-    return wire_stream(spark, folder, glob="view_wire.parquet", max_files=FILES_PER_BATCH)
+    return wire_stream(spark, table_path(folder, "view_wire"), max_files=FILES_PER_BATCH)
 
 
 def run_with_quarantine(spark: SparkSession, wire: DataFrame, topic: str, out: DataFrame,
@@ -88,55 +92,73 @@ def bloom_dedup_job(spark: SparkSession, folder: str, topic: str = DEDUP_TOPIC,
     return run_with_quarantine(spark, wire, topic, passed, run, settings)
 
 
-def _rollup_run(spark: SparkSession, out: DataFrame, rejects: DataFrame, run: str, name: str,
-                settings: dict) -> DataFrame:
-    quarantine = start_to_files(rejects, run, "rejects", settings=settings)
-    progress = run_to_end(out, run, name, settings=settings)
-    quarantine.awaitTermination()
-    result = read_sink(spark, run, name, out.schema)
-    result.progress = progress
-    return result
+def _rollup_by_batch(stream: DataFrame, classify: Callable[[DataFrame], DataFrame], ts: str,
+                     reject_columns: list[str], run: str, size, buckets: int, merge: bool,
+                     settings: dict) -> DataFrame:
+    """Write each micro-batch's salted partials and rejects, then combine all partials.
+
+    Every record counts, in whatever order files arrive.  A batch that is
+    repeated after a failure writes its rows under a new attempt, and only one
+    attempt of each batch is read.
+    """
+    spark = stream.sparkSession
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        decoded = classify(batch).persist()
+        marks = {"batch_id": F.lit(batch_id), "attempt": F.lit(uuid.uuid4().hex)}
+        rejects = (decoded.where(F.col("outcome").isin(*REJECT_REASONS))
+                   .withColumn("reason", F.col("outcome")).select(*reject_columns))
+        rejects.withColumns(marks).write.mode("append").parquet(os.path.join(run, "rejects"))
+        partials = salted_partials(decoded.where(F.col("outcome") == ACCEPTED), size, buckets, ts)
+        partials.withColumns(marks).write.mode("append").parquet(os.path.join(run, "partials"))
+        decoded.unpersist()
+
+    with session_settings(spark, settings):
+        query = (stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
+                 .option("checkpointLocation", os.path.join(run, "partials-checkpoint")).start())
+    query.awaitTermination()
+    partials = read_sink(spark, run, "partials", PARTIALS_SCHEMA)
+    one = partials.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    partials = partials.join(one, ["batch_id", "attempt"])
+    if merge:
+        return merge_partials(partials).select(*ROLLUP_COLUMNS)
+    return (partials.groupBy("window_start", "window_end", "platform", "salt")
+            .agg(F.sum("views").alias("views"),
+                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("user_ids")))).alias("user_ids"))
+            .select(*srollup.PARTIAL_COLUMNS))
 
 
 def skew_safe_rollup_job(spark: SparkSession, sources: list[tuple[str, str | None]],
                          topic: str = "web.pageviews", size="10 seconds", buckets: int = 20,
-                         delay="0 seconds", merge: bool = True,
-                         max_files: int | None = FILES_PER_BATCH,
-                         run: str | None = None, decode_partitions: int | None = None,
-                         state_partitions: int | None = None) -> DataFrame:
+                         merge: bool = True, max_files: int | None = FILES_PER_BATCH,
+                         run: str | None = None, state_partitions: int | None = None) -> DataFrame:
     """Run the salted windowed rollup of a topic's landed wire files; return its output.
 
-    ``sources`` are (folder, file-name glob) pairs read as one stream.  Rejected
-    payloads go to a ``rejects`` table beside the output; the watermark closes
-    windows, so a window is written once, when event time passes its end.
-    ``decode_partitions`` spreads records round-robin before decoding, for
-    sources that arrive in fewer partitions than there are cores (a Kafka
-    source can use its ``minPartitions`` option instead).
+    ``sources`` are (path, file-name glob) pairs read as one stream.  Rejected
+    payloads go to a ``rejects`` table in the run folder.  No record is too
+    late: windows are totalled when the available input has been read.  With the
+    same ``run`` folder, a later call reads only new files and returns the
+    totals over all.  Without ``merge`` the salted partials are returned.
     """
     run = run or new_run_folder(spark, "rollup")
     wire = union_streams([wire_stream(spark, path, glob=glob, max_files=max_files)
                           for path, glob in sources])
-    if decode_partitions:
-        wire = wire.repartition(decode_partitions)
-    out = srollup.skew_safe_rollup_stream(wire, topic, size, buckets, delay, merge)
-    return _rollup_run(spark, out, srollup.rejected_records(wire, topic), run,
-                       "rollup" if merge else "partials", stream_settings(spark, state_partitions))
+    return _rollup_by_batch(wire.where(F.col("topic") == topic), classify_wire, "timestamp",
+                            ["topic", "partition", "offset", "value", "reason"], run, size, buckets,
+                            merge, stream_settings(spark, state_partitions))
 
 
 def landed_file_rollup_job(spark: SparkSession, sources: list[tuple[str, str | None]],
-                           size="10 seconds", delay="0 seconds",
-                           max_files: int | None = FILES_PER_BATCH,
-                           run: str | None = None, decode_partitions: int | None = None,
+                           size="10 seconds", buckets: int = 20,
+                           max_files: int | None = FILES_PER_BATCH, run: str | None = None,
                            state_partitions: int | None = None) -> DataFrame:
     """Run the rollup of landed lines per window of file modification time."""
     run = run or new_run_folder(spark, "landed-rollup")
     lines = union_streams([landed_line_stream(spark, path, glob=glob, max_files=max_files)
                            for path, glob in sources])
-    if decode_partitions:
-        lines = lines.repartition(decode_partitions)
-    out = srollup.landed_file_rollup_stream(lines, size, delay=delay)
-    return _rollup_run(spark, out, srollup.rejected_lines(lines), run, "rollup",
-                       stream_settings(spark, state_partitions))
+    return _rollup_by_batch(lines, classify_landed_lines, "modified_at",
+                            ["file_path", "line_no", "reason", "line"], run, size, buckets, True,
+                            stream_settings(spark, state_partitions))
 
 
 def view_dedup_job(spark: SparkSession, views_path: str, run: str | None = None,

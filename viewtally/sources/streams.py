@@ -13,11 +13,15 @@ from pyspark.sql import functions as F
 
 from viewtally.sources.tables import LANDED_LINES_SCHEMA, PAGE_VIEWS_SCHEMA, VIEW_WIRE_SCHEMA
 
+# Files count as new however late they are delivered.
+MAX_FILE_AGE = "36500d"
+
 
 def _file_stream(spark: SparkSession, path: str, schema: str, fmt: str = "parquet",
                  glob: str | None = None, max_files: int | None = None,
                  recursive: bool = False) -> DataFrame:
-    reader = spark.readStream.schema(schema).format(fmt)
+    # By default, a file much older than the newest one seen would be skipped.
+    reader = spark.readStream.schema(schema).format(fmt).option("maxFileAge", MAX_FILE_AGE)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files:
@@ -69,6 +73,7 @@ def landed_file_stream(spark: SparkSession, folder: str, glob: str = "*.jsonl",
     line.  The file source records processed files in the checkpoint.
     """
     reader = spark.readStream.format("text").option("wholetext", "true") \
+        .option("maxFileAge", MAX_FILE_AGE) \
         .option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)

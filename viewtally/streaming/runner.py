@@ -87,10 +87,11 @@ def read_sink(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
     """What the file sink has committed (read through its log), or no rows."""
     path = os.path.join(folder, name)
     try:
-        committed = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
-    return committed
 
 
 def rows_dropped_by_watermark(progress: list[dict]) -> list[tuple[int, int]]:

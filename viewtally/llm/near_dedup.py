@@ -186,9 +186,9 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
         f"band_a = band_b AND {apart} AND 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b) "
         f"AND (middle_a <> middle_b OR {possible})"))
     # Those that share more than the middle has meet in one of these shingles.
-    own = (placed.select("id", "n_shingles", "component", "middle").distinct()
+    own = (placed.select("id", "n_shingles", "component", "middle", "common").distinct()
            .join(compared.select(F.col("b").alias("id"), F.explode("own").alias("shingle")), "id"))
-    names = ["id", "n", "component", "middle", "shingle"]
+    names = ["id", "n", "component", "middle", "common", "shingle"]
     first, second = (own.toDF(*(f"{c}_{side}" for c in names)) for side in "ab")
     by_own = first.join(second, F.expr(
         f"shingle_a = shingle_b AND middle_a = middle_b AND {apart} "

@@ -252,3 +252,11 @@ def test_exact_stream_dedup_with_a_hot_key(spark):
                                                      passed.schema).collect()}
     assert got["hot"] == 0
     assert len(got) == 1 + 600
+
+
+def test_table_streams_alike_as_file_and_as_folder(spark, tmp_path):
+    path = folder("sf0.001")
+    spark.read.parquet(f"{path}/view_wire.parquet").repartition(70).write.parquet(f"{tmp_path}/view_wire.parquet")
+    one = streams.exact_dedup_job(spark, path).select("platform", "user_id")
+    many = streams.exact_dedup_job(spark, str(tmp_path)).select("platform", "user_id")
+    assert one.count() > 0 and spark_rows(one) == spark_rows(many)

@@ -23,7 +23,7 @@ from viewtally.operators.records import classify_landed_lines, classify_wire
 from viewtally.session import new_run_folder
 from viewtally.sources.streams import (landed_line_stream, page_view_stream, union_streams,
                                        wire_stream)
-from viewtally.sources.tables import DEDUP_TOPIC, read_view_wire, table_path
+from viewtally.sources.tables import DEDUP_TOPIC, read_view_wire, stream_path
 from viewtally.streaming import dedup as sdedup
 from viewtally.streaming import rollup as srollup
 from viewtally.streaming.runner import (read_sink, rows_dropped_by_watermark, run_to_end,
@@ -45,7 +45,7 @@ def _accepted_views(wire: DataFrame, topic: str) -> DataFrame:
 
 
 def _wire_source(spark: SparkSession, folder: str) -> DataFrame:
-    return wire_stream(spark, table_path(folder, "view_wire"), max_files=FILES_PER_BATCH)
+    return wire_stream(spark, stream_path(folder, "view_wire"), max_files=FILES_PER_BATCH)
 
 
 def run_with_quarantine(spark: SparkSession, wire: DataFrame, topic: str, out: DataFrame,

@@ -48,6 +48,23 @@ def test_equals_all_pairs(spark):
     assert got == brute_force(docs)
 
 
+def test_heavily_edited_copies_of_copies(spark):
+    rng = random.Random(8)
+    copies = [[f"w{i}" for i in range(90)]]
+    for _ in range(150):
+        words = list(rng.choice(copies[-40:] + copies[:1] * 20))
+        for _ in range(rng.choice([0, 1, 2, 4])):
+            # Few places and words to put there, so that copies share edits.
+            words[5 * rng.randrange(16)] = rng.choice("xyz")
+        copies.append(words[:rng.choice([90, 90, 84])])
+    docs = [(i, " ".join(words)) for i, words in enumerate(copies)]
+    rng.shuffle(docs)
+    table = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
+    expected = brute_force(sorted(docs))
+    assert len({r[1] for r in expected.values()}) > 3
+    assert {r[0]: tuple(r[1:]) for r in near_duplicate_groups(table).collect()} == expected
+
+
 def test_odd_rows(spark):
     text = "a b c d e f g"
     table = spark.createDataFrame([(None, text, 0), (1, text, 1), (1, text, 2), (2, text, 3), (5, None, 4)],

@@ -5,17 +5,18 @@ coordinates of its signature: one scatters the shingles, the other ranks them, c
 shifted by k places for coordinate k.  Runs of coordinates form bands; documents that agree in a band are
 candidates, and their similarity is confirmed on the full sets.
 
-Documents with equal sets count once.  Each remaining document is first compared with
-one document only: of all it shares a band with, the one with the most company in its bands.  In a
-group of edited copies that is the least edited one, so most copies are linked by then.  After that, only candidates that still lie in different components are compared, and of those with the same
-middle only the pairs that can be similar enough: because of what both share with the middle, or because they
-share a shingle that it lacks.  So a large group of copies isn't expanded into its pairs, and no link
-between components is left out.
+Documents with equal sets count once.  Each remaining document is first compared with one document only: of all
+it shares a band with, the one with the most company in its bands.  In a group of edited copies that is the least
+edited one, so most copies are linked by then.  After that, only candidates that still lie in different components
+are compared, and of those with the same middle only the pairs that can be similar enough: because of what both
+share with the middle, or because they share one of their rarest shingles that it lacks (prefix filtering).  So a
+large group of copies isn't expanded into its pairs, and no link between components is left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -105,18 +106,20 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The shingles that each pair has in common, and those of b that a lacks."""
+    """How many shingles each pair has in common, those of b that a lacks, and a key of each set."""
     for part in chunks(batches, "text_b", CHUNK_BYTES // 2):
         a, size_a = shingle_sets(part.column("text_a"))
         b, size_b = shingle_sets(part.column("text_b"))
         at_a, at_b = np.append(0, np.cumsum(size_a)), np.append(0, np.cumsum(size_b))
         own = [np.setdiff1d(b[at_b[i]:at_b[i + 1]], a[at_a[i]:at_a[i + 1]], True) for i in range(len(size_a))]
         extra = np.array([len(x) for x in own], np.int64)
+        keys = [pa.array([mix(values[low:high]).sum() for low, high in pairwise(at)], pa.uint64()).view(pa.int64())
+                for values, at in ((a, at_a), (b, at_b))]
         offsets = np.append(0, np.cumsum(extra)).astype(np.int32)
         yield pa.record_batch([part.column("a"), part.column("b"), pa.array(size_a), pa.array(size_b),
-                               pa.array(size_b - extra), pa.ListArray.from_arrays(
+                               pa.array(size_b - extra), *keys, pa.ListArray.from_arrays(
                                    pa.array(offsets), pa.array(np.concatenate([a[:0], *own]).view(np.int64)))],
-                              ["a", "b", "n_a", "n_b", "common", "own"])
+                              ["a", "b", "n_a", "n_b", "common", "set_a", "set_b", "own"])
 
 
 def _compared(pairs: DataFrame, rows: DataFrame) -> DataFrame:
@@ -126,7 +129,7 @@ def _compared(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     return (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
             .select("a", "b", "text_a", "text_b").mapInArrow(_compare, T.StructType([
                 T.StructField("a", kind), T.StructField("b", kind),
-                *(T.StructField(name, T.LongType()) for name in ("n_a", "n_b", "common")),
+                *(T.StructField(name, T.LongType()) for name in ("n_a", "n_b", "common", "set_a", "set_b")),
                 T.StructField("own", T.ArrayType(T.LongType()))])))
 
 
@@ -170,8 +173,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     groups = written(connected_components(links), "near-groups")
 
     # What each document has in common with the middle of its group; the middle itself has all.
-    middles = compared.selectExpr("a as id", "a as middle", "n_a as common").distinct()
-    against = (compared.selectExpr("b as id", "a as middle", "common")
+    middles = compared.selectExpr("a as id", "set_a as middle", "n_a as common").distinct()
+    against = (compared.selectExpr("b as id", "set_a as middle", "common")
                .union(middles.join(compared.select(F.col("b").alias("id")), "id", "left_anti")))
     placed = (shared.select("band", "id", "n_shingles").join(groups.toDF("id", "component"), "id", "left")
               .withColumn("component", F.coalesce("component", "id")).join(against, "id"))
@@ -185,13 +188,19 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     by_band = first.join(second, F.expr(
         f"band_a = band_b AND {apart} AND 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b) "
         f"AND (middle_a <> middle_b OR {possible})"))
-    # Those that share more than the middle has meet in one of these shingles.
-    own = (placed.select("id", "n_shingles", "component", "middle", "common").distinct()
-           .join(compared.select(F.col("b").alias("id"), F.explode("own").alias("shingle")), "id"))
-    names = ["id", "n", "component", "middle", "common", "shingle"]
-    first, second = (own.toDF(*(f"{c}_{side}" for c in names)) for side in "ab")
+    # Others must share shingles that the middle lacks.  With these in order of rarity and the middle's last, from
+    # the first shared one on both documents have at least as many shingles left as a link takes.
+    own = (compared.selectExpr("b as id", "set_b", "n_b as n", "set_a as middle", "common", "explode(own) as shingle")
+           .join(placed.select("id", "component").distinct(), "id"))
+    own = written(own.join(own.groupBy("shingle").agg(F.count("*").alias("times")), "shingle")
+                  .groupBy("id", "set_b", "n", "middle", "common", "component")
+                  .agg(F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("own"))
+                  .select("id", "n", "middle", "common", "component", F.posexplode("own.shingle").alias("place", "shingle"))
+                  .where(f"100 * (n - place) >= {percent} * n"), "near-own")
+    first, second = (own.toDF(*(f"{c}_{side}" for c in own.columns)) for side in "ab")
     by_own = first.join(second, F.expr(
         f"shingle_a = shingle_b AND middle_a = middle_b AND {apart} "
+        f"AND {_alike(percent, 'least(n_a - place_a, n_b - place_b)', 'n_a', 'n_b')} "
         f"AND {_alike(percent, 'least(common_a, common_b) + least(n_a - common_a, n_b - common_b)', 'n_a', 'n_b')}"))
     rest = (by_band.select("id_a", "id_b").distinct().union(by_own.select("id_a", "id_b").distinct()).distinct()
             .toDF("a", "b"))

@@ -162,6 +162,27 @@ def quarantine_landed_lines(lines: DataFrame) -> DataFrame:
             .select("file_path", "line_no", F.col("outcome").alias("reason"), "line"))
 
 
+def file_deliveries(classified: DataFrame) -> DataFrame:
+    """Per delivered file: its lines by outcome, and the first file with the same content.
+
+    Contents are equal when the same line numbers hold equal text.  They are compared by sums of
+    120 digest bits per line, so a file of any length is combined before the shuffle.
+    """
+    digest = F.md5(F.concat(F.col("line_no").cast("string"), F.lit(":"), F.col("line")).cast("binary"))
+    halves = [F.sum(F.conv(F.substring(digest, start, 15), 16, 10).cast("decimal(20,0)")) for start in (1, 16)]
+    files = classified.groupBy("file_path").agg(
+        F.max("modified_at").alias("modified_at"), F.count("*").alias("lines"),
+        F.count_if(F.col("outcome") == ACCEPTED).alias("accepted"),
+        F.count_if(F.col("outcome").isin(*REJECT_REASONS)).alias("rejected"),
+        halves[0].alias("low"), halves[1].alias("high"))
+    content = ["lines", "low", "high"]
+    first = files.groupBy(*content).agg(F.min(F.struct("modified_at", "file_path")).alias("first"))
+    return files.join(first, content).select(
+        "file_path", "modified_at", "lines", "accepted", "rejected",
+        (F.col("lines") - F.col("accepted") - F.col("rejected")).alias("skipped"),
+        F.nullif(F.col("first.file_path"), F.col("file_path")).alias("duplicate_of"))
+
+
 def encode_view_payloads(views: DataFrame) -> DataFrame:
     """seq and the JSON payload text of every view, nulls written out."""
     return views.select("seq", encode_payload("platform", "user_id").alias("payload"))
@@ -182,7 +203,7 @@ def publish_records(views: DataFrame, topic: str = "web.pageviews") -> DataFrame
 __all__ = ["ACCEPTED", "NULL_PAYLOAD", "REJECT_REASONS", "TOMBSTONE", "classify_wire", "decode_view_payloads",
            "quarantine_bad_payloads", "payload_quality_report", "wire_to_canonical",
            "dedup_wire_retries", "decode_landed_lines", "quarantine_landed_lines",
-           "encode_view_payloads", "render_view_lines", "publish_records", "global_row_number",
+           "file_deliveries", "encode_view_payloads", "render_view_lines", "publish_records", "global_row_number",
            "topic_partition_load"]
 
 

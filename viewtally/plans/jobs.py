@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from viewtally.functions import salt as salting
 from viewtally.functions.salt import random_salt
 from viewtally.functions import windows
-from viewtally.operators import dedup, profile, records, rollup, watermark
+from viewtally.operators import audience, dedup, profile, records, rollup, watermark
+from viewtally.session import new_run_folder
 from viewtally.sources import tables
 from viewtally.sources.tables import DEDUP_TOPIC, ROLLUP_TOPIC, spread
 
@@ -549,3 +550,78 @@ SELECT window_start, window_start + INTERVAL 10 SECOND AS window_end, platform,
 FROM rows GROUP BY ALL
 HAVING window_start + INTERVAL 10 SECOND <= (SELECT max(wm) FROM w)::TIMESTAMP
 """
+
+
+# ---------------------------------------------------------------- audiences
+
+
+def user_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's visits: views no more than 30 minutes apart, across platforms."""
+    return audience.user_visits(read_page_views(spark, folder).select("seq", "ts", "platform", "user_id"))
+
+
+USER_VISITS_SQL = """
+WITH v AS (SELECT DISTINCT seq, ts, platform, user_id FROM page_views WHERE user_id IS NOT NULL),
+g AS (SELECT *, ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts, seq) > INTERVAL 30 MINUTE AS starts FROM v),
+n AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY user_id ORDER BY ts, seq) AS visit FROM g)
+SELECT user_id, min(ts) AS visit_start, max(ts) AS visit_end, count(*) AS views,
+       coalesce(list_sort(list(DISTINCT platform) FILTER (WHERE platform IS NOT NULL)), []) AS platforms
+FROM n GROUP BY user_id, visit
+"""
+
+
+def platform_audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Users shared by each pair of platforms."""
+    return audience.platform_audience_overlap(read_page_views(spark, folder).select("platform", "user_id"))
+
+
+PLATFORM_AUDIENCE_OVERLAP_SQL = """
+WITH u AS (SELECT DISTINCT platform, user_id FROM page_views WHERE platform IS NOT NULL AND user_id IS NOT NULL),
+n AS (SELECT platform, count(*) AS users FROM u GROUP BY platform),
+s AS (SELECT a.platform AS platform_a, b.platform AS platform_b, count(*) AS shared_users
+      FROM u a JOIN u b ON a.user_id = b.user_id AND a.platform < b.platform GROUP BY ALL)
+SELECT platform_a, platform_b, a.users AS users_a, b.users AS users_b, shared_users,
+       shared_users / (a.users + b.users - shared_users) AS overlap
+FROM s JOIN n a ON a.platform = platform_a JOIN n b ON b.platform = platform_b
+"""
+
+
+def user_retention_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Users by first day who are seen again on each later day."""
+    return audience.user_retention_by_day(read_page_views(spark, folder).select("ts", "user_id"))
+
+
+USER_RETENTION_BY_DAY_SQL = """
+WITH a AS (SELECT DISTINCT user_id, ts::DATE AS day FROM page_views WHERE user_id IS NOT NULL),
+f AS (SELECT user_id, min(day) AS first_day FROM a GROUP BY user_id),
+c AS (SELECT first_day, count(*) AS everyone FROM f GROUP BY first_day)
+SELECT first_day, day, (day - first_day)::INTEGER AS days_after, count(*) AS users,
+       count(*) / any_value(everyone) AS retained
+FROM a JOIN f USING (user_id) JOIN c USING (first_day) GROUP BY first_day, day
+"""
+
+
+# ---------------------------------------------------------------- file intake
+
+
+def file_intake_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Take in delivered files, each content once, and report the outcome per file.
+
+    Under the folder ``run``, ``views`` gets the accepted views of first deliveries and
+    ``rejects`` every rejected line with its reason.  Lines are decoded once, into ``lines``.
+    """
+    run = run or new_run_folder(spark, "file-intake")
+    lines = records.classify_landed_lines(tables.read_landed_lines(spark, folder))
+    lines.write.mode("overwrite").parquet(f"{run}/lines")
+    lines = spark.read.schema(lines.schema).parquet(f"{run}/lines")
+    report = records.file_deliveries(lines)
+    report.write.mode("overwrite").parquet(f"{run}/files")
+    report = spark.read.schema(report.schema).parquet(f"{run}/files")
+    copies = report.where("duplicate_of IS NOT NULL").select("file_path")
+    (lines.where(F.col("outcome") == records.ACCEPTED).join(copies, "file_path", "left_anti")
+     .select("file_path", "line_no", F.col("modified_at").alias("ts"), "platform", "user_id")
+     .write.mode("overwrite").parquet(f"{run}/views"))
+    (lines.where(F.col("outcome").isin(*records.REJECT_REASONS))
+     .select("file_path", "line_no", F.col("outcome").alias("reason"), "line")
+     .write.mode("overwrite").parquet(f"{run}/rejects"))
+    return report

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.payload import ACCEPTED, REJECT_REASONS
 from viewtally.functions.windows import duration_micros
+from viewtally.operators.audience import utc_day
 from viewtally.operators.rollup import ROLLUP_COLUMNS, merge_partials, salted_partials
 from viewtally.operators.records import classify_landed_lines, classify_wire
 from viewtally.session import new_run_folder
@@ -266,6 +267,28 @@ def late_rows_job(spark: SparkSession, views_path: str, size="10 seconds", delay
     return found.select(*srollup.LATE_COLUMNS)
 
 
+def topic_archive_job(spark: SparkSession, folder: str, run: str | None = None, fmt: str = "parquet",
+                      options: dict | None = None, every: str | None = None) -> DataFrame:
+    """Archive every record of the message topics by topic and UTC day; report what the archive holds.
+
+    ``fmt="kafka"`` with connector ``options`` reads a topic; otherwise the landed wire table is
+    read.  With ``every`` (a trigger interval) the stream runs until it is stopped; otherwise it
+    ends with the available input.  The file sink's log keeps each record exactly once across
+    restarts with the same ``run`` folder.
+    """
+    run = run or new_run_folder(spark, "topic-archive")
+    if fmt == "kafka":
+        options = {"startingOffsets": "earliest"} | (options or {})
+    wire = wire_stream(spark, stream_path(folder, "view_wire"), fmt, options, max_files=FILES_PER_BATCH)
+    records = wire.withColumn("day", utc_day("timestamp"))
+    start_to_files(records, run, "archive", partition_by=["topic", "day"],
+                   processing_time=every).awaitTermination()
+    return (read_sink(spark, run, "archive", records.schema).groupBy("topic", "partition", "day")
+            .agg(F.count("*").alias("records"), F.count_if(F.col("value").isNull()).alias("tombstones"),
+                 F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).alias("value_bytes"),
+                 F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset")))
+
+
 def wall_clock_rollup_job(spark: SparkSession, folder: str, topic: str = "web.pageviews",
                           size="10 seconds", trigger: str = "1 second",
                           run: str | None = None, timeout_seconds: float = 300,

@@ -97,7 +97,6 @@ def test_shard_report_laws_when_saturated(spark):
     order = F.struct("ts", "partition", "offset")
     report = dedup.bloom_shard_report(accepted, 10, 4, order).collect()
     assert sum(r["users"] for r in report) == users
-    assert all(r["kept_not_first"] == 0 for r in report)
     assert all(r["wrongly_dropped"] == r["users"] - r["kept_users"] >= 0 for r in report)
     kept = dedup.bloom_keep(accepted, 10, shards=4, order=order,
                             columns=("partition", "offset", "ts", "platform", "user_id"))

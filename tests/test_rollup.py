@@ -124,3 +124,10 @@ def test_partial_laws_on_given_rows(spark):
         users = [u for r in rows for u in r["user_ids"]]
         assert len(users) == len(set(users))
         assert sorted(users) == list(merged[key]["user_ids"])
+
+
+def test_estimate_counts_the_empty_user_id(spark):
+    views = spark.createDataFrame([(dt.datetime(2024, 1, 1), "web", u) for u in ("", "", None)],
+                                  "ts timestamp, platform string, user_id string")
+    row = rollup.approx_window_user_count(views).first()
+    assert (row["views"], row["users_estimate"]) == (3, 1)

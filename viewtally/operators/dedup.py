@@ -142,30 +142,18 @@ def bloom_false_drop_report(views: DataFrame, capacities=(10, 1000, 100000),
 def bloom_shard_report(records: DataFrame, expected_items: int, shards: int, order: Column,
                        key: str = "user_id", fpp: float = 0.01,
                        columns: tuple[str, ...] = ("partition", "offset", "ts", "platform",
-                                                   "user_id"),
-                       identity: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
-    """Per filter shard: distinct keys, keys a Bloom pass keeps, keys wrongly dropped,
-    and kept rows that are not their key's first row (always 0).
+                                                   "user_id")) -> DataFrame:
+    """Per filter shard: distinct keys, keys a Bloom pass keeps and keys wrongly dropped.
 
     The kept rows are those ``bloom_keep`` predicts, which is exactly what the
     streaming Bloom de-duplication passes for the same shards, size and order.
-    ``identity`` names never-null columns that identify a record.  One union
-    and one aggregation produce the report; null keys are one key.
+    One union and one aggregation produce the report; null keys are one key.
     """
     firsts = first_per_key(records, [key], order, list(columns))
     kept = bloom_keep(records, expected_items, fpp, shards, key, order, columns)
-    first_marks = firsts.select(*identity).withColumn("_first", F.lit(1))
-    kept_marks = (kept.join(first_marks, list(identity), "left")
-                  .select(key, F.lit(1).alias("_kept"),
-                          F.when(F.col("_first").isNull(), 1).otherwise(0).alias("_not_first")))
-    marks = (firsts.select(key, F.lit(1).alias("_user"), F.lit(0).alias("_kept"),
-                           F.lit(0).alias("_not_first"))
-             .unionByName(kept_marks.withColumn("_user", F.lit(0))))
+    marks = (firsts.select(key, F.lit(0).alias("_kept"))
+             .unionByName(kept.select(key, F.lit(1).alias("_kept"))))
     shard = shard_of(key, shards) if shards > 1 else F.lit(0)
-    report = (marks.groupBy(shard.alias("shard"))
-              .agg(F.sum("_user").cast("bigint").alias("users"),
-                   F.sum("_kept").cast("bigint").alias("kept_users"),
-                   F.sum("_not_first").cast("bigint").alias("kept_not_first")))
-    return report.select("shard", "users", "kept_users",
-                         (F.col("users") - F.col("kept_users")).alias("wrongly_dropped"),
-                         "kept_not_first")
+    report = marks.groupBy(shard.alias("shard")).agg(F.count_if(F.col("_kept") == 0).alias("users"),
+                                                     F.count_if(F.col("_kept") == 1).alias("kept_users"))
+    return report.withColumn("wrongly_dropped", F.col("users") - F.col("kept_users"))

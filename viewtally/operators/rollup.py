@@ -120,7 +120,8 @@ def approx_window_user_count(views: DataFrame, size="1 hour", lg_config_k: int =
     the group has.  Null users are not counted; a group of only null users
     estimates 0.
     """
-    sketch = F.hll_sketch_agg("user_id", lg_config_k)
+    # The sketch leaves out empty text, which is a user like any other.
+    sketch = F.hll_sketch_agg(F.concat(F.lit("u"), "user_id"), lg_config_k)
     est = (_windowed(views, size, ts, key, user)
            .groupBy("window_start", "platform")
            .agg(F.count(F.lit(1)).alias("views"),

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.windows import duration_micros, window_end, window_start
 from viewtally.operators.rollup import skew_safe_rollup
+from viewtally.session import checkpoint_root
 
 LATE_COLUMNS = ["seq", "ts", "ingested_at", "platform", "user_id", "watermark"]
 
@@ -44,7 +45,9 @@ def landing_watermarks(views: DataFrame, delay="0 seconds", batch: str = "ingest
 
 
 def _split_late(views: DataFrame, size, delay, batch: str, ts: str) -> DataFrame:
-    marks = landing_watermarks(views, delay, batch, ts)
+    # Stored once, as its size, its last watermark and the join all read it.
+    checkpoint_root(views.sparkSession)
+    marks = landing_watermarks(views, delay, batch, ts).checkpoint()
     thresholds = marks.select(batch, "late_threshold")
     # Checked size: the join then streams the views without shuffling them,
     # so a hot landing cannot pile up in one task.

@@ -359,8 +359,7 @@ FROM p
 
 
 def bloom_dedup_shard_report(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame:
-    """Per shard of the dedup topic's Bloom job: users, users passed, users wrongly
-    dropped, and passed records that were not their user's first (0 when correct).
+    """Per shard of the dedup topic's Bloom job: users, users passed and users wrongly dropped.
 
     Uses the job's own settings: filters sized for the topic's distinct users and
     records in (timestamp, partition, offset) order.

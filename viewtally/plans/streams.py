@@ -7,6 +7,7 @@ available, and returns what the sink committed as a batch DataFrame.
 
 from __future__ import annotations
 
+import math
 import os
 import time
 import uuid
@@ -54,8 +55,11 @@ def run_with_quarantine(spark: SparkSession, wire: DataFrame, topic: str, out: D
     """Run ``out`` and the rejects of ``topic`` as two queries; return ``out``'s sink."""
     rejects = start_to_files(srollup.rejected_records(wire, topic), run, "rejects",
                              settings=settings)
-    run_to_end(out, run, "out", settings=settings)
-    rejects.awaitTermination()
+    try:
+        run_to_end(out, run, "out", settings=settings)
+        rejects.awaitTermination()
+    finally:
+        rejects.stop()
     return read_sink(spark, run, "out", out.schema)
 
 
@@ -291,14 +295,14 @@ def topic_archive_job(spark: SparkSession, folder: str, run: str | None = None,
 
 def wall_clock_rollup_job(spark: SparkSession, folder: str, topic: str = "web.pageviews",
                           size="10 seconds", trigger: str = "1 second",
-                          run: str | None = None, timeout_seconds: float = 300,
+                          run: str | None = None, timeout_seconds: float | None = None,
                           state_partitions: int | None = None) -> DataFrame:
     """Rollup of a topic by processing-time windows; stops once every window has fired.
 
     The query runs with a processing-time trigger.  After the available input
     is processed it keeps running, with no further input, until every window's
-    timeout has fired and no partial is left in state; then it stops.  The
-    result merges the salted partials per window and platform.
+    timeout has fired and no partial is left in state; then it stops, however long
+    that takes unless ``timeout_seconds`` is given.  The result merges the salted partials per window and platform.
     """
     run = run or new_run_folder(spark, "wall-clock")
     wire = _wire_source(spark, folder)
@@ -306,7 +310,7 @@ def wall_clock_rollup_job(spark: SparkSession, folder: str, topic: str = "web.pa
     query = start_to_files(partials, run, "partials", available_now=False,
                            processing_time=trigger,
                            settings=stream_settings(spark, state_partitions))
-    deadline = time.time() + timeout_seconds
+    deadline = math.inf if timeout_seconds is None else time.time() + timeout_seconds
     try:
         while time.time() < deadline:
             time.sleep(0.5)

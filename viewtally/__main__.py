@@ -1,7 +1,7 @@
 """Run one job over a folder of tables: ``python -m viewtally JOB FOLDER [--out PATH]``.
 
 Without ``--out`` the first rows are shown; with it the result is written as
-Parquet.  ``--list`` prints the available jobs.
+Parquet to a new folder.  ``--list`` prints the available jobs.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ def main() -> None:
     spark = build_session(args.master)
     result = registry[args.job](spark, args.folder)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.rows, truncate=False)
 

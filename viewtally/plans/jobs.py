@@ -17,6 +17,7 @@ from viewtally.functions import windows
 from viewtally.operators import audience, dedup, profile, records, rollup, watermark
 from viewtally.session import new_run_folder
 from viewtally.sources import tables
+from viewtally.sources.sinks import publish, write_quarantine, write_text_lines
 from viewtally.sources.tables import DEDUP_TOPIC, ROLLUP_TOPIC, spread
 
 
@@ -294,7 +295,8 @@ def encode_view_payloads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def render_view_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """seq and the printed line of every view."""
+    """Write the printed line of every view to a text folder; return seq and line."""
+    render_view_lines_job(spark, folder, f"{new_run_folder(spark, 'view-lines')}/lines")
     return records.render_view_lines(read_page_views(spark, folder))
 
 
@@ -306,18 +308,26 @@ FROM page_views
 
 
 def publish_page_views(spark: SparkSession, folder: str, topic: str = ROLLUP_TOPIC) -> DataFrame:
-    """Keyed wire records of every view for the given topic."""
-    return records.publish_records(read_page_views(spark, folder), topic)
+    """Publish every view to a folder laid out as the given topic; return the records there."""
+    target = f"{new_run_folder(spark, 'published')}/records"
+    publish_page_views_job(spark, folder, target, topic)
+    return (spark.read.schema("seq bigint, key binary, value binary, topic string, partition int").parquet(target)
+            .drop("partition"))
 
 
 def decode_view_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted wire records as typed views; rejects are set aside (quarantine mode)."""
-    return records.decode_view_payloads(read_view_wire(spark, folder), on_error="quarantine")
+    """Write accepted wire records as typed views and rejects to a side table; return the views."""
+    run = new_run_folder(spark, "decoded-wire")
+    decode_view_payloads_job(spark, folder, f"{run}/views", f"{run}/rejects")
+    return spark.read.parquet(f"{run}/views")
 
 
 def quarantine_bad_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """Every rejected wire record with its position and reason."""
-    return records.quarantine_bad_payloads(read_view_wire(spark, folder))
+    """Write every rejected wire record, with its position and reason, to a quarantine table; return it."""
+    rejects = records.quarantine_bad_payloads(read_view_wire(spark, folder))
+    target = f"{new_run_folder(spark, 'quarantine')}/rejects"
+    write_quarantine(rejects, target)
+    return spark.read.schema(rejects.schema).parquet(target).select(rejects.columns)
 
 
 def payload_quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -372,8 +382,10 @@ def bloom_dedup_shard_report(spark: SparkSession, folder: str, shards: int = 8)
 
 
 def decode_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted landed lines as typed views with their file position."""
-    return records.decode_landed_lines(read_landed_lines(spark, folder))
+    """Write accepted landed lines as typed views and rejects to a side table; return the views."""
+    run = new_run_folder(spark, "decoded-lines")
+    decode_landed_lines_job(spark, folder, f"{run}/views", f"{run}/rejects")
+    return spark.read.parquet(f"{run}/views")
 
 
 # ---------------------------------------------------------------- watermarked rollup
@@ -443,45 +455,43 @@ def _topic_partitions(spark: SparkSession, folder: str, topic: str, default: int
     return row["partitions"] if row else default
 
 
+def _stored(table: DataFrame, purpose: str) -> DataFrame:
+    """The table written once under the checkpoint folder and read back, for jobs with two outputs."""
+    path = f"{new_run_folder(table.sparkSession, purpose)}/rows"
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def decode_view_payloads_job(spark: SparkSession, folder: str, out: str,
                              quarantine: str | None = None) -> None:
     """Decode every wire record into ``out``.
 
     Without ``quarantine`` the job fails on the first rejected payload; with it,
     rejects (position, raw bytes, reason) are appended there and the job goes
-    on.  The classified records are kept for the two writes, so each payload
+    on.  The classified records are stored for the two writes, so each payload
     is decoded once.
     """
-    from viewtally.sources.sinks import write_quarantine
     wire = read_view_wire(spark, folder)
     if quarantine is None:
         records.decode_view_payloads(wire, on_error="fail").write.mode("append").parquet(out)
         return
-    classified = records.classify_wire(wire).persist()
-    try:
-        (classified.where(F.col("outcome") == records.ACCEPTED)
-         .select("topic", "partition", "offset", F.col("timestamp").alias("ts"), "platform",
-                 "user_id").write.mode("append").parquet(out))
-        write_quarantine(classified.where(F.col("outcome").isin(*records.REJECT_REASONS))
-                         .select("topic", "partition", "offset", "value",
-                                 F.col("outcome").alias("reason")), quarantine)
-    finally:
-        classified.unpersist()
+    classified = _stored(records.classify_wire(wire), "classified-wire")
+    (classified.where(F.col("outcome") == records.ACCEPTED)
+     .select("topic", "partition", "offset", F.col("timestamp").alias("ts"), "platform", "user_id")
+     .write.mode("append").parquet(out))
+    write_quarantine(classified.where(F.col("outcome").isin(*records.REJECT_REASONS))
+                     .select("topic", "partition", "offset", "value", F.col("outcome").alias("reason")),
+                     quarantine)
 
 
 def decode_landed_lines_job(spark: SparkSession, folder: str, out: str, quarantine: str) -> None:
     """Decode landed lines into ``out``; rejected lines (path, line, reason) go to ``quarantine``."""
-    from viewtally.sources.sinks import write_quarantine
-    classified = records.classify_landed_lines(read_landed_lines(spark, folder)).persist()
-    try:
-        (classified.where(F.col("outcome") == records.ACCEPTED)
-         .select("file_path", "line_no", F.col("modified_at").alias("ts"), "platform", "user_id")
-         .write.mode("append").parquet(out))
-        write_quarantine(classified.where(F.col("outcome").isin(*records.REJECT_REASONS))
-                         .select("file_path", "line_no", F.col("outcome").alias("reason"), "line"),
-                         quarantine)
-    finally:
-        classified.unpersist()
+    classified = _stored(records.classify_landed_lines(read_landed_lines(spark, folder)), "classified-lines")
+    (classified.where(F.col("outcome") == records.ACCEPTED)
+     .select("file_path", "line_no", F.col("modified_at").alias("ts"), "platform", "user_id")
+     .write.mode("append").parquet(out))
+    write_quarantine(classified.where(F.col("outcome").isin(*records.REJECT_REASONS))
+                     .select("file_path", "line_no", F.col("outcome").alias("reason"), "line"), quarantine)
 
 
 def publish_page_views_job(spark: SparkSession, folder: str, target: str,
@@ -489,7 +499,6 @@ def publish_page_views_job(spark: SparkSession, folder: str, target: str,
                            options: dict | None = None) -> None:
     """Publish every view as a keyed record to ``topic`` (Kafka) or a folder laid out
     by topic partition, equal keys always in the same partition."""
-    from viewtally.sources.sinks import publish
     partitions = _topic_partitions(spark, folder, topic)
     publish(records.publish_records(read_page_views(spark, folder), topic), target, topic,
             fmt, partitions, options)
@@ -498,7 +507,6 @@ def publish_page_views_job(spark: SparkSession, folder: str, target: str,
 def render_view_lines_job(spark: SparkSession, folder: str, target: str,
                           single_writer: bool = False) -> None:
     """Write the printed line of every view to a text folder (one file only when asked)."""
-    from viewtally.sources.sinks import write_text_lines
     write_text_lines(records.render_view_lines(read_page_views(spark, folder)), target,
                      single_writer=single_writer)
 
@@ -606,21 +614,19 @@ FROM a JOIN f USING (user_id) JOIN c USING (first_day) GROUP BY first_day, day
 def file_intake_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Take in delivered files, each content once, and report the outcome per file.
 
-    Under the folder ``run``, ``views`` gets the accepted views of first deliveries and
-    ``rejects`` every rejected line with its reason.  Lines are decoded once, into ``lines``.
+    Under the new folder ``run``, ``views`` gets the accepted views of first deliveries and
+    ``rejects`` every rejected line with its reason.
     """
     run = run or new_run_folder(spark, "file-intake")
-    lines = records.classify_landed_lines(tables.read_landed_lines(spark, folder))
-    lines.write.mode("overwrite").parquet(f"{run}/lines")
-    lines = spark.read.schema(lines.schema).parquet(f"{run}/lines")
+    lines = _stored(records.classify_landed_lines(tables.read_landed_lines(spark, folder)), "classified-lines")
     report = records.file_deliveries(lines)
-    report.write.mode("overwrite").parquet(f"{run}/files")
+    report.write.parquet(f"{run}/files")
     report = spark.read.schema(report.schema).parquet(f"{run}/files")
     copies = report.where("duplicate_of IS NOT NULL").select("file_path")
     (lines.where(F.col("outcome") == records.ACCEPTED).join(copies, "file_path", "left_anti")
      .select("file_path", "line_no", F.col("modified_at").alias("ts"), "platform", "user_id")
-     .write.mode("overwrite").parquet(f"{run}/views"))
+     .write.parquet(f"{run}/views"))
     (lines.where(F.col("outcome").isin(*records.REJECT_REASONS))
      .select("file_path", "line_no", F.col("outcome").alias("reason"), "line")
-     .write.mode("overwrite").parquet(f"{run}/rejects"))
+     .write.parquet(f"{run}/rejects"))
     return report

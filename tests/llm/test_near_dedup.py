@@ -65,6 +65,20 @@ def test_heavily_edited_copies_of_copies(spark):
     assert {r[0]: tuple(r[1:]) for r in near_duplicate_groups(table).collect()} == expected
 
 
+def test_revisions_that_are_no_ones_middle(spark):
+    docs = []
+    # In each of these chains, one revision has the most company in all its bands, yet its neighbours choose others.
+    for seed in (143, 174, 185, 310):
+        rng = random.Random(seed)
+        words = [f"w{rng.randrange(10**6)}" for _ in range(100)]
+        for revision in range(31):
+            for i in rng.sample(range(100), 3 if revision else 0):
+                words[i] = f"w{rng.randrange(10**6)}"
+            docs.append((len(docs), " ".join(words)))
+    table = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
+    assert {r[0]: tuple(r[1:]) for r in near_duplicate_groups(table).collect()} == brute_force(docs)
+
+
 def test_odd_rows(spark):
     text = "a b c d e f g"
     table = spark.createDataFrame([(None, text, 0), (1, text, 1), (1, text, 2), (2, text, 3), (5, None, 4)],

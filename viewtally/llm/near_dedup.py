@@ -172,12 +172,15 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     links = written(compared.where(alike).select("a", "b").union(equal), "near-links")
     groups = written(connected_components(links), "near-groups")
 
-    # What each document has in common with the middle of its group; the middle itself has all.
+    # What each document has in common with the middle of its group; the middle itself has all.  So has a document
+    # that wasn't compared yet, as all it shares bands with chose other middles: it is a middle of its own.
     middles = compared.selectExpr("a as id", "set_a as middle", "n_a as common").distinct()
     against = (compared.selectExpr("b as id", "set_a as middle", "common")
                .union(middles.join(compared.select(F.col("b").alias("id")), "id", "left_anti")))
     placed = (shared.select("band", "id", "n_shingles").join(groups.toDF("id", "component"), "id", "left")
-              .withColumn("component", F.coalesce("component", "id")).join(against, "id"))
+              .withColumn("component", F.coalesce("component", "id")).join(against, "id", "left")
+              .withColumn("middle", F.coalesce("middle", F.xxhash64("id")))
+              .withColumn("common", F.coalesce("common", "n_shingles")))
     mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     placed = written(placed.join(mixed.where("low <> high").select("band"), "band"), "near-mixed")
     names = ["band", "id", "n", "component", "middle", "common"]

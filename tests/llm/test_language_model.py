@@ -1,17 +1,18 @@
-"""The pair model against formulas worked out with dictionaries."""
+"""The word model against formulas worked out with dictionaries."""
 
 from __future__ import annotations
 
 import math
 import random
 from collections import Counter
+from functools import cache
 
-import pyarrow as pa
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from viewtally.llm import language_model
-from viewtally.llm.language_model import discounts, kinds_of, score_texts, train_pair_model
+from viewtally.llm.language_model import discounts, kinds_of, score_texts
 
 END = "</end>"
 
@@ -21,40 +22,44 @@ def tokens(text):
     return [w.decode() for w in lower.encode().split()] + [END]
 
 
-def reference(train, texts):
-    pairs, words = Counter(), Counter()
-    for t in train:
-        words.update(tokens(t))
-        pairs.update(zip([END, *tokens(t)], tokens(t), strict=False))
-    before = Counter(w for _, w in pairs)
-    counts = lambda c: kinds_of(__import__("numpy").array(list(c.values()), int))
-    off, low = discounts(counts(pairs)), discounts(counts(before))
+def reference(train, texts, order):
+    words = Counter(w for t in train for w in tokens(t))
+    runs = lambda t: list(zip(*(([END] * (order - 1) + tokens(t))[k:] for k in range(order)), strict=False))
+    levels = [Counter(run for t in train for run in runs(t))]
+    while len(levels) < order:
+        levels.insert(0, Counter(run[1:] for run in levels[0]))
+    offs = [discounts(kinds_of(np.array(list(c.values()), int))) for c in levels]
     vocabulary = len(words)
 
-    def chance(v, w):
-        spare = sum(low[min(n, 3)] for n in before.values()) / len(pairs)
-        single = (before[w] - low[min(before[w], 3)]) / len(pairs) + spare / (vocabulary + 1)
-        after = [n for (a, _), n in pairs.items() if a == v]
+    def chance(run):
+        if not run:
+            return 1 / (vocabulary + 1)
+        counts, off = levels[len(run) - 1], offs[len(run) - 1]
+        after = [n for other, n in counts.items() if other[:-1] == run[:-1]]
         if not after:
-            return single
-        return ((pairs[v, w] - off[min(pairs[v, w], 3)]) + sum(off[min(n, 3)] for n in after) * single) / sum(after)
+            return chance(run[1:])
+        n = counts[run]
+        return (n - off[min(n, 3)] + sum(off[min(n, 3)] for n in after) * chance(run[1:])) / sum(after)
 
-    assert math.isclose(sum(chance("w1", w) for w in [*words, "unknown"]), 1)
+    chance = cache(chance)
+    for context in (("w1",) * (order - 1), (END,) * (order - 1), ("unknown", "w1", "w2")[1 - order:]):
+        assert math.isclose(sum(chance((*context, w)) for w in [*words, "unknown"]), 1)
     total = sum(words.values())
     return [(len(x), sum(words[w] > 0 for w in x), total,
              pytest.approx(sum(math.log10((words[w] + 1) / (total + vocabulary + 1)) for w in x)),
-             pytest.approx(sum(math.log10(chance(v, w)) for v, w in zip([END, *x], x, strict=False))))
-            for x in map(tokens, texts)]
+             pytest.approx(sum(math.log10(chance(run)) for run in runs(t))))
+            for t, x in zip(texts, map(tokens, texts), strict=True)]
 
 
-def test_equals_formulas_over_several_shards(spark, monkeypatch):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_equals_formulas_over_several_shards(spark, monkeypatch, order):
     monkeypatch.setattr(language_model, "SHARD_TOKENS", 400)
     rng = random.Random(3)
     texts = [None, "", " W1 É é w1", "w1"] + [
         " ".join(f"w{int(rng.paretovariate(0.7)) % 90}" for _ in range(rng.randint(1, 40))) for _ in range(120)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
-    rows = sorted(score_texts(docs, F.col("doc_id") % 7 != 2).collect())
-    want = reference([t for i, t in enumerate(texts) if i % 7 != 2], texts)
+    rows = sorted(score_texts(docs, F.col("doc_id") % 7 != 2, order=order).collect())
+    want = reference([t for i, t in enumerate(texts) if i % 7 != 2], texts, order)
     assert [tuple(r)[2:] for r in rows] == want
     assert [r.held_out for r in rows] == [i % 7 == 2 for i in range(len(texts))]
 

@@ -1,17 +1,18 @@
-"""Text likelihood under an interpolated, modified Kneser-Ney model of word pairs.
+"""Text likelihood under an interpolated, modified Kneser-Ney model of word runs (n-grams).
 
-Spark counts the words and word pairs of all training texts.  Words are numbered in the order of their hashes, and
-a pair's key is made of its two numbers.  Counts lie in sorted arrays, cut into shards by key, in a folder that
-all machines mount; scoring workers map the files into memory and look up one chunk's different words and
-pairs in sorted order, so a model may be far larger than a worker's memory.
+Spark counts the words and the runs of ``order`` words of all training texts; counts of shorter runs follow from
+these.  Words are numbered in the order of their hashes, and a run's key is a hash of its numbers.  Counts lie in
+sorted arrays, cut into shards by key, in a folder that all machines mount; scoring workers map the files into
+memory and look up one chunk's different words and runs in sorted order, so a model may be far larger than a
+worker's memory.
 
-A text's tokens are its lower-cased words and one end token, which is also the context of its first word.
+A text's tokens are its lower-cased words and one end token, which also fills the contexts of its first words.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -23,12 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewtally.llm.tables import written
-from viewtally.llm.words import chunks, split_words
+from viewtally.llm.words import chunks, mix, split_words
 from viewtally.session import new_run_folder
 
+#: Words in the longest runs.
+ORDER = 3
 END = 1
 CHUNK_BYTES = 4 << 20
 SHARD_TOKENS = 3_000_000
+SUMS = ("n1", "n2", "n3", "n4", "total")
 
 
 def mounted(folder: str) -> str:
@@ -49,11 +53,6 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, first
 
 
-def contexts_of(tokens: np.ndarray, end: int) -> np.ndarray:
-    """The token before each token."""
-    return np.append(end, tokens[:-1]) if len(tokens) else tokens
-
-
 @dataclass
 class SortedTable:
     """Keys in ascending order with integer columns, in shards."""
@@ -70,7 +69,9 @@ class SortedTable:
     @staticmethod
     def write(folder: str, name: str, shard: int, keys: np.ndarray, *columns: np.ndarray) -> None:
         """Write a shard; each file appears whole, so a repeated task does no harm."""
-        for part, values in (("keys", keys), ("values", np.column_stack(columns))):
+        values = np.column_stack(columns)
+        values = values.astype(np.min_scalar_type(values.max(initial=0)))
+        for part, values in (("keys", keys), ("values", values)):
             draft = f"{folder}/_{name}-{shard}-{part}-{TaskContext.get().taskAttemptId()}.npy"
             np.save(draft, values)
             os.replace(draft, f"{folder}/{name}-{shard}-{part}.npy")
@@ -108,77 +109,103 @@ def kinds_of(counts: np.ndarray) -> np.ndarray:
     return np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
 
 
+def windows_of(numbers: np.ndarray, first: np.ndarray, order: int, end: int) -> list[np.ndarray]:
+    """Each token's ``order - 1`` predecessors, the farthest first, and the token; before a text lie end tokens."""
+    place = np.arange(len(numbers)) - np.repeat(first[:-1], np.diff(first))
+    return [*(np.where(place >= k, np.roll(numbers, k), end) for k in range(order - 1, 0, -1)), numbers]
+
+
+def gram_keys(grams: list[np.ndarray], bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of runs of words and of their contexts, all words but the last.
+
+    Both start with the same bits, which name the shard, so a context's runs lie together.  A single word counts
+    as its own context, as otherwise all words would lie in one shard.
+    """
+    context = np.zeros(len(grams[0]), np.uint64)
+    for numbers in grams[:-1] or grams:
+        context = mix(context + numbers.astype(np.uint64) + np.uint64(1))
+    key = mix(context + grams[-1].astype(np.uint64) + np.uint64(1)) >> np.uint64(bits)
+    top = context >> np.uint64(64 - bits) << np.uint64(64 - bits)
+    return (top | key).view(np.int64), context.view(np.int64)
+
+
+def shards_of(keys: np.ndarray, bits: int) -> np.ndarray:
+    """The shard of each key; shards ascend with the signed keys."""
+    return ((keys.view(np.uint64) ^ np.uint64(1 << 63)) >> np.uint64(64 - bits)).astype(np.int32)
+
+
+def _find_any(table: SortedTable, keys: np.ndarray) -> np.ndarray:
+    found, back = np.unique(keys, return_inverse=True)
+    return table.find(found)[back]
+
+
+@dataclass
+class Level:
+    """Counts of all runs of one length, what follows each context, and how many counts are 1, 2, 3 and 4."""
+
+    grams: SortedTable
+    contexts: SortedTable
+    kinds: np.ndarray
+    total: int
+
+
 @dataclass
-class PairModel:
+class WordModel:
     """A trained model; ``score`` runs on workers."""
 
     words: SortedTable
-    contexts: SortedTable
-    follows: SortedTable
-    pairs: SortedTable
+    levels: list[Level]
+    bits: int
     tokens: int
     distinct: int
-    pair_kinds: np.ndarray
-    follow_kinds: np.ndarray
-    pair_total: int
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """Tokens, known tokens, add-one unigram score and model score of each text, in log10."""
         tokens, first = tokens_of(texts)
         known, inverse = np.unique(tokens, return_inverse=True)
         count, number = self.words.find(known).T
-        order = np.argsort(number)
-        context, follow = np.zeros((len(known), 4)), np.zeros(len(known))
-        context[order] = self.contexts.find(number[order])
-        follow[order] = self.follows.find(number[order])[:, 0]
         # Number 0 stands for unknown words.
-        lower_off, off = discounts(self.follow_kinds), discounts(self.pair_kinds)
-        total = max(1, self.pair_total)
-        taken = lower_off[np.minimum(follow, 3).astype(int)]
-        spare = (self.follow_kinds[:2] @ lower_off[1:3]
-                 + (self.distinct - self.follow_kinds[:2].sum()) * lower_off[3]) / total if self.pair_total else 1.0
-        single = (follow - taken) / total + spare / (self.distinct + 1)
-        total, n1, n2, more = context.T
-        spare = np.where(total > 0, (n1 * off[1] + n2 * off[2] + more * off[3]) / np.maximum(total, 1), 1.0)
-        end = int(np.searchsorted(known, END))
-        before = contexts_of(inverse, end)
-        keys, back = np.unique((number[before] << 32) | number[inverse], return_inverse=True)
-        seen = self.pairs.find(keys)[:, 0][back]
-        pair = (seen - off[np.minimum(seen, 3)]) / np.maximum(total[before], 1)
-        model = np.log10(pair + spare[before] * single[inverse])
+        end = number[np.searchsorted(known, END)] if len(known) else 0
+        grams = windows_of(number[inverse], first, len(self.levels), end)
+
+        single = self.levels[0]
+        off, total = discounts(single.kinds), max(1, single.total)
+        follow = _find_any(single.grams, gram_keys([number], self.bits)[0])[:, 0]
+        spare = (single.kinds[:2] @ off[1:3]
+                 + (self.distinct - single.kinds[:2].sum()) * off[3]) / total if single.total else 1.0
+        chance = ((follow - off[np.minimum(follow, 3)]) / total + spare / (self.distinct + 1))[inverse]
+        for length, level in enumerate(self.levels[1:], 2):
+            keys, contexts = gram_keys(grams[-length:], self.bits)
+            seen = _find_any(level.grams, keys)[:, 0]
+            total, n1, n2, more = _find_any(level.contexts, contexts).T
+            off = discounts(level.kinds)
+            spare = np.where(total > 0, (n1 * off[1] + n2 * off[2] + more * off[3]) / np.maximum(total, 1), 1.0)
+            chance = (seen - off[np.minimum(seen, 3)]) / np.maximum(total, 1) + spare * chance
         base = np.log10((count + 1) / (self.tokens + self.distinct + 1))[inverse]
         add = lambda values: np.add.reduceat(values, first[:-1]) if len(first) > 1 else values[:0]
-        return np.diff(first), add((count > 0)[inverse].astype(np.int64)), add(base), add(model)
+        return np.diff(first), add((count > 0)[inverse].astype(np.int64)), add(base), add(np.log10(chance))
 
 
-def _merge(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
-    return keys[starts], np.add.reduceat(counts, starts) if len(starts) else counts
+BLOBS = "shard int, grams binary, counts binary"
 
 
-def _blobs(keys: np.ndarray, counts: np.ndarray, shard: np.ndarray) -> pa.RecordBatch:
-    """Ascending keys with their counts, one row per shard.  Differences of keys compress well."""
+def _blobs(grams: list[np.ndarray], bits: int) -> pa.RecordBatch:
+    """Distinct runs with their counts, one row per shard.  They are sorted by words, as that compresses well."""
+    keys, at, counts = np.unique(gram_keys(grams, bits)[0], return_index=True, return_counts=True)
+    shard = shards_of(keys, bits)
+    words = np.array([x[at] for x in grams], np.uint32)
+    order = np.lexsort((*words[::-1], shard))
+    words, counts = words[:, order], counts[order].astype(np.uint32)
     starts = np.flatnonzero(np.append(True, shard[1:] != shard[:-1])) if len(keys) else np.zeros(0, np.int64)
-    cut = lambda values: pa.array([x.tobytes() for x in np.split(values, starts[1:])[:len(starts)]], pa.binary())
-    steps = np.diff(keys, prepend=0)
-    steps[starts] = keys[starts]
-    return pa.record_batch([pa.array(shard[starts].astype(np.int32)), cut(steps), cut(counts.astype(np.uint32))],
-                           ["shard", "keys", "counts"])
-
-
-BLOBS = "shard int, keys binary, counts binary"
-
-
-def _gather(frame: pd.DataFrame) -> tuple[int, np.ndarray, np.ndarray]:
-    keys = np.concatenate([np.cumsum(np.frombuffer(x, np.int64)) for x in frame["keys"]])
-    counts = np.concatenate([np.frombuffer(x, np.uint32) for x in frame["counts"]]).astype(np.int64)
-    return int(frame["shard"].iloc[0]), *_merge(keys, counts)
+    ends = np.append(starts[1:], len(keys))
+    cut = lambda values: pa.array([values[..., a:b].tobytes() for a, b in zip(starts, ends, strict=False)], pa.binary())
+    return pa.record_batch([pa.array(shard[starts]), cut(words), cut(counts)], ["shard", "grams", "counts"])
 
 
-def train_pair_model(texts: DataFrame) -> PairModel:
+def train_word_model(texts: DataFrame, order: int = ORDER) -> WordModel:
     """Count all rows of a table with one column, ``text``."""
+    if order < 2:
+        raise ValueError(f"the model needs an order of 2 or more, not {order}")
     spark = texts.sparkSession
     folder = new_run_folder(spark, "language-model")
     path = mounted(folder)
@@ -211,47 +238,50 @@ def train_pair_model(texts: DataFrame) -> PairModel:
 
     ranged.groupBy("shard").applyInPandas(save_words, "shard int").count()
     table = SortedTable(path, "words", starts, 2)
-    width = distinct // shards + 1
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches, "text", CHUNK_BYTES):
-            found, inverse = np.unique(tokens_of(part.column("text"))[0], return_inverse=True)
-            number = table.find(found)[:, 1]
-            inverse = contexts_of(inverse, int(np.searchsorted(found, END))), inverse
-            keys, counts = np.unique((number[inverse[0]] << 32) | number[inverse[1]], return_counts=True)
-            yield _blobs(keys, counts, (keys >> 32) // width)
-
-    def save_pairs(frame: pd.DataFrame) -> pd.DataFrame:
-        shard, keys, counts = _gather(frame)
-        SortedTable.write(path, "pairs", shard, keys, counts.astype(np.uint32))
-        left = keys >> 32
-        heads = np.flatnonzero(np.append(True, left[1:] != left[:-1]))
-        SortedTable.write(path, "contexts", shard, left[heads], *(
-            np.add.reduceat(x.astype(np.int64), heads) for x in (counts, counts == 1, counts == 2, counts > 2)))
-        right, contexts = np.unique(keys & 0xFFFFFFFF, return_counts=True)
-        rows = _blobs(right, contexts, right // width).to_pandas()
-        return rows.assign(**{f"n{k + 1}": [int(n)] + [0] * (len(rows) - 1) for k, n in enumerate(kinds_of(counts))},
-                           pairs=[len(keys)] + [0] * (len(rows) - 1))
-
-    pairs = written(texts.mapInArrow(count_pairs, BLOBS).groupBy("shard").applyInPandas(
-        save_pairs, BLOBS + ", n1 long, n2 long, n3 long, n4 long, pairs long"), "pair-counts")
-    kinds = pairs.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("n1", "n2", "n3", "n4", "pairs"))).first()
-
-    def save_follows(frame: pd.DataFrame) -> pd.DataFrame:
-        shard, keys, counts = _gather(frame)
-        SortedTable.write(path, "follows", shard, keys, counts)
-        return pd.DataFrame([kinds_of(counts)], columns=["n1", "n2", "n3", "n4"])
-
-    follow_kinds = (pairs.select("shard", "keys", "counts").groupBy("shard")
-                    .applyInPandas(save_follows, "n1 long, n2 long, n3 long, n4 long")
-                    .agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("n1", "n2", "n3", "n4"))).first())
-    by_number = np.arange(shards) * width
-    return PairModel(table, SortedTable(path, "contexts", by_number, 4), SortedTable(path, "follows", by_number, 1),
-                     SortedTable(path, "pairs", by_number << 32, 1), tokens, distinct,
-                     np.array(kinds[:4]), np.array(follow_kinds), kinds[4])
-
-
-def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+            found, first = tokens_of(part.column("text"))
+            known, inverse = np.unique(found, return_inverse=True)
+            number = table.find(known)[:, 1]
+            end = number[np.searchsorted(known, END)] if len(known) else 0
+            yield _blobs(windows_of(number[inverse], first, order, end), bits)
+
+    def saver(length: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+        def save_grams(frame: pd.DataFrame) -> pd.DataFrame:
+            shard = int(frame["shard"].iloc[0])
+            grams = np.concatenate([np.frombuffer(x, np.uint32).reshape(length, -1) for x in frame["grams"]], axis=1)
+            keys, at, back = np.unique(gram_keys(list(grams), bits)[0], return_index=True, return_inverse=True)
+            counts = np.concatenate([np.frombuffer(x, np.uint32) for x in frame["counts"]])
+            counts = np.bincount(back, counts).astype(np.int64)
+            grams = list(grams[:, at])
+            SortedTable.write(path, f"grams{length}", shard, keys, counts)
+            rows = pd.DataFrame({"shard": [shard], "grams": [b""], "counts": [b""]})
+            if length > 1:
+                contexts, back = np.unique(gram_keys(grams, bits)[1], return_inverse=True)
+                SortedTable.write(path, f"contexts{length}", shard, contexts, *(
+                    np.bincount(back, x).astype(np.int64) for x in (counts, counts == 1, counts == 2, counts > 2)))
+                # A shorter run counts once for each different word before it.
+                rows = _blobs(grams[1:], bits).to_pandas()
+            sums = [*kinds_of(counts), counts.sum()]
+            return rows.assign(**{name: [int(n)] + [0] * (len(rows) - 1) for name, n in zip(SUMS, sums, strict=True)})
+
+        return save_grams
+
+    levels = []
+    rows = texts.mapInArrow(count_grams, BLOBS)
+    for length in range(order, 0, -1):
+        saved = written(rows.groupBy("shard").applyInPandas(
+            saver(length), ", ".join([BLOBS, *(f"{name} long" for name in SUMS)])), "gram-counts")
+        *kinds, total = saved.agg(*(F.coalesce(F.sum(name), F.lit(0)) for name in SUMS)).first()
+        levels.insert(0, Level(SortedTable(path, f"grams{length}", starts, 1),
+                               SortedTable(path, f"contexts{length}", starts, 4), np.array(kinds), total))
+        rows = saved.select("shard", "grams", "counts")
+    return WordModel(table, levels, bits, tokens, distinct)
+
+
+def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text",
+                order: int = ORDER) -> DataFrame:
     """Train on the rows where ``training`` holds and score every row's whole text.
 
     Returns the id, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``,
@@ -261,7 +291,7 @@ def score_texts(docs: DataFrame, training: Column, id_column: str = "doc_id", te
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
                        (~F.coalesce(training, F.lit(False))).alias("held_out"))
-    model = train_pair_model(rows.where("NOT held_out").select("text"))
+    model = train_word_model(rows.where("NOT held_out").select("text"), order)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in chunks(batches, "text"):

@@ -41,6 +41,13 @@ def test_equals_brute_force(spark, monkeypatch):
     assert got == brute_force(docs, range(0, 521, 10), 5)
 
 
+def test_rows_that_share_an_id_take_one_place(spark):
+    docs = [(1, "a b c d")] * 4 + [(2, "a b c")] * 6 + [(3, "a b"), (4, "a x y"), (5, "z")]
+    table = spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)
+    got = search.best_matches(table, F.col("doc_id") == 1, 3).collect()
+    assert sorted((r["rank"], r.doc_id) for r in got) == [(1, 2), (2, 3), (3, 4)]
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(None, "a b", 1), (1, "a b", 2), (1, "a b", 2), (2, "a", 3)], "doc_id int, text string, rank int")
     got = search.best_matches(docs, F.lit(True)).collect()

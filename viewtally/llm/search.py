@@ -85,7 +85,7 @@ class Shard:
         self.block_ends = np.append(self.blocks[1:], len(terms))
 
     def best(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the k best documents, ties by the smaller id."""
+        """The k best different ids and their best scores, ties by the smaller id."""
         place = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
         here = self.terms[place] == terms
         place, weights = place[here], weights[here]
@@ -109,7 +109,8 @@ class Shard:
             total = np.bincount(self.document[posting], np.repeat(weight[chosen], size) * self.impact[posting])
             found = np.flatnonzero(total)
             documents, scores = np.append(documents, found), np.append(scores, total[found])
-            keep = np.lexsort((documents, -scores))[:k]
+            keep = np.lexsort((documents, -scores))
+            keep = keep[np.sort(np.unique(self.ids[documents[keep]], return_index=True)[1])[:k]]
             documents, scores = documents[keep], scores[keep]
             least = scores[-1] if len(scores) == k else 0.0
         return self.ids[documents], scores

@@ -1,11 +1,11 @@
 """Removal of long passages that occur more than once in a corpus.
 
-Level-wise doubling: every passage of ``window`` words contains passages of half that
+Windows are grouped by their halves in one shuffle: every passage of ``window`` words contains passages of half that
 length, so a passage can only repeat where one of half its length does.  Each document
 names, for each of its windows, the half-length window inside it with the least hash
 (neighbouring windows mostly share it).  Spark groups the windows by that half; halves that
 occur once end there, and only where a half repeats are the windows of full length compared.
-Windows longer than ``window`` need no further level: any longer repeated
+Windows longer than ``window`` need no further step: any longer repeated
 passage is made of repeated windows of this length.
 
 Windows that repeat inside one Arrow chunk are settled before the shuffle, and one of them

@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.llm.decontaminate import find_benchmark_copies
+from viewtally.llm.hard_negatives import hard_negatives
 from viewtally.llm.html_text import extract_main_text
 from viewtally.llm.language_model import score_texts
 from viewtally.llm.line_dedup import remove_repeated_lines
 from viewtally.llm.near_dedup import near_duplicate_groups
 from viewtally.llm.packing import pack_sequences
 from viewtally.llm.quality import quality_score, train_quality_model
+from viewtally.llm.ranked_search import ranked_matches
 from viewtally.llm.search import best_matches
 from viewtally.llm.substring_dedup import remove_repeated_passages
+from viewtally.llm.suffix_dedup import remove_earlier_passages
 from viewtally.llm.token_files import token_index
 
 
@@ -89,3 +92,21 @@ def benchmark_copies(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """For every fiftieth document, the ten documents that match its whole text best."""
     return best_matches(documents(spark, folder), F.col("doc_id") % 50 == 0)
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """For every benchmark item, the ten documents that match it best."""
+    return ranked_matches(spark.read.parquet(f"{folder}/benchmark.parquet"), documents(spark, folder))
+
+
+def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding; every seventh row moves to the next of the ten labels first."""
+    rows = spark.read.parquet(f"{folder}/embeddings.parquet")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(rows.withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
+def earlier_passage_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its bytes, how many an earlier 100-byte passage repeats, in how many runs, and a digest of the rest."""
+    kept = remove_earlier_passages(documents(spark, folder))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

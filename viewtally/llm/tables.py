@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from viewtally.session import new_run_folder
 
@@ -13,3 +14,18 @@ def written(table: DataFrame, purpose: str) -> DataFrame:
     path = new_run_folder(table.sparkSession, purpose)
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def with_every(blocks: DataFrame, asked: DataFrame, each: int) -> DataFrame:
+    """Every row of ``blocks`` with every part of ``asked``: about ``each`` rows, as the list column ``asked``.
+
+    Blocks are dealt to lanes, and all parts go to each lane, so neither side passes the driver or has to fit in
+    memory.  Rows of ``asked`` have an ``id``.
+    """
+    lanes = max(1, min(blocks.count(), 4 * blocks.sparkSession.sparkContext.defaultParallelism))
+    parts = asked.count() // each + 1
+    held = (asked.groupBy(F.pmod(F.xxhash64("id"), F.lit(parts)).alias("part"))
+            .agg(F.collect_list(F.struct(*asked.columns)).alias("asked"))
+            .select("asked", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane")))
+    lane = F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), F.lit(lanes)).cast("int")
+    return blocks.withColumn("lane", lane).join(held, "lane").drop("lane")

@@ -92,14 +92,14 @@ def string_parts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Find the words of every text; ``lower`` turns A-Z into a-z first."""
+def split_words(texts: pa.Array, lower: bool = False, gaps: np.ndarray = SPACE) -> Words:
+    """Find the words of every text; ``lower`` turns A-Z into a-z first, and ``gaps`` marks the bytes between words."""
     data, offsets = string_parts(texts)
     if lower:
         data = LOWER[data]
     size = len(data)
     inside = np.zeros(size + 2, bool)
-    np.logical_not(SPACE[data], out=inside[1:-1])
+    np.logical_not(gaps[data], out=inside[1:-1])
     starts, stops = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
     # Texts lie side by side without a blank between them.
     begins = offsets[:-1][offsets[:-1] < offsets[1:]]

@@ -31,21 +31,23 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, and one row of each document id.  Rows
-    without an id all stay."""
-    groups = written(near_duplicate_groups(docs).where("doc_id IS NOT NULL").select("doc_id", "kept"), "near-kept")
-    kept = docs.join(groups.where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
-    if groups.groupBy("doc_id").count().where("count > 1").isEmpty():
-        return kept
-    return kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]).union(kept.where("doc_id IS NULL"))
+    """Keep one document of each group of near duplicates.  Of rows with the same id and text, one stays."""
+    unique = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty()
+    # Where ids don't tell documents apart, the text is part of the key.
+    key = F.col("doc_id") if unique else F.struct("doc_id", F.xxhash64("text").alias("text"))
+    groups = near_duplicate_groups(docs.select(key.alias("key"), "text"), "key")
+    dropped = written(groups.where("NOT kept").select("key").distinct(), "near-dropped")
+    kept = docs.join(dropped, key == dropped["key"], "left_anti")
+    return kept if unique else kept.dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item."""
     # Rows may lack an id or share one, so each is known by its id and text together.
-    keyed = docs.withColumn("benchmark_key", F.xxhash64("doc_id", "text"))
-    copies = find_benchmark_copies(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "benchmark_key")
-    return keyed.join(copies.select("benchmark_key").distinct(), "benchmark_key", "left_anti").select(docs.columns)
+    key = F.xxhash64("doc_id", "text")
+    keyed = docs.select(key.alias("key"), "text")
+    copies = find_benchmark_copies(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "key").select("key").distinct()
+    return docs.join(copies, key == copies["key"], "left_anti")
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

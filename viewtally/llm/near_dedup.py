@@ -6,10 +6,11 @@ shifted by k places for coordinate k.  Runs of coordinates form bands; documents
 candidates, and their similarity is confirmed on the full sets.
 
 Documents with equal sets count once.  Each remaining document is first compared with one document only: of all
-it shares a band with, the one with the most company in its bands.  In a group of edited copies that is the least
-edited one, so most copies are linked by then.  After that, only candidates that still lie in different components
-are compared, and of those with the same middle only the pairs that can be similar enough: because of what both
-share with the middle, or because they share one of their rarest shingles that it lacks (prefix filtering).  So a
+it shares a band with, the one with the most company in its bands, their middle.  In a group of edited copies that
+is the least edited one, so most copies are linked by then.  In bands that still hold several components, each
+document is compared with the band's middle.  After that, only candidates in different components
+are compared, and of these only the pairs that can be similar enough: because of what both share with the
+middle, or because they share one of their rarest shingles that it lacks (prefix filtering).  So a
 large group of copies isn't expanded into its pairs, and no link between components is left out.
 """
 
@@ -172,37 +173,46 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     links = written(compared.where(alike).select("a", "b").union(equal), "near-links")
     groups = written(connected_components(links), "near-groups")
 
-    # What each document has in common with the middle of its group; the middle itself has all.  So has a document
-    # that wasn't compared yet, as all it shares bands with chose other middles: it is a middle of its own.
-    middles = compared.selectExpr("a as id", "set_a as middle", "n_a as common").distinct()
-    against = (compared.selectExpr("b as id", "set_a as middle", "common")
-               .union(middles.join(compared.select(F.col("b").alias("id")), "id", "left_anti")))
-    placed = (shared.select("band", "id", "n_shingles").join(groups.toDF("id", "component"), "id", "left")
-              .withColumn("component", F.coalesce("component", "id")).join(against, "id", "left")
-              .withColumn("middle", F.coalesce("middle", F.xxhash64("id")))
-              .withColumn("common", F.coalesce("common", "n_shingles")))
-    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    placed = written(placed.join(mixed.where("low <> high").select("band"), "band"), "near-mixed")
-    names = ["band", "id", "n", "component", "middle", "common"]
-    first, second = (placed.toDF(*(f"{c}_{side}" for c in names)) for side in "ab")
+    band_middle = middle.select("band", F.col("middle.id").alias("middle"))
+
+    def mixed(groups: DataFrame) -> DataFrame:
+        """The bands that still hold documents of several components, with their middles."""
+        placed = (shared.select("band", "id").join(groups.toDF("id", "component"), "id", "left")
+                  .withColumn("component", F.coalesce("component", "id")))
+        several = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        return placed.join(several.where("low <> high").select("band"), "band").join(band_middle, "band")
+
+    # There, every document is compared with the band's own middle too.
+    known = compared.select("a", "b")
+    heads = mixed(groups).select(F.col("middle").alias("a"), F.col("id").alias("b")).where("a <> b").distinct()
+    compared = compared.union(written(_compared(heads.join(known, ["a", "b"], "left_anti"), rows), "near-compared"))
+    links = written(compared.where(alike).select("a", "b").union(equal), "near-links")
+    groups = written(connected_components(links), "near-groups")
+
+    # Of documents in one band, what each has in common with its middle limits what two of them can share.
+    against = (compared.selectExpr("a as middle", "b as id", "set_a as middle_set", "n_b as n", "common")
+               .union(compared.selectExpr("a", "a", "set_a", "n_a", "n_a").distinct()))
+    placed = written(mixed(groups).join(against, ["middle", "id"]), "near-mixed")
+    first, second = (placed.toDF(*(f"{c}_{side}" for c in placed.columns)) for side in "ab")
     apart = "component_a < component_b"
-    # Two documents with the same middle that share nothing else have at most this much in common.
-    possible = _alike(percent, "least(common_a, common_b)", "n_a", "n_b")
-    by_band = first.join(second, F.expr(
-        f"band_a = band_b AND {apart} AND 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b) "
-        f"AND (middle_a <> middle_b OR {possible})"))
+    # Two documents that share nothing else have at most this much in common.
+    by_band = first.join(second, F.expr(f"band_a = band_b AND middle_set_a = middle_set_b AND {apart} "
+                                        f"AND {_alike(percent, 'least(common_a, common_b)', 'n_a', 'n_b')}"))
     # Others must share shingles that the middle lacks.  With these in order of rarity and the middle's last, from
     # the first shared one on both documents have at least as many shingles left as a link takes.
-    own = (compared.selectExpr("b as id", "set_b", "n_b as n", "set_a as middle", "common", "explode(own) as shingle")
-           .join(placed.select("id", "component").distinct(), "id"))
-    own = written(own.join(own.groupBy("shingle").agg(F.count("*").alias("times")), "shingle")
-                  .groupBy("id", "set_b", "n", "middle", "common", "component")
+    own = (compared.selectExpr("a as middle", "b as id", "set_b", "n_b as n", "set_a as middle_set", "common",
+                               "explode(own) as shingle")
+           .join(placed.select("middle", "id", "component").distinct(), ["middle", "id"]))
+    rarity = own.groupBy("middle_set", "shingle").agg(F.count("*").alias("times"))
+    own = written(own.join(rarity, ["middle_set", "shingle"])
+                  .groupBy("id", "set_b", "n", "middle_set", "common", "component")
                   .agg(F.sort_array(F.collect_list(F.struct("times", "shingle"))).alias("own"))
-                  .select("id", "n", "middle", "common", "component", F.posexplode("own.shingle").alias("place", "shingle"))
-                  .where(f"100 * (n - place) >= {percent} * n"), "near-own")
+                  .select("id", "n", "middle_set", "common", "component",
+                          F.posexplode("own.shingle").alias("place", "shingle"), F.col("own.times").alias("times"))
+                  .where(f"times[place] > 1 AND 100 * (n - place) >= {percent} * n").drop("times"), "near-own")
     first, second = (own.toDF(*(f"{c}_{side}" for c in own.columns)) for side in "ab")
     by_own = first.join(second, F.expr(
-        f"shingle_a = shingle_b AND middle_a = middle_b AND {apart} "
+        f"shingle_a = shingle_b AND middle_set_a = middle_set_b AND {apart} "
         f"AND {_alike(percent, 'least(n_a - place_a, n_b - place_b)', 'n_a', 'n_b')} "
         f"AND {_alike(percent, 'least(common_a, common_b) + least(n_a - common_a, n_b - common_b)', 'n_a', 'n_b')}"))
     rest = (by_band.select("id_a", "id_b").distinct().union(by_own.select("id_a", "id_b").distinct()).distinct()

@@ -7,12 +7,14 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from viewtally.llm import tokens
 from viewtally.llm.packing import best_fit, fewest_bins, improve, pack_sequences
 from viewtally.llm.token_files import decode, encode, token_index
-from viewtally.llm.tokens import default_tokenizer
+from viewtally.llm.tokens import TextEncoder, default_tokenizer
 
 TEXTS = [None, "", " \n ", "Hello, WORLD", "l'été d'ÉCOLE don't DON'T 's 'reading", "<|endoftext|> x<|ENDOFTEXT|>.",
          "Á i̇ İ. İ ẞ", "日本語 test 123 1.5%", "🙂👍 a​b c\x1cd\u0085e a×. a÷,", "ab*** c&&&d's",
@@ -82,3 +84,35 @@ def test_local_search_saves_bins_and_keeps_pieces():
         assert fewest_bins(sizes, 100) <= len(better) <= len(bins)
         saved += len(bins) - len(better)
     assert saved > 0
+
+
+def least_bins(sizes, capacity):
+    """The true least number of bins: for every set of pieces, the fewest bins and the least fill of the last one."""
+    best = [(1, 0)] + [(len(sizes) + 1, 0)] * ((1 << len(sizes)) - 1)
+    for taken in range(1, len(best)):
+        for i, size in enumerate(sizes):
+            if taken >> i & 1:
+                bins, fill = best[taken ^ 1 << i]
+                best[taken] = min(best[taken], (bins, fill + size) if fill + size <= capacity else (bins + 1, size))
+    return best[-1][0]
+
+
+def test_packing_of_few_pieces_is_close_to_the_true_least():
+    found = fewest = 0
+    for seed in range(40):
+        sizes = np.random.default_rng(seed).integers(15, 60, 11)
+        bins = len(improve(best_fit(sizes, 100), sizes, 100))
+        least = least_bins(sizes.tolist(), 100)
+        assert fewest_bins(sizes, 100) <= least <= bins <= least + 1
+        found, fewest = found + bins, fewest + least
+    assert found <= fewest + 2
+
+
+def test_known_words_are_forgotten_when_there_are_too_many(monkeypatch):
+    monkeypatch.setattr(tokens, "KNOWN_WORDS", 50)
+    encoder = TextEncoder(default_tokenizer())
+    for low in range(0, 300, 20):
+        texts = [f"word{i} Éa{chr(97 + i % 26)}x, other" for i in range(low, low + 20)]
+        ids, first = encoder.encode(pa.array(texts), 0)
+        assert [ids[a:b - 1].tolist() for a, b in zip(first[:-1], first[1:])] == [
+            x.ids for x in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]

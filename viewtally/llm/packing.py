@@ -1,9 +1,9 @@
 """Packing of tokenized documents into training sequences of fixed length.
 
 Documents longer than a sequence are cut into full pieces and a rest.  Pieces are packed best-fit,
-longest first, and then improved by local search: the emptiest sequences give pieces away, by moving one to
-another sequence, or by exchanging one for one or one for two shorter ones, as long as
-this raises the sum of squared fills.  A sequence that runs empty is saved.
+longest first, and then improved by local search: sequences with room take pieces from emptier ones, by moving
+them or by exchanging one for one or two for one, as long as this raises the sum of squared fills.  A sequence
+that runs empty is saved.
 
 Pieces are dealt at random into groups of about 40,000, each packed by itself, so the work spreads
 over the cluster at the cost of less than one sequence per group.
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -68,63 +69,64 @@ def best_fit(sizes: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
-def _best_exchange(piece: int, sizes: np.ndarray, items: np.ndarray, owner: np.ndarray, room: np.ndarray,
-                   giver: int) -> tuple[int, list[int]] | None:
-    """Where to send a piece and what comes back for it: nothing, one piece or two, the least in sum."""
-    size = int(sizes[piece])
-    free = np.where(np.arange(len(room)) == giver, -1, room)
-    fitting = np.flatnonzero(free >= size)
-    if len(fitting):
-        return int(fitting[np.argmin(free[fitting])]), []
-    need = size - free[owner]
-    back = sizes[items]
-    single = np.flatnonzero((owner != giver) & (back >= need) & (back < size))
-    best = (int(back[single].min()), single[np.argmin(back[single])]) if len(single) else (size, None)
-    answer = None if best[1] is None else (int(owner[best[1]]), [int(items[best[1]])])
-    # Two pieces of one bin: neighbours in the order of size within the bin.
-    pair = np.flatnonzero((owner[1:] == owner[:-1]) & (owner[1:] != giver))
-    both = back[pair] + back[pair + 1]
-    good = np.flatnonzero((both >= need[pair]) & (both < best[0]))
-    if len(good):
-        first = pair[good[np.argmin(both[good])]]
-        answer = int(owner[first]), [int(items[first]), int(items[first + 1])]
-    return answer
+def _offers(bins: list[list[int]], some: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple]]:
+    """What the given bins can part with, one piece or two of each, by size: the sizes, the bins and the pieces."""
+    found = [(b, taken) for b in some.tolist() for n in (1, 2) for taken in combinations(bins[b], n)]
+    size = np.array([sum(int(sizes[i]) for i in taken) for _, taken in found], np.int64)
+    order = np.argsort(size, kind="stable")
+    return size[order], np.array([b for b, _ in found], np.int64)[order], [found[i][1] for i in order.tolist()]
+
+
+def _best_gain(taker: int, bins: list[list[int]], sizes: np.ndarray, fill: np.ndarray, free: np.ndarray, room: int,
+               offers: tuple[np.ndarray, np.ndarray, list[tuple]]) -> tuple[int, tuple, int] | None:
+    """The exchange that fills a bin most: by how much, what it gives back (nothing, a piece or two), and the offer."""
+    size, owner, taken = offers
+    best = None
+    for back in [(), *((i,) for i in bins[taker]), *combinations(bins[taker], 2)]:
+        given = sum(int(sizes[i]) for i in back)
+        low, high = np.searchsorted(size, [given + (best[0] if best else 0), given + room], "right").tolist()
+        step = 64
+        while high > low:
+            part = slice(max(low, high - step), high)
+            # Squared fill grows only if the taker ends up fuller than the giver was.
+            good = np.flatnonzero(free[owner[part]] & (owner[part] != taker) & (fill[taker] + size[part] - given > fill[owner[part]]))
+            good = [i for i in good.tolist() if len(back) < 2 or len(taken[part.start + i]) < 2]
+            if good:
+                offer = part.start + good[-1]
+                best = int(size[offer]) - given, back, offer
+                break
+            high, step = part.start, step * 2
+    return best
 
 
 def improve(bins: list[list[int]], sizes: np.ndarray, capacity: int) -> list[list[int]]:
-    """Empty as many bins as the local search can, down to the lower bound."""
+    """Empty as many bins as the local search can, down to the lower bound.
+
+    Bins with room take pieces from others, the fullest first: by a move, or by exchanging one piece for one, two for
+    one or one for two.  Each change raises the sum of squared fills, so pieces leave the emptier
+    bins until some hold none.  The search ends when no exchange between any two bins helps.
+    """
     least = fewest_bins(sizes, capacity)
-    room = np.array([capacity - int(sizes[b].sum()) for b in bins])
-    while len(bins) > least:
-        open_bins = np.flatnonzero(room > 0)
-        giver = int(open_bins[np.argmax(room[open_bins])])
-        stuck = False
-        while bins[giver] and not stuck:
-            chosen = [b for b in open_bins.tolist() if bins[b]]
-            items = np.array([i for b in chosen for i in sorted(bins[b], key=lambda i: sizes[i])])
-            owner = np.repeat(chosen, [len(bins[b]) for b in chosen])
-            stuck = True
-            for piece in sorted(bins[giver], key=lambda i: -sizes[i]):
-                change = _best_exchange(piece, sizes, items, owner, room, giver)
-                if change is None:
-                    continue
-                taker, back = change
-                moved = int(sizes[piece] - sizes[back].sum())
-                fills = capacity - room[[giver, taker]]
-                # More tokens end in the fuller bin only if the squared fills grow.
-                if (fills[0] - moved) ** 2 + (fills[1] + moved) ** 2 <= (fills ** 2).sum():
-                    continue
-                bins[giver] = [i for i in bins[giver] if i != piece] + back
-                bins[taker] = [i for i in bins[taker] if i not in back] + [piece]
-                room[giver] += moved
-                room[taker] -= moved
-                stuck = False
-                break
-        if bins[giver]:
-            break
-        bins.pop(giver)
-        room = np.delete(room, giver)
-    return bins
+    bins = [list(b) for b in bins]
+    fill = np.array([int(sizes[b].sum()) for b in bins])
+    changed = True
+    while changed and np.count_nonzero(fill) > least:
+        changed = False
+        some = np.flatnonzero((fill > 0) & (fill < capacity))
+        offers, free = _offers(bins, some, sizes), np.ones(len(bins), bool)
+        for taker in some[np.argsort(-fill[some], kind="stable")].tolist():
+            # Offers of bins that have changed wait for the next pass.
+            best = _best_gain(taker, bins, sizes, fill, free, capacity - int(fill[taker]), offers) if free[taker] else None
+            if best:
+                gain, back, offer = best
+                giver, taken = int(offers[1][offer]), offers[2][offer]
+                bins[taker] = [i for i in bins[taker] if i not in back] + list(taken)
+                bins[giver] = [i for i in bins[giver] if i not in taken] + list(back)
+                fill[taker] += gain
+                fill[giver] -= gain
+                free[[taker, giver]] = False
+                changed = True
+    return [b for b in bins if b]
 
 
 def pack(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

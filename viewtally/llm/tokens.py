@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from viewtally.llm.words import LOWER, SPACE, split_words
+from viewtally.llm.words import LOWER, SPACE, Words, split_words, string_parts
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 KNOWN_WORDS = 2_000_000
@@ -59,28 +59,54 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.words = pa.array([], pa.string())
+        self.known = np.zeros(0, np.uint64)  # hashes in order
+        self.place = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
         self.first = np.zeros(1, np.int64)
 
     def _encode_word(self, word: str) -> list[int] | None:
         """Ids of a word of small letters, which the tokenizer would hand to its model unchanged."""
-        if word.isalpha() and word == word.lower() and (word.isascii() or is_normalized("NFC", word)):
+        if word.isalpha() and word == word.lower() and is_normalized("NFC", word):
             return [x.id for x in self.model.tokenize(word.translate(self.letters))]
         return None
 
-    def _learn(self, words: pa.Array) -> None:
-        texts = words.to_pylist()
-        ids = [self._encode_word(x) for x in texts]
+    def _learn(self, words: pa.Array, hashes: np.ndarray) -> None:
+        """Encode new words, which come in the order of their hashes."""
+        texts, tokenize = words.to_pylist(), self.model.tokenize
+        # The model spells ASCII letters as themselves.
+        plain = pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)).to_pylist()
+        ids = [[x.id for x in tokenize(text)] if simple else self._encode_word(text)
+               for text, simple in zip(texts, plain, strict=True)]
         rest = [i for i, x in enumerate(ids) if x is None]
         for i, found in zip(rest, self.tokenizer.encode_batch_fast([texts[i] for i in rest],
                                                                    add_special_tokens=False), strict=True):
             ids[i] = found.ids
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        self.words = pa.concat_arrays([self.words, words])
+        at = np.searchsorted(self.known, hashes)
+        self.place = np.insert(self.place, at, len(self.first) - 1 + np.arange(len(hashes)))
+        self.known = np.insert(self.known, at, hashes)
         self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, sizes.sum()))
         self.first = np.append(self.first, self.first[-1] + np.cumsum(sizes))
 
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where the ids of different words are; new words are encoded first."""
+        data, offsets = string_parts(words)
+        hashes = Words(data, offsets[:-1], offsets[1:], np.array([0, len(words)])).hashes()
+        order = np.argsort(hashes)  # neighbours are looked up one after the other, which is faster
+        hashes = hashes[order]
+        at = np.searchsorted(self.known, hashes)
+        new = np.append(self.known, np.uint64(0))[at] != hashes
+        new |= at == len(self.known)
+        if new.any():
+            if len(self.known) + new.sum() > KNOWN_WORDS:
+                self._forget()
+                new[:] = True
+            self._learn(words.take(pa.array(order[new])), hashes[new])
+            at = np.searchsorted(self.known, hashes)
+        places = np.empty(len(order), np.int64)
+        places[order] = self.place[at]
+        return places
+
     def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, ``end`` after each, and each text's place in them."""
         words = split_words(texts)
@@ -99,14 +125,7 @@ class TextEncoder:
         flat = pa.StringArray.from_buffers(len(inside) - 1, pa.py_buffer(inside.astype(np.int32)),
                                            pa.py_buffer(letters))
         coded = flat.dictionary_encode()
-        known = pc.index_in(coded.dictionary, self.words)
-        if known.null_count:
-            if len(self.words) + known.null_count > KNOWN_WORDS:
-                self._forget()
-                known = pa.nulls(len(coded.dictionary), pa.int32())
-            self._learn(coded.dictionary.filter(pc.is_null(known)))
-            known = pc.index_in(coded.dictionary, self.words)
-        word = known.to_numpy()[coded.indices.to_numpy()]
+        word = self._places(coded.dictionary)[coded.indices.to_numpy()]
         sizes = self.first[word + 1] - self.first[word]
         # Every id's place: after the ids before it and the ends of the texts before it.
         before = np.append(0, np.cumsum(sizes))

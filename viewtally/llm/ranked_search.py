@@ -12,6 +12,7 @@ of all shards merge into the exact best.  Scores are integers and don't depend o
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +28,7 @@ from viewtally.llm.words import chunks, split_words
 
 BEST = 10
 QUERIES = 500
+SHARD_POSTINGS = 300_000
 #: Terms that no query asks for mostly miss this table of marks and stay out of the index.
 MARKS = 1 << 22
 GAPS = np.ones(256, bool)
@@ -62,7 +64,7 @@ def _postings(batches: Iterator[pa.RecordBatch], marks: np.ndarray) -> Iterator[
 
 
 class Stratified(NamedTuple):
-    """A shard of the index.  Documents are numbered by m, then id; each level below tells where its parts begin."""
+    """A shard of the index.  Documents are numbered by id; each level below tells where its parts begin."""
 
     terms: np.ndarray  #: hashes in order; term t has lists term_lists[t] to term_lists[t + 1]
     term_lists: np.ndarray
@@ -119,6 +121,10 @@ class Stratified(NamedTuple):
         return found[scores > 0], scores[scores > 0]
 
 
+#: How the arrays are stored: hashes take eight bytes, and places in a shard and shares, up to a million, four.
+STORED = [np.int64, *[np.int32] * 6]
+
+
 def _inside(starts: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All places inside the given parts, and which of the parts each is in."""
     sizes = starts[parts + 1] - starts[parts]
@@ -127,28 +133,36 @@ def _inside(starts: np.ndarray, parts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _build(batches: Iterator[pa.RecordBatch], documents: int, terms: int) -> Iterator[pa.RecordBatch]:
-    """A shard per batch."""
+    """Shards of about ``SHARD_POSTINGS`` postings."""
     for batch in batches:
-        normaliser = 10 + 90 * batch.column("length").to_numpy() * documents // terms
-        ranked = pa.table({"id": batch.column("id"), "m": normaliser, "row": np.arange(len(normaliser))})
-        order = pc.sort_indices(ranked, [("id", "ascending")], null_placement="at_start").to_numpy()
-        number = np.empty(len(order), np.int64)
-        number[order] = np.arange(len(order))
-        lists = batch.column("terms")
-        owner = np.repeat(number, pc.list_value_length(lists).to_numpy())
-        shard = Stratified.build(owner, pc.list_flatten(lists).to_numpy(), pc.list_flatten(batch.column("times")).to_numpy(),
-                                 normaliser[order])
-        ids = batch.column("id").take(pa.array(order))
-        yield pa.record_batch([pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
-                               *(pa.array([part.astype(np.int64).tobytes()]) for part in shard)], ["ids", *shard._fields])
+        sizes = pc.list_value_length(batch.column("terms")).to_numpy()
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SHARD_POSTINGS)) + 1
+        for low, high in pairwise([0, *cuts.tolist(), len(sizes)]):
+            if low < high:
+                yield _shard(batch.slice(low, high - low), documents, terms)
+
+
+def _shard(part: pa.RecordBatch, documents: int, terms: int) -> pa.RecordBatch:
+    normaliser = 10 + 90 * part.column("length").to_numpy() * documents // terms
+    ranked = pa.table({"id": part.column("id")})
+    order = pc.sort_indices(ranked, [("id", "ascending")], null_placement="at_start").to_numpy()
+    number = np.empty(len(order), np.int64)
+    number[order] = np.arange(len(order))
+    owner = np.repeat(number, pc.list_value_length(part.column("terms")).to_numpy())
+    shard = Stratified.build(owner, pc.list_flatten(part.column("terms")).to_numpy(),
+                             pc.list_flatten(part.column("times")).to_numpy(), normaliser[order])
+    ids = part.column("id").take(pa.array(order))
+    return pa.record_batch([pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
+                            *(pa.array([column.astype(kind).tobytes()]) for column, kind in zip(shard, STORED, strict=True))],
+                           ["ids", *shard._fields])
 
 
 def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in range(batch.num_rows):
             ids, asked = batch.column("ids")[row].values, batch.column("asked")[row].values
-            shard = Stratified(*(np.frombuffer(batch.column(name)[row].as_buffer(), np.int64)
-                                 for name in Stratified._fields))
+            shard = Stratified(*(np.frombuffer(batch.column(name)[row].as_buffer(), kind).astype(np.int64)
+                                 for name, kind in zip(Stratified._fields, STORED, strict=True)))
             found = [shard.best(terms.values.to_numpy(), weights.values.to_numpy(), k)
                      for terms, weights in zip(asked.field("terms"), asked.field("weights"), strict=True)]
             owner = np.repeat(np.arange(len(found)), [len(x) for x, _ in found])

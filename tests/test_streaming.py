@@ -4,12 +4,17 @@ import datetime as dt
 import glob
 import os
 import tempfile
+import threading
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import folder, spark_rows
-from viewtally.operators import dedup, watermark
+from viewtally.operators import dedup, records, watermark
 from viewtally.plans import streams
+from viewtally.streaming import stored
+from viewtally.streaming.stored import BatchStore
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -254,9 +259,81 @@ def test_exact_stream_dedup_with_a_hot_key(spark):
     assert len(got) == 1 + 600
 
 
+@pytest.mark.parametrize("job", [streams.exact_dedup_job, streams.bloom_dedup_job])
+def test_first_records_do_not_depend_on_files(spark, tmp_path, job):
+    path = folder("sf0.001")
+    wire = spark.read.parquet(f"{path}/view_wire.parquet")
+    accepted = records.decode_view_payloads(wire.where("topic = 'web.pageviews.dedup'"), "quarantine")
+    users = accepted.agg(F.count_distinct("user_id")).first()[0]
+    order, columns = F.struct("ts", "partition", "offset"), ("partition", "offset", "ts", "platform", "user_id")
+    if job is streams.exact_dedup_job:
+        more, expected = {}, dedup.first_per_key(accepted, ["platform", "user_id"], order, list(columns))
+    else:
+        more = {"expected_items": users}
+        expected = dedup.bloom_keep(accepted, users, shards=8, order=order, columns=columns)
+    expected = spark_rows(expected)
+    assert spark_rows(job(spark, path, **more)) == expected
+    # Files in no order of time, three micro-batches; half of them land after the first run.
+    table = str(tmp_path / "view_wire.parquet")
+    wire.where("xxhash64(offset) % 2 = 0").repartition(75, F.xxhash64("offset")).write.parquet(table)
+    first = job(spark, str(tmp_path), run=str(tmp_path / "run"), **more).count()
+    wire.where("xxhash64(offset) % 2 <> 0").repartition(75, F.xxhash64("offset")).write.mode("append").parquet(table)
+    assert 0 < first < len(expected)
+    assert spark_rows(job(spark, str(tmp_path), run=str(tmp_path / "run"), **more)) == expected
+
+
 def test_table_streams_alike_as_file_and_as_folder(spark, tmp_path):
     path = folder("sf0.001")
     spark.read.parquet(f"{path}/view_wire.parquet").repartition(70).write.parquet(f"{tmp_path}/view_wire.parquet")
-    one = streams.exact_dedup_job(spark, path).select("platform", "user_id")
-    many = streams.exact_dedup_job(spark, str(tmp_path)).select("platform", "user_id")
+    one, many = streams.exact_dedup_job(spark, path), streams.exact_dedup_job(spark, str(tmp_path))
     assert one.count() > 0 and spark_rows(one) == spark_rows(many)
+
+
+def test_half_written_and_repeated_batches_count_once(spark, tmp_path):
+    store = BatchStore(spark, str(tmp_path))
+    rows = lambda low, high: spark.range(low, high)
+    read = lambda **more: sorted(r.id for r in store.read("numbers", rows(0, 1).schema, **more).collect())
+    assert store.last() is None and read() == []
+    store.add(0, {"numbers": rows(0, 3)})
+    # An attempt that was cut off before its commit.
+    rows(3, 5).selectExpr("id", "1L as batch_id", "'0' as attempt").write.mode("append").parquet(str(tmp_path / "numbers"))
+    assert read() == [0, 1, 2]
+    store.add(1, {"numbers": rows(3, 6)})
+    store.add(1, {"numbers": rows(3, 6)})
+    assert read() == [0, 1, 2, 3, 4, 5] and store.last() == 1
+    store.add(2, {"numbers": rows(100, 101)}, whole=True)
+    store.add(3, {"numbers": rows(7, 8)})
+    assert read() == [7, 100] and read(before=2) == [0, 1, 2, 3, 4, 5]
+    assert read(all_batches=True) == [0, 1, 2, 3, 4, 5, 7, 100]
+
+
+def test_a_running_job_takes_files_that_arrive_later(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MERGE_EVERY", 2)
+    wire = spark.read.parquet(f"{folder('sf0.001')}/view_wire.parquet")
+    wire.where("partition % 2 = 0").write.parquet(str(tmp_path / "view_wire.parquet"))
+    found = []
+    job = threading.Thread(target=lambda: found.append(streams.exact_dedup_job(
+        spark, str(tmp_path), run=str(tmp_path / "run"), every="1 second")))
+    job.start()
+    store = BatchStore(spark, str(tmp_path / "run"))
+
+    def wait_for(batch):
+        end = time.time() + 120
+        while (store.last() if store.last() is not None else -1) < batch and time.time() < end:
+            time.sleep(0.5)
+
+    wait_for(0)
+    for k in (1, 3):
+        wire.where(f"partition % 4 = {k}").write.mode("append").parquet(str(tmp_path / "view_wire.parquet"))
+        wait_for((k + 1) // 2)
+    for query in spark.streams.active:
+        query.stop()
+    job.join()
+    assert spark_rows(found[0]) == spark_rows(streams.exact_dedup_job(spark, folder("sf0.001")))
+
+
+def test_topic_options():
+    assert streams.topic_options("kafka", {"subscribe": "web.pageviews"}) == {
+        "startingOffsets": "earliest", "subscribe": "web.pageviews"}
+    assert streams.topic_options("kafka", {"startingOffsets": "latest"}) == {"startingOffsets": "latest"}
+    assert streams.topic_options("parquet", None) is None

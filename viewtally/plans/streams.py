@@ -10,16 +10,16 @@ from __future__ import annotations
 import math
 import os
 import time
-import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.functions.payload import ACCEPTED, REJECT_REASONS
+from viewtally.functions.payload import ACCEPTED
 from viewtally.functions.windows import duration_micros
 from viewtally.operators.audience import utc_day
+from viewtally.operators.dedup import bloom_keep, first_per_key
 from viewtally.operators.rollup import ROLLUP_COLUMNS, merge_partials, salted_partials
 from viewtally.operators.records import classify_landed_lines, classify_wire
 from viewtally.session import new_run_folder
@@ -30,14 +30,14 @@ from viewtally.streaming import dedup as sdedup
 from viewtally.streaming import rollup as srollup
 from viewtally.streaming.runner import (read_sink, rows_dropped_by_watermark, run_to_end,
                                        session_settings, start_to_files, stream_settings)
+from viewtally.streaming.stored import publish, summarize_batches
 from viewtally.streaming.wall_clock import wall_clock_partials
 
 DEDUP_COLUMNS = ["partition", "offset", "ts", "platform", "user_id"]
 # Landed wire files read per micro-batch: bounds a batch's size and state update.
 FILES_PER_BATCH = 64
 WIRE_ORDER = ["ts", "partition", "offset"]
-PARTIALS_SCHEMA = ("window_start timestamp, window_end timestamp, platform string, salt int, views bigint, "
-                   "user_ids array<string>, batch_id bigint, attempt string")
+WIRE_REJECT_COLUMNS = ["topic", "partition", "offset", "value", "reason"]
 
 
 def _accepted_views(wire: DataFrame, topic: str) -> DataFrame:
@@ -46,33 +46,14 @@ def _accepted_views(wire: DataFrame, topic: str) -> DataFrame:
             .select("partition", "offset", F.col("timestamp").alias("ts"), "platform", "user_id"))
 
 
-def _wire_source(spark: SparkSession, folder: str) -> DataFrame:
-    return wire_stream(spark, stream_path(folder, "view_wire"), max_files=FILES_PER_BATCH)
+def topic_options(fmt: str, options: dict | None) -> dict | None:
+    """Connector options of a topic: all records it still holds, unless told otherwise."""
+    return {"startingOffsets": "earliest"} | (options or {}) if fmt == "kafka" else options
 
 
-def run_with_quarantine(spark: SparkSession, wire: DataFrame, topic: str, out: DataFrame,
-                        run: str, settings: dict | None = None) -> DataFrame:
-    """Run ``out`` and the rejects of ``topic`` as two queries; return ``out``'s sink."""
-    rejects = start_to_files(srollup.rejected_records(wire, topic), run, "rejects",
-                             settings=settings)
-    try:
-        run_to_end(out, run, "out", settings=settings)
-        rejects.awaitTermination()
-    finally:
-        rejects.stop()
-    return read_sink(spark, run, "out", out.schema)
-
-
-def exact_dedup_job(spark: SparkSession, folder: str, topic: str = DEDUP_TOPIC,
-                    state_partitions: int | None = None) -> DataFrame:
-    """First accepted record of every (platform, user id) on the dedup topic, forever."""
-    run = new_run_folder(spark, "exact-dedup")
-    settings = stream_settings(spark, state_partitions)
-    wire = _wire_source(spark, folder)
-    passed = sdedup.exact_dedup_stream(_accepted_views(wire, topic), ["platform", "user_id"],
-                                       WIRE_ORDER, DEDUP_COLUMNS,
-                                       int(settings["spark.sql.shuffle.partitions"]))
-    return run_with_quarantine(spark, wire, topic, passed, run, settings)
+def _wire_source(spark: SparkSession, folder: str, fmt: str = "parquet", options: dict | None = None) -> DataFrame:
+    return wire_stream(spark, stream_path(folder, "view_wire"), fmt, topic_options(fmt, options),
+                       max_files=FILES_PER_BATCH)
 
 
 def topic_distinct_users(spark: SparkSession, folder: str, topic: str) -> int:
@@ -81,89 +62,108 @@ def topic_distinct_users(spark: SparkSession, folder: str, topic: str) -> int:
     return views.agg(F.count_distinct("user_id")).first()[0]
 
 
-def bloom_dedup_job(spark: SparkSession, folder: str, topic: str = DEDUP_TOPIC,
-                    shards: int = 8, fpp: float = 0.01,
-                    expected_items: int | None = None,
+def _first_records(wire: DataFrame, topic: str, keep: Callable[[DataFrame], DataFrame], run: str,
+                   settings: dict, every: str | None) -> DataFrame:
+    """The records of a topic that ``keep`` picks, kept for each batch and picked again from those of all batches."""
+    def views(accepted: DataFrame) -> DataFrame:
+        return accepted.select("partition", "offset", F.col("timestamp").alias("ts"), "platform", "user_id")
+
+    found = summarize_batches(wire.where(F.col("topic") == topic), classify_wire, WIRE_REJECT_COLUMNS,
+                              lambda accepted: keep(views(accepted)), keep, run, settings, every)
+    return publish(wire.sparkSession, run, "passed", found)
+
+
+def exact_dedup_job(spark: SparkSession, folder: str, topic: str = DEDUP_TOPIC, run: str | None = None,
+                    fmt: str = "parquet", options: dict | None = None, every: str | None = None,
                     state_partitions: int | None = None) -> DataFrame:
-    """Records of the dedup topic whose user id has not passed before (Bloom filters)."""
-    if expected_items is None:
-        expected_items = max(1, topic_distinct_users(spark, folder, topic))
-    run = new_run_folder(spark, "bloom-dedup")
-    wire = _wire_source(spark, folder)
-    settings = stream_settings(spark, state_partitions)
-    passed = sdedup.bloom_dedup_stream(_accepted_views(wire, topic), expected_items, fpp,
-                                       shards, "user_id", WIRE_ORDER, DEDUP_COLUMNS,
-                                       int(settings["spark.sql.shuffle.partitions"]))
-    return run_with_quarantine(spark, wire, topic, passed, run, settings)
+    """First accepted record of every (platform, user id) on the dedup topic, forever.
 
+    First means least in time, partition and offset, in whatever order files arrive: each micro-batch stores its first
+    record per key, and the first of these is the result.  It is published as the table ``passed`` in the
+    run folder.  ``fmt="kafka"`` with connector ``options`` reads a topic, otherwise the landed wire table is read.
+    With ``every`` (a trigger interval) the job runs until it is stopped.
+    """
+    run = run or new_run_folder(spark, "exact-dedup")
+    keep = lambda views: first_per_key(views, ["platform", "user_id"], F.struct(*WIRE_ORDER), DEDUP_COLUMNS)
+    return _first_records(_wire_source(spark, folder, fmt, options), topic, keep, run,
+                          stream_settings(spark, state_partitions), every)
 
-def _rollup_by_batch(stream: DataFrame, classify: Callable[[DataFrame], DataFrame], ts: str,
-                     reject_columns: list[str], run: str, size, buckets: int, merge: bool,
-                     settings: dict) -> DataFrame:
-    """Write each micro-batch's salted partials and rejects, then combine all partials.
 
-    Every record counts, in whatever order files arrive.  A batch that is
-    repeated after a failure writes its rows under a new attempt, and only one
-    attempt of each batch is read.
+def bloom_dedup_job(spark: SparkSession, folder: str, topic: str = DEDUP_TOPIC,
+                    shards: int = 8, fpp: float = 0.01, expected_items: int | None = None,
+                    run: str | None = None, fmt: str = "parquet", options: dict | None = None,
+                    every: str | None = None, state_partitions: int | None = None) -> DataFrame:
+    """Records of the dedup topic whose user id has not passed before (Bloom filters).
+
+    A filter passes the records that are the first to set one of its bits.  Each micro-batch stores those it would pass
+    by itself, at most one per bit, and the first per bit of all these pass: the same records in whatever order files
+    arrive.  Sources, trigger and the published table are those of ``exact_dedup_job``; a topic needs
+    ``expected_items``, which otherwise is the number of distinct users in the landed table.
     """
-    spark = stream.sparkSession
+    if expected_items is None:
+        if fmt == "kafka":
+            raise ValueError("expected_items is needed to size the filters of a topic")
+        expected_items = max(1, topic_distinct_users(spark, folder, topic))
+    run = run or new_run_folder(spark, "bloom-dedup")
+    keep = lambda views: bloom_keep(views, expected_items, fpp, shards, order=F.struct(*WIRE_ORDER),
+                                    columns=tuple(DEDUP_COLUMNS))
+    return _first_records(_wire_source(spark, folder, fmt, options), topic, keep, run,
+                          stream_settings(spark, state_partitions), every)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = classify(batch).persist()
-        marks = {"batch_id": F.lit(batch_id), "attempt": F.lit(uuid.uuid4().hex)}
-        rejects = (decoded.where(F.col("outcome").isin(*REJECT_REASONS))
-                   .withColumn("reason", F.col("outcome")).select(*reject_columns))
-        rejects.withColumns(marks).write.mode("append").parquet(os.path.join(run, "rejects"))
-        partials = salted_partials(decoded.where(F.col("outcome") == ACCEPTED), size, buckets, ts)
-        partials.withColumns(marks).write.mode("append").parquet(os.path.join(run, "partials"))
-        decoded.unpersist()
-
-    with session_settings(spark, settings):
-        query = (stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
-                 .option("checkpointLocation", os.path.join(run, "partials-checkpoint")).start())
-    query.awaitTermination()
-    partials = read_sink(spark, run, "partials", PARTIALS_SCHEMA)
-    one = partials.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    partials = partials.join(one, ["batch_id", "attempt"])
-    if merge:
-        return merge_partials(partials).select(*ROLLUP_COLUMNS)
+
+def _merge_salted(partials: DataFrame) -> DataFrame:
+    """One partial per window, platform and salt from those of several batches."""
     return (partials.groupBy("window_start", "window_end", "platform", "salt")
             .agg(F.sum("views").alias("views"),
                  F.array_sort(F.array_distinct(F.flatten(F.collect_list("user_ids")))).alias("user_ids"))
             .select(*srollup.PARTIAL_COLUMNS))
 
 
-def skew_safe_rollup_job(spark: SparkSession, sources: list[tuple[str, str | None]],
+def _rollup_by_batch(stream: DataFrame, classify: Callable[[DataFrame], DataFrame], ts: str,
+                     reject_columns: list[str], run: str, size, buckets: int, merge: bool,
+                     settings: dict, every: str | None) -> DataFrame:
+    """Store each micro-batch's salted partials and rejects, then combine and publish all partials."""
+    partials = summarize_batches(stream, classify, reject_columns,
+                                 lambda accepted: salted_partials(accepted, size, buckets, ts), _merge_salted,
+                                 run, settings, every)
+    if not merge:
+        return publish(stream.sparkSession, run, "partials", partials)
+    return publish(stream.sparkSession, run, "windows", merge_partials(partials).select(*ROLLUP_COLUMNS))
+
+
+def skew_safe_rollup_job(spark: SparkSession, sources: list[tuple[str | None, str | None]],
                          topic: str = "web.pageviews", size="10 seconds", buckets: int = 20,
                          merge: bool = True, max_files: int | None = FILES_PER_BATCH,
-                         run: str | None = None, state_partitions: int | None = None) -> DataFrame:
-    """Run the salted windowed rollup of a topic's landed wire files; return its output.
+                         run: str | None = None, fmt: str = "parquet", options: dict | None = None,
+                         every: str | None = None, state_partitions: int | None = None) -> DataFrame:
+    """Run the salted windowed rollup of a topic; return its output.
 
-    ``sources`` are (path, file-name glob) pairs read as one stream.  Rejected
+    ``sources`` are (path, file-name glob) pairs of landed wire files read as one stream, or one pair
+    of anything with ``fmt="kafka"`` and connector ``options``.  Rejected
     payloads go to a ``rejects`` table in the run folder.  No record is too
-    late: windows are totalled when the available input has been read.  With the
+    late: windows are totalled when the available input has been read, or with ``every`` (a trigger interval) when
+    the job is stopped, and published with each window once as the table ``windows``.  With the
     same ``run`` folder, a later call reads only new files and returns the
     totals over all.  Without ``merge`` the salted partials are returned.
     """
     run = run or new_run_folder(spark, "rollup")
-    wire = union_streams([wire_stream(spark, path, glob=glob, max_files=max_files)
+    wire = union_streams([wire_stream(spark, path, fmt, topic_options(fmt, options), glob=glob, max_files=max_files)
                           for path, glob in sources])
-    return _rollup_by_batch(wire.where(F.col("topic") == topic), classify_wire, "timestamp",
-                            ["topic", "partition", "offset", "value", "reason"], run, size, buckets,
-                            merge, stream_settings(spark, state_partitions))
+    return _rollup_by_batch(wire.where(F.col("topic") == topic), classify_wire, "timestamp", WIRE_REJECT_COLUMNS,
+                            run, size, buckets, merge, stream_settings(spark, state_partitions), every)
 
 
 def landed_file_rollup_job(spark: SparkSession, sources: list[tuple[str, str | None]],
                            size="10 seconds", buckets: int = 20,
                            max_files: int | None = FILES_PER_BATCH, run: str | None = None,
-                           state_partitions: int | None = None) -> DataFrame:
+                           every: str | None = None, state_partitions: int | None = None) -> DataFrame:
     """Run the rollup of landed lines per window of file modification time."""
     run = run or new_run_folder(spark, "landed-rollup")
     lines = union_streams([landed_line_stream(spark, path, glob=glob, max_files=max_files)
                            for path, glob in sources])
     return _rollup_by_batch(lines, classify_landed_lines, "modified_at",
                             ["file_path", "line_no", "reason", "line"], run, size, buckets, True,
-                            stream_settings(spark, state_partitions))
+                            stream_settings(spark, state_partitions), every)
 
 
 def view_dedup_job(spark: SparkSession, views_path: str, run: str | None = None,
@@ -281,9 +281,7 @@ def topic_archive_job(spark: SparkSession, folder: str, run: str | None = None,
     restarts with the same ``run`` folder.
     """
     run = run or new_run_folder(spark, "topic-archive")
-    if fmt == "kafka":
-        options = {"startingOffsets": "earliest"} | (options or {})
-    wire = wire_stream(spark, stream_path(folder, "view_wire"), fmt, options, max_files=FILES_PER_BATCH)
+    wire = _wire_source(spark, folder, fmt, options)
     records = wire.withColumn("day", utc_day("timestamp"))
     start_to_files(records, run, "archive", partition_by=["topic", "day"],
                    processing_time=every).awaitTermination()

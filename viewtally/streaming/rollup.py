@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtally.functions.payload import ACCEPTED, REJECT_REASONS
+from viewtally.functions.payload import ACCEPTED
 from viewtally.functions.salt import DEFAULT_BUCKETS, hash_salt
 from viewtally.functions.windows import duration_micros, interval_text, window_end, window_start
-from viewtally.operators.records import classify_landed_lines, classify_wire
+from viewtally.operators.records import classify_landed_lines
 
 # Spark's watermark starts at the epoch, so a window ending at or before
 # 1970-01-01 would count as late even in the first micro-batch.  Event time is
@@ -78,36 +78,6 @@ def salted_window_rollup(views: DataFrame, ts: str, size="10 seconds",
         "platform", "views", "user_ids")
 
 
-def decoded_topic(wire: DataFrame, topic: str, delay="0 seconds",
-                  size="10 seconds") -> DataFrame:
-    """Records of ``topic`` with shifted event time ``ts`` from the record timestamp.
-
-    Every record is kept, with ``accepted`` telling whether it decoded; skipped
-    and rejected records still move the watermark.
-    """
-    marked = (wire.where(F.col("topic") == topic)
-              .withColumn("_event", shifted_time("timestamp", size))
-              .withWatermark("_event", interval_text(delay)))
-    return classify_wire(marked).select(F.col("_event").alias("ts"), "platform", "user_id",
-                                        (F.col("outcome") == ACCEPTED).alias("accepted"))
-
-
-def rejected_records(wire: DataFrame, topic: str | None = None) -> DataFrame:
-    """The quarantine side of a wire stream: position, raw bytes and reason."""
-    if topic is not None:
-        wire = wire.where(F.col("topic") == topic)
-    return (classify_wire(wire).where(F.col("outcome").isin(*REJECT_REASONS))
-            .select("topic", "partition", "offset", "value", F.col("outcome").alias("reason")))
-
-
-def skew_safe_rollup_stream(wire: DataFrame, topic: str = "web.pageviews",
-                            size="10 seconds", buckets: int = DEFAULT_BUCKETS,
-                            delay="0 seconds", merge: bool = True) -> DataFrame:
-    """Views and distinct users per platform per window of record time, from a topic."""
-    return salted_window_rollup(decoded_topic(wire, topic, delay, size), "ts", size, buckets, merge,
-                                counted="accepted")
-
-
 def landed_file_rollup_stream(lines: DataFrame, size="10 seconds",
                               buckets: int = DEFAULT_BUCKETS, delay="0 seconds") -> DataFrame:
     """Rollup of delivered lines per window of file modification time."""
@@ -119,12 +89,6 @@ def landed_file_rollup_stream(lines: DataFrame, size="10 seconds",
     return salted_window_rollup(views, "ts", size, buckets, counted="accepted")
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The quarantine side of a landed-lines stream: file, line number, reason, text."""
-    return (classify_landed_lines(lines).where(F.col("outcome").isin(*REJECT_REASONS))
-            .select("file_path", "line_no", F.col("outcome").alias("reason"), "line"))
-
-
 def watermarked_view_rollup(views: DataFrame, size="10 seconds", delay="0 seconds",
                             buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Rollup of a stream of typed views by event time ``ts``; late rows are dropped."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from viewtally.llm.components import connected_components
+from viewtally.llm.components import connected_components, with_more_links
 from viewtally.llm.near_dedup import near_duplicate_groups
 
 
@@ -92,3 +92,11 @@ def test_components_of_chain_star_and_ring(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, 100 + i) for i in range(1, 40)] + [(201, 202), (202, 203), (203, 201)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(links, "a long, b long")).collect()))
     assert got == {**dict.fromkeys(range(61), 0), **dict.fromkeys(range(100, 140), 100), **dict.fromkeys(range(201, 204), 201)}
+
+
+def test_components_after_more_links(spark):
+    table = lambda rows, names: spark.createDataFrame(rows, f"{names[0]} long, {names[1]} long")
+    groups = table([(1, 1), (2, 1), (5, 5), (6, 5), (8, 8), (9, 8)], ["node", "component"])
+    more = table([(2, 6), (0, 9), (20, 21)], ["a", "b"])
+    assert dict(map(tuple, with_more_links(groups, more).collect())) == {
+        1: 1, 2: 1, 5: 1, 6: 1, 8: 0, 9: 0, 0: 0, 20: 20, 21: 20}

@@ -39,3 +39,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     found = written(found, "component-roots")
     names = found.groupBy("root").agg(F.min("node").alias("component"))
     return found.join(names, "root").select("node", "component")
+
+
+def with_more_links(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Components (``node``, ``component``) after more links, which may have new nodes.  Only the graph of
+    components is searched again."""
+    ends = (links.join(groups.toDF("a", "group_a"), "a", "left").join(groups.toDF("b", "group_b"), "b", "left")
+            .select(F.coalesce("group_a", "a").alias("a"), F.coalesce("group_b", "b").alias("b")))
+    merged = written(connected_components(written(ends.distinct(), "component-links")), "component-roots")
+    old = (groups.join(merged.toDF("component", "merged"), "component", "left")
+           .select("node", F.coalesce("merged", "component").alias("component")))
+    return old.union(merged.join(groups.select("node"), "node", "left_anti"))

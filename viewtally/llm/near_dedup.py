@@ -5,13 +5,12 @@ coordinates of its signature: one scatters the shingles, the other ranks them, c
 shifted by k places for coordinate k.  Runs of coordinates form bands; documents that agree in a band are
 candidates, and their similarity is confirmed on the full sets.
 
-Documents with equal sets count once.  Each remaining document is first compared with one document only: of all
-it shares a band with, the one with the most company in its bands, their middle.  In a group of edited copies that
-is the least edited one, so most copies are linked by then.  In bands that still hold several components, each
-document is compared with the band's middle.  After that, only candidates in different components
-are compared, and of these only the pairs that can be similar enough: because of what both share with the
-middle, or because they share one of their rarest shingles that it lacks (prefix filtering).  So a
-large group of copies isn't expanded into its pairs, and no link between components is left out.
+Documents with equal sets count once.  Each remaining document is first compared with the middle of every band it
+shares: the document with the most company in its bands.  In a group of edited copies that is the least
+edited one, and the same in most bands, so most copies are linked by then.  After that, only candidates in
+different components are compared, and of these only the pairs that can be similar enough: because of what both
+share with the middle, or because they share one of their rarest shingles that it lacks (prefix filtering).
+So a large group of copies isn't expanded into its pairs, and no link between components is left out.
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from viewtally.llm.components import connected_components
+from viewtally.llm.components import connected_components, with_more_links
 from viewtally.llm.tables import written
 from viewtally.llm.words import CHUNK_BYTES, chunks, mix, split_words, whole_windows, window_hashes
 
@@ -164,35 +163,23 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     shared = written(members.join(shared, "band"), "near-shared")
     known = shared.groupBy("id").agg(F.sum("n").alias("company"))
-    middle = shared.join(known, "id").groupBy("band").agg(F.max(F.struct("company", "id")).alias("middle"))
-    heads = (shared.join(middle, "band").where("id <> middle.id")
-             .groupBy("id").agg(F.max("middle").alias("middle"))
-             .select(F.col("middle.id").alias("a"), F.col("id").alias("b")))
+    middle = (shared.join(known, "id").groupBy("band").agg(F.max(F.struct("company", "id")).alias("most"))
+              .select("band", F.col("most.id").alias("middle")))
+    placed = written(shared.select("band", "id").join(middle, "band"), "near-middles")
+    heads = placed.select(F.col("middle").alias("a"), F.col("id").alias("b")).where("a <> b").distinct()
     compared = written(_compared(heads, rows), "near-compared")
     alike = _alike(percent, "common", "n_a", "n_b")
     links = written(compared.where(alike).select("a", "b").union(equal), "near-links")
     groups = written(connected_components(links), "near-groups")
 
-    band_middle = middle.select("band", F.col("middle.id").alias("middle"))
-
-    def mixed(groups: DataFrame) -> DataFrame:
-        """The bands that still hold documents of several components, with their middles."""
-        placed = (shared.select("band", "id").join(groups.toDF("id", "component"), "id", "left")
-                  .withColumn("component", F.coalesce("component", "id")))
-        several = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        return placed.join(several.where("low <> high").select("band"), "band").join(band_middle, "band")
-
-    # There, every document is compared with the band's own middle too.
-    known = compared.select("a", "b")
-    heads = mixed(groups).select(F.col("middle").alias("a"), F.col("id").alias("b")).where("a <> b").distinct()
-    compared = compared.union(written(_compared(heads.join(known, ["a", "b"], "left_anti"), rows), "near-compared"))
-    links = written(compared.where(alike).select("a", "b").union(equal), "near-links")
-    groups = written(connected_components(links), "near-groups")
-
     # Of documents in one band, what each has in common with its middle limits what two of them can share.
     against = (compared.selectExpr("a as middle", "b as id", "set_a as middle_set", "n_b as n", "common")
                .union(compared.selectExpr("a", "a", "set_a", "n_a", "n_a").distinct()))
-    placed = written(mixed(groups).join(against, ["middle", "id"]), "near-mixed")
+    placed = (placed.join(groups.toDF("id", "component"), "id", "left")
+              .withColumn("component", F.coalesce("component", "id")))
+    several = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    placed = written(placed.join(several.where("low <> high").select("band"), "band")
+                     .join(against, ["middle", "id"]), "near-mixed")
     first, second = (placed.toDF(*(f"{c}_{side}" for c in placed.columns)) for side in "ab")
     apart = "component_a < component_b"
     # Two documents that share nothing else have at most this much in common.
@@ -219,7 +206,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
             .toDF("a", "b"))
     more = written(_compared(rest, rows).where(alike).select("a", "b"), "near-links")
     if not more.isEmpty():
-        groups = connected_components(links.union(more))
+        groups = with_more_links(groups, more)
     return (sketches.select("id", "n_shingles").join(groups.toDF("id", "component_id"), "id", "left")
             .select(F.col("id").alias(id_column), "n_shingles",
                     F.coalesce("component_id", "id").alias("component_id"),

@@ -17,20 +17,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions.payload import ACCEPTED
-from viewtally.functions.windows import duration_micros
+from viewtally.functions.windows import duration_micros, window_end, window_start
 from viewtally.operators.audience import utc_day
+from viewtally.operators.corrections import new_users, total_changes
 from viewtally.operators.dedup import bloom_keep, first_per_key
 from viewtally.operators.rollup import ROLLUP_COLUMNS, merge_partials, salted_partials
 from viewtally.operators.records import classify_landed_lines, classify_wire
 from viewtally.session import new_run_folder
 from viewtally.sources.streams import (landed_line_stream, page_view_stream, union_streams,
                                        wire_stream)
-from viewtally.sources.tables import DEDUP_TOPIC, read_view_wire, stream_path
+from viewtally.sources.tables import DEDUP_TOPIC, read_page_views, read_view_wire, stream_path
 from viewtally.streaming import dedup as sdedup
 from viewtally.streaming import rollup as srollup
 from viewtally.streaming.runner import (read_sink, rows_dropped_by_watermark, run_to_end,
                                        session_settings, start_to_files, stream_settings)
-from viewtally.streaming.stored import publish, summarize_batches
+from viewtally.streaming.stored import BatchStore, publish, summarize_batches
 from viewtally.streaming.wall_clock import wall_clock_partials
 
 DEDUP_COLUMNS = ["partition", "offset", "ts", "platform", "user_id"]
@@ -38,6 +39,7 @@ DEDUP_COLUMNS = ["partition", "offset", "ts", "platform", "user_id"]
 FILES_PER_BATCH = 64
 WIRE_ORDER = ["ts", "partition", "offset"]
 WIRE_REJECT_COLUMNS = ["topic", "partition", "offset", "value", "reason"]
+CHANGES_SCHEMA = "window_start timestamp, platform string, views_after bigint, users_after bigint"
 
 
 def _accepted_views(wire: DataFrame, topic: str) -> DataFrame:
@@ -291,6 +293,57 @@ def topic_archive_job(spark: SparkSession, folder: str, run: str | None = None,
                  F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset")))
 
 
+def rollup_corrections_job(spark: SparkSession, folder: str, size="10 seconds", run: str | None = None,
+                           until: str | None = None) -> DataFrame:
+    """Keep totals per window and platform right when views land late; list every total that each run changed.
+
+    A run takes the views that landed in one UTC hour.  Totals before and after it, and the users seen so far, are stored
+    in the run folder, so a later call with the same folder takes only hours after the last one it holds, and repeating
+    a finished run changes nothing.  Call it when an hour is complete; ``until`` (a time) leaves out what landed from
+    then on.  Hours that wait together are worked out together.
+    """
+    store = BatchStore(spark, run or new_run_folder(spark, "corrections"))
+    views, done = read_page_views(spark, folder), store.last()
+    if done is not None:
+        views = views.where(F.col("ingested_at") >= F.timestamp_seconds(F.lit((done + 1) * 3600)))
+    if until is not None:
+        views = views.where(F.col("ingested_at") < F.lit(until).cast("timestamp"))
+    landed = views.select(window_start("ingested_at", "1 hour").alias("run_hour"),
+                          window_start("ts", size).alias("window_start"), "platform", "user_id")
+    users = new_users(landed, store.read("users", landed.schema, all_batches=True)).persist()  # written and counted
+    stored = total_changes(landed, users, spark.createDataFrame([], CHANGES_SCHEMA)).schema
+    last = landed.agg(F.max(F.unix_seconds("run_hour"))).first()[0]
+    if last is not None:
+        earlier = store.read("changes", stored, all_batches=True)
+        store.add(last // 3600, {"users": users, "changes": total_changes(landed, users, earlier)})
+    users.unpersist()
+    return (store.read("changes", stored, all_batches=True).withColumn("window_end", window_end("window_start", size))
+            .select("run_hour", "window_start", "window_end", "platform", "views_before", "views_after",
+                    "users_before", "users_after"))
+
+
+#: Over the table ``page_views``.
+ROLLUP_CORRECTIONS_SQL = """
+WITH landed AS (
+    SELECT time_bucket(INTERVAL 1 HOUR, ingested_at) AS run_hour,
+           make_timestamp(epoch_us(ts) - ((epoch_us(ts) % 10000000 + 10000000) % 10000000)) AS window_start,
+           platform, user_id
+    FROM page_views),
+firsts AS (
+    SELECT min(run_hour) AS run_hour, window_start, platform, user_id
+    FROM landed WHERE user_id IS NOT NULL GROUP BY window_start, platform, user_id),
+added AS (
+    SELECT run_hour, window_start, platform, sum(views) AS views, sum(users) AS users
+    FROM (SELECT run_hour, window_start, platform, 1 AS views, 0 AS users FROM landed
+          UNION ALL SELECT run_hour, window_start, platform, 0, 1 FROM firsts)
+    GROUP BY ALL)
+SELECT run_hour, window_start, window_start + INTERVAL 10 SECOND AS window_end, platform,
+       (sum(views) OVER w - views)::BIGINT AS views_before, (sum(views) OVER w)::BIGINT AS views_after,
+       (sum(users) OVER w - users)::BIGINT AS users_before, (sum(users) OVER w)::BIGINT AS users_after
+FROM added WINDOW w AS (PARTITION BY window_start, platform ORDER BY run_hour)
+"""
+
+
 def wall_clock_rollup_job(spark: SparkSession, folder: str, topic: str = "web.pageviews",
                           size="10 seconds", trigger: str = "1 second",
                           run: str | None = None, timeout_seconds: float | None = None,

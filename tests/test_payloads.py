@@ -192,3 +192,15 @@ def test_text_after_the_payload_is_malformed(spark):
     good = ['{"platform":"a]"}', '{"platform":"]}"}']
     rows = classify_payload_text(spark.createDataFrame([(t,) for t in bad + good], "t string"), "t").collect()
     assert [r.outcome for r in rows] == ["malformed"] * len(bad) + ["accepted"] * len(good)
+
+
+def test_numbers_keep_their_digits(spark):
+    from decimal import Decimal
+    from viewtally.functions.payload import classify_payload_text
+    numbers = ["7", "12.50", "100.0", "1e5", "-1E+2", "1.5e-3", "0e0", "1.0e1", "20e-1", "9" * 40, "0." + "12" * 30, "1e300"]
+    texts = [(n, f'{{"platform" : {n} , "userId":"\\"platform\\":3e1"}}') for n in numbers]
+    rows = classify_payload_text(spark.createDataFrame(texts, "number string, text string"), "text").collect()
+    for row in rows:
+        plain = f"{Decimal(row.number):f}"
+        plain = plain.rstrip("0").rstrip(".") if "." in plain else plain
+        assert (row.platform, row.user_id) == (plain or "0", '"platform":3e1')

@@ -30,6 +30,36 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def written_number(text: Column, field: str) -> Column:
+    """A member's number in plain digits, taken from the payload as it is written; null if it isn't found.
+
+    This is for numbers that the parser would round: long ones, and those with an exponent.  Exponents beyond 400
+    in size are left to the parser.
+    """
+    pattern = rf'"{field}"{_BLANKS}:{_BLANKS}(-?)([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?'
+
+    def group(i: int) -> Column:
+        return F.regexp_extract(text, pattern, i)
+
+    def plain(n: Column) -> Column:
+        digits = F.concat(n.whole, n.fraction)
+        point = F.length(n.whole) + n.exponent
+        # Zeros in front or behind, so that the point falls between two digits.
+        padded = F.concat(F.repeat(F.lit("0"), -point), digits, F.repeat(F.lit("0"), point - F.length(digits)))
+        cut = F.greatest(point, F.lit(0))
+        whole = F.regexp_replace(F.substring(padded, F.lit(1), cut), "^0+", "")
+        rest = F.regexp_replace(F.substring(padded, cut + 1, F.length(padded)), "0+$", "")
+        number = F.concat(F.when(whole == "", "0").otherwise(whole),
+                          F.when(rest == "", "").otherwise(F.concat(F.lit("."), rest)))
+        return F.when((n.whole != "") & (F.abs(n.exponent) <= 400),
+                      F.concat(F.when(number == "0", "").otherwise(n.sign), number))
+
+    exponent = F.when(group(4) == "", 0).otherwise(F.coalesce(group(4).try_cast("int"), F.lit(1000)))
+    parts = F.struct(group(1).alias("sign"), group(2).alias("whole"), group(3).alias("fraction"),
+                     exponent.alias("exponent"))
+    return F.element_at(F.transform(F.array(parts), plain), 1)
+
+
 def classify_payload_text(df: DataFrame, text: Column | str, raw_is_null: Column | None = None,
                           valid_utf8: Column | None = None) -> DataFrame:
     """Add ``outcome``, ``platform`` and ``user_id`` for the payload ``text`` of each row.
@@ -69,8 +99,10 @@ def classify_payload_text(df: DataFrame, text: Column | str, raw_is_null: Column
                    .otherwise(F.lit(ACCEPTED)))
 
         def member(field: str) -> Column:
+            value = F.variant_get(members.getItem(field), "$", "string")
+            rounded = F.schema_of_variant(members.getItem(field)) == "DOUBLE"
             return F.when(outcome == ACCEPTED,
-                          F.variant_get(members.getItem(field), "$", "string"))
+                          F.when(rounded, F.coalesce(written_number(text, field), value)).otherwise(value))
 
         return F.struct(outcome.alias("outcome"), member("platform").alias("platform"),
                         member("userId").alias("user_id"))

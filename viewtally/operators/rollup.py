@@ -55,6 +55,13 @@ def salted_partials(views: DataFrame, size="10 seconds", buckets: int = DEFAULT_
         "window_start", "window_end", "platform", "salt", "views", "user_ids")
 
 
+def combine_salted(partials: DataFrame) -> DataFrame:
+    """One partial per window, platform and salt from those of several batches."""
+    return (partials.groupBy("window_start", "window_end", "platform", "salt")
+            .agg(F.sum("views").alias("views"),
+                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("user_ids")))).alias("user_ids")))
+
+
 def merge_partials(partials: DataFrame, disjoint: bool = False) -> DataFrame:
     """Stage two: one row per window and key with summed views and united user sets.
 

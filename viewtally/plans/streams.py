@@ -13,7 +13,7 @@ import time
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions.payload import ACCEPTED
@@ -21,14 +21,16 @@ from viewtally.functions.windows import duration_micros, window_end, window_star
 from viewtally.operators.audience import utc_day
 from viewtally.operators.corrections import new_users, total_changes
 from viewtally.operators.dedup import bloom_keep, first_per_key
-from viewtally.operators.rollup import ROLLUP_COLUMNS, merge_partials, salted_partials
+from viewtally.operators.rollup import ROLLUP_COLUMNS, combine_salted, merge_partials, salted_partials
 from viewtally.operators.records import classify_landed_lines, classify_wire
 from viewtally.session import new_run_folder
 from viewtally.sources.streams import (landed_line_stream, page_view_stream, union_streams,
                                        wire_stream)
-from viewtally.sources.tables import DEDUP_TOPIC, read_page_views, read_view_wire, stream_path
+from viewtally.sources.tables import (DEDUP_TOPIC, ROLLUP_TOPIC, read_page_views, read_view_wire,
+                                      stream_path)
 from viewtally.streaming import dedup as sdedup
 from viewtally.streaming import rollup as srollup
+from viewtally.streaming.clocked import ClockedRollup, clocked_rollup
 from viewtally.streaming.runner import (read_sink, rows_dropped_by_watermark, run_to_end,
                                        session_settings, start_to_files, stream_settings)
 from viewtally.streaming.stored import BatchStore, publish, summarize_batches
@@ -113,20 +115,12 @@ def bloom_dedup_job(spark: SparkSession, folder: str, topic: str = DEDUP_TOPIC,
                           stream_settings(spark, state_partitions), every)
 
 
-def _merge_salted(partials: DataFrame) -> DataFrame:
-    """One partial per window, platform and salt from those of several batches."""
-    return (partials.groupBy("window_start", "window_end", "platform", "salt")
-            .agg(F.sum("views").alias("views"),
-                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("user_ids")))).alias("user_ids"))
-            .select(*srollup.PARTIAL_COLUMNS))
-
-
 def _rollup_by_batch(stream: DataFrame, classify: Callable[[DataFrame], DataFrame], ts: str,
                      reject_columns: list[str], run: str, size, buckets: int, merge: bool,
                      settings: dict, every: str | None) -> DataFrame:
     """Store each micro-batch's salted partials and rejects, then combine and publish all partials."""
     partials = summarize_batches(stream, classify, reject_columns,
-                                 lambda accepted: salted_partials(accepted, size, buckets, ts), _merge_salted,
+                                 lambda accepted: salted_partials(accepted, size, buckets, ts), combine_salted,
                                  run, settings, every)
     if not merge:
         return publish(stream.sparkSession, run, "partials", partials)
@@ -273,6 +267,52 @@ def late_rows_job(spark: SparkSession, views_path: str, size="10 seconds", delay
     return found.select(*srollup.LATE_COLUMNS)
 
 
+def landing_rollup_job(spark: SparkSession, folder: str, size="10 seconds", delay="0 seconds", run: str | None = None,
+                       max_files: int | None = None, every: str | None = None,
+                       state_partitions: int | None = None) -> ClockedRollup:
+    """Rollup of landed views by event time, with a watermark that every landing moves.
+
+    All views with one ``ingested_at`` are a landing.  The watermark is the greatest event time so far less ``delay``.  A
+    view is late if its window had closed by the watermark of two landings earlier; late views are kept.
+    Landings must arrive whole and in order: micro-batches of ``max_files`` files are for folders that
+    get them so, and by default everything that waits is taken at once and put in order.
+    """
+    views = page_view_stream(spark, stream_path(folder, "page_views"), max_files=max_files)
+    return clocked_rollup(views.withColumns({"step": F.col("ingested_at"), "source": F.lit(0)}),
+                          run or new_run_folder(spark, "landing-rollup"), size=size, delay=delay, behind=2,
+                          settings=stream_settings(spark, state_partitions), every=every)
+
+
+def watermarked_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10-second windows that the watermark of landed views has passed, each once."""
+    return landing_rollup_job(spark, folder).windows.select(*ROLLUP_COLUMNS)
+
+
+def late_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed views that came too late for their 10-second window, with the watermark that had closed it."""
+    return landing_rollup_job(spark, folder).late.select(*srollup.LATE_COLUMNS)
+
+
+def partition_clock_rollup_job(spark: SparkSession, folder: str, topic: str = ROLLUP_TOPIC, size="10 seconds",
+                               arrived: Column | None = None, run: str | None = None, fmt: str = "parquet",
+                               options: dict | None = None, every: str | None = None,
+                               state_partitions: int | None = None) -> DataFrame:
+    """Rollup of a topic whose partitions run unevenly: windows wait for slow partitions, but not for idle ones.
+
+    A record is late if its window had closed before the step that brought it; late records are in the table ``late`` of
+    the run folder, rejected payloads with a reason in ``rejects``.  Each micro-batch is a step, or ``arrived`` gives
+    the time of a record's step where records tell it.  ``fmt="kafka"`` with connector ``options`` reads a topic,
+    otherwise the landed wire table is read.  With ``every`` (a trigger interval) the job runs until it is stopped.
+    """
+    wire = wire_stream(spark, stream_path(folder, "view_wire"), fmt, topic_options(fmt, options))
+    records = wire.where(F.col("topic") == topic).withColumns({
+        "step": F.current_timestamp() if arrived is None else arrived, "source": F.col("partition"),
+        "ts": F.col("timestamp")})
+    return clocked_rollup(records, run or new_run_folder(spark, "partition-clocks"), classify_wire,
+                          tuple(WIRE_REJECT_COLUMNS), size, settings=stream_settings(spark, state_partitions),
+                          every=every).windows
+
+
 def topic_archive_job(spark: SparkSession, folder: str, run: str | None = None, fmt: str = "parquet",
                       options: dict | None = None, every: str | None = None) -> DataFrame:
     """Archive every record of the message topics by topic and UTC day; report what the archive holds.

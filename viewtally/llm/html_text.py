@@ -12,6 +12,7 @@ page order, so short paragraphs between long ones stay.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -39,31 +40,41 @@ CONTAINERS = {"article", "body", "div", "main", "section", "td"}
 #: A paragraph or item ends where the next one begins, as browsers read it.
 CLOSED_BY = {"p": BLOCKS - {"body", "html"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
              "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
-#: Words in class, id or role that mark parts around the article.
+#: Words in class, id or role that mark parts around the article.  After "has", "with" or "no" they describe a layout.
 AROUND = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|"
-    r"nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|respond|share|sharing|sidebar|social|"
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bno[_-])(?:ads?|advert\w*|banner|breadcrumbs?|consent|cookies?|footer|"
+    r"masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|share|sharing|sidebar|social|"
     r"sponsor(?:ed)?|subscribe|widget|complementary|contentinfo|search|alert)(?:$|[\s_-])", re.I)
+#: Words that mark what readers wrote.
+REPLIES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|respond)(?:$|[\s_-])", re.I)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Elements that are the article, or hold it.
+NAMED = {"article", "main"}
 
 
 @dataclass
 class Block:
-    """One line of page text."""
+    """One line of page text, and the innermost container around it."""
 
     text: str
     tags: int
-    holders: tuple[int, ...]
+    holder: int
 
 
 class PageReader(HTMLParser):
-    """Folds parser events into blocks."""
+    """Folds parser events into blocks.
+
+    Scripts, menus, footers and readers' comments stay hidden whatever they contain.  Forms and parts marked by their class,
+    id or role are veiled: an article or main element inside them is shown, as some pages wrap everything in one.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []
-        self.hidden = 0
-        self.holders: list[int] = [0]
-        self.kinds = ["page"]
+        self.open: list[tuple[str, int, int]] = []
+        self.names: Counter[str] = Counter()
+        self.hidden = self.veiled = 0
+        self.holder = 0
+        self.parents, self.kinds = [0], ["page"]
         self.text: list[str] = []
         self.tags = 0
         self.blocks: list[Block] = []
@@ -71,16 +82,33 @@ class PageReader(HTMLParser):
     def flush(self) -> None:
         line = " ".join("".join(self.text).split())
         if line:
-            self.blocks.append(Block(line, self.tags, tuple(self.holders)))
+            self.blocks.append(Block(line, self.tags, self.holder))
         self.text, self.tags = [], 0
 
     def _leave(self) -> None:
-        name, hides = self.open.pop()
+        name, hides, veils = self.open.pop()
+        self.names[name] -= 1
         if name in BLOCKS:
             self.flush()
         self.hidden -= hides
+        self.veiled -= veils
         if name in CONTAINERS:
-            self.holders.pop()
+            self.holder = self.parents[self.holder]
+
+    def _cover(self, tag: str, attrs: list[tuple[str, str | None]]) -> tuple[int, int]:
+        """Whether an element hides what it contains, and by how much it changes the veil."""
+        marks = {name: value or "" for name, value in attrs if name in ("class", "id", "role")}
+        gone = any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
+        if tag in NAMED:
+            return int(gone), -self.veiled
+        if tag in ("html", "body", *HEADINGS):
+            return int(gone), 0
+        hides = gone or tag in SKIPPED and tag != "form" or REPLIES.search(" ".join(marks.values())) is not None
+        if tag == "section" and self.names["article"]:
+            marks.pop("id", None)  # names a chapter
+        veils = (tag == "form" or tag == "header" and not self.names["article"]
+                 or AROUND.search(" ".join(marks.values())) is not None)
+        return int(hides), int(veils)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         for depth in range(len(self.open) - 1, -1, -1):
@@ -100,14 +128,14 @@ class PageReader(HTMLParser):
             return
         if tag in BLOCKS:
             self.flush()
-        marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        hides = tag in SKIPPED or tag == "header" and "article" not in [x for x, _ in self.open] or any(
-            name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs) or (
-            bool(marks) and tag not in ("html", "body", "article", "main") and AROUND.search(marks) is not None)
-        self.open.append((tag, hides))
+        hides, veils = self._cover(tag, attrs)
+        self.open.append((tag, hides, veils))
+        self.names[tag] += 1
         self.hidden += hides
+        self.veiled += veils
         if tag in CONTAINERS:
-            self.holders.append(len(self.kinds))
+            self.parents.append(self.holder)
+            self.holder = len(self.kinds)
             self.kinds.append(tag)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -115,13 +143,13 @@ class PageReader(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
-        if tag in (name for name, _ in self.open):
+        if self.names[tag]:
             while self.open[-1][0] != tag:
                 self._leave()
             self._leave()
 
     def handle_data(self, data: str) -> None:
-        if not self.hidden:
+        if not self.hidden and not self.veiled:
             self.text.append(data)
 
 
@@ -133,7 +161,7 @@ def smooth(values: np.ndarray, sigma: float = 1.0) -> np.ndarray:
     return spread / np.convolve(np.pad(np.ones(len(values)), reach), kernel, "valid")
 
 
-def select_blocks(blocks: list[Block], kinds: list[str]) -> list[Block]:
+def select_blocks(blocks: list[Block], kinds: list[str], parents: list[int]) -> list[Block]:
     """The blocks of the container that the heaviest content region points to."""
     if not blocks:
         return []
@@ -143,16 +171,18 @@ def select_blocks(blocks: list[Block], kinds: list[str]) -> list[Block]:
     starts = np.flatnonzero(dense & ~np.append(False, dense[:-1]))
     stops = np.flatnonzero(dense & ~np.append(dense[1:], False)) + 1
     low, high = max(zip(starts, stops, strict=True), key=lambda run: sizes[run[0]:run[1]].sum())
-    region = range(low, high)
-    # An article or main element around most of the region is the container; else the smallest that is.
-    weight: dict[int, float] = {}
-    for i in region:
-        for holder in blocks[i].holders:
-            weight[holder] = weight.get(holder, 0) + sizes[i]
-    most = [h for h, w in weight.items() if 2 * w > sizes[low:high].sum()]
-    named = [h for h in most if kinds[h] in ("article", "main")]
-    chosen = max(named or most)
-    return [b for b in blocks if chosen in b.holders]
+    # An article or main element around most of the region is the container; else the smallest around all of it.
+    weight = np.zeros(len(kinds))
+    for i in range(low, high):
+        weight[blocks[i].holder] += sizes[i]
+    for holder in range(len(kinds) - 1, 0, -1):  # inner ones come later
+        weight[parents[holder]] += weight[holder]
+    named = [h for h, kind in enumerate(kinds) if kind in NAMED and 2 * weight[h] > weight[0]]
+    chosen = max(named) if named else int(np.flatnonzero(weight == weight[0])[-1])
+    inside = [chosen == 0] * len(kinds)
+    for holder in range(1, len(kinds)):
+        inside[holder] = holder == chosen or inside[parents[holder]]
+    return [b for b in blocks if inside[b.holder]]
 
 
 def main_text(html: str | None) -> str:
@@ -161,7 +191,7 @@ def main_text(html: str | None) -> str:
     reader.feed(html or "")
     reader.close()
     reader.flush()
-    return "\n".join(b.text for b in select_blocks(reader.blocks, reader.kinds))
+    return "\n".join(b.text for b in select_blocks(reader.blocks, reader.kinds, reader.parents))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

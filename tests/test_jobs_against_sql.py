@@ -27,6 +27,7 @@ CASES = [
     ("late_row_recount", jobs.LATE_ROW_RECOUNT_SQL),
     ("topic_partition_load", jobs.TOPIC_PARTITION_LOAD_SQL),
     ("user_visits", jobs.USER_VISITS_SQL),
+    ("peak_concurrent_visits", jobs.PEAK_CONCURRENT_VISITS_SQL),
     ("platform_audience_overlap", jobs.PLATFORM_AUDIENCE_OVERLAP_SQL),
     ("user_retention_by_day", jobs.USER_RETENTION_BY_DAY_SQL),
 ]

@@ -66,3 +66,30 @@ def user_retention_by_day(views: DataFrame) -> DataFrame:
     everyone = F.max(F.when(F.col("day") == F.col("first_day"), F.col("users"))).over(Window.partitionBy("first_day"))
     return counts.select("first_day", "day", F.date_diff("day", "first_day").alias("days_after"), "users",
                          (F.col("users") / everyone).alias("retained"))
+
+
+def peak_concurrent_visits(visits: DataFrame, slot="10 seconds") -> DataFrame:
+    """Per UTC hour: visits under way, the most at one moment, and the first moment with that many.
+
+    A visit is under way from ``visit_start`` to ``visit_end``, both included.  Starts and ends are counted per moment and
+    added up within slots of time, on top of what earlier slots leave, so no task gets a whole busy hour.
+    """
+    hour = lambda ts: window_start(ts, "1 hour")
+    touched = visits.select(F.explode(F.sequence(hour("visit_start"), hour("visit_end"), F.expr("INTERVAL 1 HOUR")))
+                            .alias("hour_start")).groupBy("hour_start").agg(F.count("*").alias("visits"))
+    changes = (visits.select(F.inline(F.array(
+        F.struct(F.col("visit_start").alias("at"), F.lit(1).alias("starts"), F.lit(0).alias("ends")),
+        F.struct(F.col("visit_end").alias("at"), F.lit(0).alias("starts"), F.lit(1).alias("ends")))))
+        .unionByName(touched.select(F.col("hour_start").alias("at"), F.lit(0).alias("starts"), F.lit(0).alias("ends")))
+        .groupBy(window_start("at", slot).alias("slot"), "at").agg(F.sum("starts").alias("starts"), F.sum("ends").alias("ends")))
+    net = F.col("starts") - F.col("ends")
+    # One row per slot of time.
+    left = (changes.groupBy("slot").agg(F.sum(net).alias("net"))
+            .select("slot", (F.sum("net").over(Window.orderBy("slot")) - F.col("net")).alias("left")))
+    running = F.sum(net).over(Window.partitionBy("slot").orderBy("at")) + F.col("ends")
+    best = F.max(F.struct("here", (-F.unix_micros("at")).alias("early")))
+    return (changes.withColumn("running", running).join(left, "slot")
+            .select(hour("at").alias("hour_start"), "at", (F.col("running") + F.col("left")).alias("here"))
+            .groupBy("hour_start").agg(best.alias("best")).join(touched, "hour_start")
+            .select("hour_start", "visits", F.col("best.here").alias("peak_visits"),
+                    F.timestamp_micros(-F.col("best.early")).alias("peak_at")))

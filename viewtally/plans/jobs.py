@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from viewtally.functions import salt as salting
 from viewtally.functions.salt import random_salt
 from viewtally.functions import windows
-from viewtally.operators import audience, dedup, profile, records, rollup, watermark
+from viewtally.operators import audience, dedup, heat, profile, records, rollup, watermark
 from viewtally.session import new_run_folder
 from viewtally.sources import tables
 from viewtally.sources.sinks import publish, write_quarantine, write_text_lines
@@ -101,6 +101,11 @@ def salted_window_partials(spark: SparkSession, folder: str) -> DataFrame:
     return rollup.salted_partials(views)
 
 
+def heat_salted_partials(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage one with salt only for busy platforms, as many buckets as their share of the hour asks for."""
+    return heat.heat_salted_partials(read_views_spread(spark, folder).select("ts", "platform", "user_id"))
+
+
 def merge_salted_partials(spark: SparkSession, folder: str) -> DataFrame:
     """Stage two over partials salted at random per row, so buckets overlap in users."""
     views = read_views_spread(spark, folder).select("ts", "platform", "user_id")
@@ -608,6 +613,25 @@ FROM a JOIN f USING (user_id) JOIN c USING (first_day) GROUP BY first_day, day
 """
 
 
+def peak_concurrent_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour, the most visits under way at one moment, and when."""
+    return audience.peak_concurrent_visits(user_visits(spark, folder))
+
+
+PEAK_CONCURRENT_VISITS_SQL = f"""
+WITH visits AS ({USER_VISITS_SQL}),
+hours AS (SELECT unnest(generate_series(time_bucket(INTERVAL 1 HOUR, visit_start), time_bucket(INTERVAL 1 HOUR, visit_end),
+                                        INTERVAL 1 HOUR)) AS hour_start FROM visits),
+touched AS (SELECT hour_start, count(*) AS visits FROM hours GROUP BY hour_start),
+moments AS (SELECT hour_start AS moment FROM touched UNION SELECT visit_start FROM visits),
+begun AS (SELECT moment, count(visit_start) AS n FROM moments LEFT JOIN visits ON visit_start <= moment GROUP BY moment),
+ended AS (SELECT moment, count(visit_end) AS n FROM moments LEFT JOIN visits ON visit_end < moment GROUP BY moment),
+busy AS (SELECT moment, begun.n - ended.n AS n FROM begun JOIN ended USING (moment))
+SELECT hour_start, any_value(visits) AS visits, max(n) AS peak_visits, arg_max(moment, (n, -epoch_us(moment))) AS peak_at
+FROM busy JOIN touched ON time_bucket(INTERVAL 1 HOUR, moment) = hour_start GROUP BY hour_start
+"""
+
+
 # ---------------------------------------------------------------- file intake
 
 

@@ -11,6 +11,7 @@ import math
 import os
 import time
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,8 +23,10 @@ from viewtally.operators.audience import utc_day
 from viewtally.operators.corrections import new_users, total_changes
 from viewtally.operators.dedup import bloom_keep, first_per_key
 from viewtally.operators.rollup import ROLLUP_COLUMNS, combine_salted, merge_partials, salted_partials
-from viewtally.operators.records import classify_landed_lines, classify_wire
+from viewtally.operators.records import classify_landed_lines, classify_wire, publish_records
+from viewtally.operators.summaries import SUMMARY_SCHEMA, hourly_summaries, rolling_audience
 from viewtally.session import new_run_folder
+from viewtally.sources.sinks import publish as publish_records_to
 from viewtally.sources.streams import (landed_line_stream, page_view_stream, union_streams,
                                        wire_stream)
 from viewtally.sources.tables import (DEDUP_TOPIC, ROLLUP_TOPIC, read_page_views, read_view_wire,
@@ -31,6 +34,7 @@ from viewtally.sources.tables import (DEDUP_TOPIC, ROLLUP_TOPIC, read_page_views
 from viewtally.streaming import dedup as sdedup
 from viewtally.streaming import rollup as srollup
 from viewtally.streaming.clocked import ClockedRollup, clocked_rollup
+from viewtally.streaming.recent import pass_recent
 from viewtally.streaming.runner import (read_sink, rows_dropped_by_watermark, run_to_end,
                                        session_settings, start_to_files, stream_settings)
 from viewtally.streaming.stored import BatchStore, publish, summarize_batches
@@ -115,6 +119,22 @@ def bloom_dedup_job(spark: SparkSession, folder: str, topic: str = DEDUP_TOPIC,
                           stream_settings(spark, state_partitions), every)
 
 
+def recent_dedup_job(spark: SparkSession, folder: str, topic: str = DEDUP_TOPIC, span="24 hours", forget="30 hours",
+                     run: str | None = None, fmt: str = "parquet", options: dict | None = None,
+                     max_files: int | None = None, every: str | None = None,
+                     state_partitions: int | None = None) -> DataFrame:
+    """Records of a topic whose user was not seen for more than ``span``; users are forgotten after ``forget``.
+
+    Passed records are in the table ``passed`` of the run folder, rejected payloads with a reason in ``rejects``.  Micro-batches
+    must come in order of time: by default everything that waits is taken at once, and ``max_files`` is for
+    folders whose files are in order.  Topic, trigger and restarts are those of ``exact_dedup_job``.
+    """
+    run = run or new_run_folder(spark, "recent-dedup")
+    wire = wire_stream(spark, stream_path(folder, "view_wire"), fmt, topic_options(fmt, options), max_files=max_files)
+    return pass_recent(wire.where(F.col("topic") == topic), run, WIRE_REJECT_COLUMNS, span, forget,
+                       stream_settings(spark, state_partitions), every)
+
+
 def _rollup_by_batch(stream: DataFrame, classify: Callable[[DataFrame], DataFrame], ts: str,
                      reject_columns: list[str], run: str, size, buckets: int, merge: bool,
                      settings: dict, every: str | None) -> DataFrame:
@@ -362,6 +382,58 @@ def rollup_corrections_job(spark: SparkSession, folder: str, size="10 seconds",
                     "users_before", "users_after"))
 
 
+def audience_summaries(spark: SparkSession, folder: str, run: str) -> DataFrame:
+    """Summaries of the users per platform and hour, stored in ``run``, after adding the views landed since the last call.
+
+    Older views aren't read again.  Call it when a UTC hour of landing is complete.
+    """
+    store = BatchStore(spark, run)
+    views, done = read_page_views(spark, folder), store.last()
+    if done is not None:
+        views = views.where(F.col("ingested_at") >= F.timestamp_seconds(F.lit((done + 1) * 3600)))
+    last = views.agg(F.max(F.unix_seconds("ingested_at"))).first()[0]
+    if last is not None:
+        store.add(last // 3600, {"summaries": hourly_summaries(views)})
+    return store.read("summaries", SUMMARY_SCHEMA, all_batches=True)
+
+
+def rolling_audience_job(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Estimated users of the last 24 hours per platform and hour, returning ones and those of all platforms."""
+    return rolling_audience(audience_summaries(spark, folder, run or new_run_folder(spark, "audience")))
+
+
+def published_views(spark: SparkSession, run: str) -> DataFrame:
+    """The records that ``publish_landed_day`` has put into the topic folder of ``run``."""
+    schema = "seq bigint, key binary, value binary, topic string, run_day date, partition int"
+    return read_sink(spark, run, "topic", schema).select("run_day", "seq", "key", "value", "topic")
+
+
+def publish_landed_day(spark: SparkSession, folder: str, run: str, day: date, topic: str = ROLLUP_TOPIC) -> DataFrame:
+    """Publish the views that landed on one UTC day so that each is in the topic folder once; report per day.
+
+    Views with equal ``seq`` are one.  A run that broke off is simply repeated: what it had published is looked up and only
+    the rest is added, and a finished day is in the ledger and does nothing.  The report has the records ``added`` by
+    the run that finished the day, and those ``already_there``.
+    """
+    ledger = BatchStore(spark, os.path.join(run, "ledger"))
+    report = lambda: ledger.read("days", "run_day date, added bigint, already_there bigint", all_batches=True)
+    if not report().where(F.col("run_day") == F.lit(day)).isEmpty():
+        return report()
+    start = F.lit(day).cast("timestamp")
+    views = (read_page_views(spark, folder)
+             .where((F.col("ingested_at") >= start) & (F.col("ingested_at") < start + F.expr("INTERVAL 1 DAY")))
+             .dropDuplicates(["seq"]))
+    there = published_views(spark, run).where((F.col("run_day") == F.lit(day)) & (F.col("topic") == topic))
+    before = there.count()
+    publish_records_to(publish_records(views, topic).withColumn("run_day", F.lit(day)).join(there, "seq", "left_anti"),
+                       os.path.join(run, "topic"), topic)
+    after = published_views(spark, run).where((F.col("run_day") == F.lit(day)) & (F.col("topic") == topic)).count()
+    ledger.add((day - date(1970, 1, 1)).days, {"days": spark.range(1).select(
+        F.lit(day).alias("run_day"), F.lit(after - before).cast("bigint").alias("added"),
+        F.lit(before).cast("bigint").alias("already_there"))})
+    return report()
+
+
 #: Over the table ``page_views``.
 ROLLUP_CORRECTIONS_SQL = """
 WITH landed AS (

@@ -439,17 +439,6 @@ WHERE l.late IS NOT NULL
 """
 
 
-def rollup_resume_after_stop(spark: SparkSession, folder: str, delay: str = "0 seconds"
-                             ) -> DataFrame:
-    """What a stopped-and-resumed watermarked stream writes: the same closed windows.
-
-    A restart from the checkpoint keeps progress, watermark and window state,
-    so the union of both runs equals one uninterrupted run; this computes that
-    result as a batch job.
-    """
-    return watermarked_rollup_stream(spark, folder, delay)
-
-
 # ---------------------------------------------------------------- jobs that write sinks
 
 

@@ -6,6 +6,8 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,9 +32,9 @@ def brute_force(docs, queries, k):
 
 
 def test_equals_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(search, "SHARD_DOCUMENTS", 120)
-    monkeypatch.setattr(search, "QUERY_BLOCK", 10)
-    monkeypatch.setattr(search, "RANGE_DOCUMENTS", 8)
+    monkeypatch.setattr(search, "SHARD_POSTINGS", 1500)
+    monkeypatch.setattr(search, "QUERY_TERMS", 200)
+    monkeypatch.setattr(search, "FIRST_PART", 4)
     rng = random.Random(8)
     docs = [(i, " ".join(f"W{int(rng.paretovariate(0.5)) % 3000}" for _ in range(rng.randint(0, 40)))) for i in range(500)]
     docs += [(500, None), (510, ""), (520, "alone")]
@@ -41,6 +43,32 @@ def test_equals_brute_force(spark, monkeypatch):
     assert got == brute_force(docs, range(0, 521, 10), 5)
 
 
+def test_shards_hold_few_postings_and_all_queries_meet_an_index_built_once(tmp_path, monkeypatch):
+    """Made-up documents of 100 different words each; shards may hold 1,000 words, however many rows there are."""
+    texts = [" ".join(f"w{(i * 37 + j) % 900}" for j in range(100)) for i in range(95)]
+    docs = pa.record_batch([pa.array(range(95)), pa.array([True] * 95), pa.array(texts)], ["id", "is_query", "text"])
+    postings = list(search._postings(iter([docs])))
+    files = []
+    for part in range(3):
+        terms = pa.array([np.frombuffer(x, np.int64) for x in postings[0].column("terms").to_pylist()[part::3]])
+        weights = pa.array([np.ones(100)] * len(terms))
+        files.append(str(tmp_path / f"{part}.arrow"))
+        search.Queries.write(pa.record_batch([pa.array(range(part, 95, 3)), terms, weights, pa.array([0.0] * len(terms))],
+                                             ["query", "terms", "weights", "least"]), files[-1])
+    built = []
+
+    class Counted(search.Shard):
+        def __init__(self, docs, mean_length):
+            super().__init__(docs, mean_length)
+            built.append(len(self.number))
+
+    monkeypatch.setattr(search, "Shard", Counted)
+    found = pa.Table.from_batches(search._search(iter(postings), files, 100.0, 1, 1000)).to_pandas()
+    assert sum(built) == 9500 and max(built) <= 1000 and len(built) <= 20
+    best = found.sort_values("score").groupby("query_id").last()
+    assert (best.index == best["match"]).all() and len(best) == 95
+
+
 def test_rows_that_share_an_id_take_one_place(spark):
     docs = [(1, "a b c d")] * 4 + [(2, "a b c")] * 6 + [(3, "a b"), (4, "a x y"), (5, "z")]
     table = spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)

@@ -7,12 +7,14 @@ import tempfile
 import threading
 import time
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import folder, spark_rows
 from viewtally.operators import dedup, records, watermark
 from viewtally.plans import streams
+from viewtally.streaming import dedup as sdedup
 from viewtally.streaming import stored
 from viewtally.streaming.stored import BatchStore
 
@@ -95,6 +97,20 @@ def test_bloom_stream_equals_prediction(spark):
         assert spark_rows(got) == spark_rows(expected)
 
 
+def test_tasks_hold_one_row_per_key(monkeypatch, spark):
+    """A made-up table of 5 keys, null among them, in 200 batches: rows are reduced as they come."""
+    monkeypatch.setattr(sdedup, "HELD_ROWS", 50)
+    most, least_rows = [], sdedup._least_rows
+    monkeypatch.setattr(sdedup, "_least_rows", lambda t, *a: most.append(len(t)) or least_rows(t, *a))
+    rows = [pa.record_batch([pa.array([(i * 7 + j) % 2000 for j in range(10)]), pa.array([None, "a", "b", "c", "d"] * 2)],
+                            ["seq", "user_id"]) for i in range(200)]
+    found = pa.Table.from_batches(sdedup.reduced_rows(iter(rows), ["user_id"], ["seq"])).to_pylist()
+    expected = {}
+    for row in (r for batch in rows for r in batch.to_pylist()):
+        expected[row["user_id"]] = min(row["seq"], expected.get(row["user_id"], 9999))
+    assert {r["user_id"]: r["seq"] for r in found} == expected and len(found) == 5 and max(most) <= 65
+
+
 def test_wall_clock_windows_fire_without_input(spark):
     from viewtally.operators import records
     from viewtally.sources.tables import read_view_wire

@@ -12,9 +12,12 @@ micro-batch.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +26,36 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from viewtally.functions.bloom import bit_positions, bloom_size, shard_of
 
 # The group-state functions below are shipped to Python workers by value, so
-# workers need numpy and pandas but not this package.
+# workers need numpy, pandas and pyarrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+#: Rows that a task takes in before it reduces them.
+HELD_ROWS = 300_000
+
+
+def _least_rows(table: pa.Table, keys: list[str], order: list[str]) -> pa.Table:
+    by_order = pc.sort_indices(table, [(c, "ascending") for c in order]).to_numpy()
+    rank = np.empty(len(by_order), np.int64)
+    rank[by_order] = np.arange(len(by_order))
+    least = (table.select(keys).append_column("_rank", pa.array(rank))
+             .group_by(keys, use_threads=False).aggregate([("_rank", "min")]))
+    return table.take(pa.array(by_order[least.column("_rank_min").to_numpy()]))
+
+
+def reduced_rows(batches: Iterator[pa.RecordBatch], keys: list[str], order: list[str]) -> Iterator[pa.RecordBatch]:
+    """The row least in ``order`` for every key, reduced whenever many rows have come."""
+    held, waiting = [], []
+
+    def reduced() -> list[pa.Table]:
+        return [_least_rows(pa.concat_tables([*held, pa.Table.from_batches(waiting)]), keys, order)]
+
+    for batch in batches:
+        waiting.append(batch)
+        if sum(x.num_rows for x in waiting) >= max(HELD_ROWS, *map(len, held), 1):
+            held, waiting = reduced(), []
+    for table in reduced() if waiting else held:
+        yield from table.to_batches(max_chunksize=10_000)
+
 
 def least_per_key(stream: DataFrame, keys: list[str], order: list[str],
                   partitions: int | None = None) -> DataFrame:
@@ -33,21 +63,17 @@ def least_per_key(stream: DataFrame, keys: list[str], order: list[str],
 
     Each input partition first keeps its least row per key, so a hot key sends
     at most one row per input partition through the shuffle; after the shuffle
-    by key, each partition keeps the least of those.  Both steps are one
-    vectorized pandas call per partition.
+    by key, each partition keeps the least of those.  Rows are reduced as they
+    come, so a partition holds little more than one row per key.
     """
     keys, order_cols = list(keys), list(order)
     n = partitions or int(stream.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def reduce(batches):
-        frames = [pdf for pdf in batches if len(pdf)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True).sort_values(order_cols, kind="stable")
-        yield pdf.drop_duplicates(subset=keys, keep="first")
-
-    local = stream.mapInPandas(reduce, stream.schema)
-    return local.repartition(n, *keys).mapInPandas(reduce, stream.schema)
+        return reduced_rows(batches, keys, order_cols)
+
+    local = stream.mapInArrow(reduce, stream.schema)
+    return local.repartition(n, *keys).mapInArrow(reduce, stream.schema)
 
 
 def exact_dedup_stream(stream: DataFrame, keys: list[str], order: list[str],

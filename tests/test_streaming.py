@@ -7,6 +7,8 @@ import tempfile
 import threading
 import time
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -97,6 +99,19 @@ def test_bloom_stream_equals_prediction(spark):
         assert spark_rows(got) == spark_rows(expected)
 
 
+def test_a_filter_is_handed_few_rows(spark):
+    """Of 20,000 made-up keys only those that touch one of 100 bits first are held, and they set the same bits."""
+    rng = np.random.default_rng(5)
+    rows = pd.DataFrame({"seq": rng.permutation(20_000), "_null": False, "_bit0": rng.integers(0, 100, 20_000),
+                         "_bit1": rng.integers(0, 100, 20_000)})
+    kept = sdedup.first_touches((rows[i::40] for i in range(40)), ["seq"], 100)
+    ordered = rows.sort_values("seq")
+    bits = np.zeros(100, bool)
+    expected = ordered[sdedup.bloom_keep_batch(bits, ordered[["_bit0", "_bit1"]].to_numpy())]
+    assert sorted(kept["seq"]) == sorted(expected["seq"]) and len(kept) <= 100
+    assert set(kept[["_bit0", "_bit1"]].to_numpy().ravel()) == set(np.flatnonzero(bits))
+
+
 def test_tasks_hold_one_row_per_key(monkeypatch, spark):
     """A made-up table of 5 keys, null among them, in 200 batches: rows are reduced as they come."""
     monkeypatch.setattr(sdedup, "HELD_ROWS", 50)

@@ -111,6 +111,28 @@ def bloom_keep_batch(bits: np.ndarray, rows_bits: np.ndarray) -> np.ndarray:
     return keep
 
 
+def first_touches(frames: Iterator[pd.DataFrame], order: list[str], n_bits: int) -> pd.DataFrame | None:
+    """The rows that are the first in ``order`` to touch a bit of a filter, and those with a null key.
+
+    They set the same bits as all rows, and a filter keeps none of the others whatever it holds.  At most one row per
+    bit is held at a time, besides those that came last.
+    """
+    def reduced(held: list[pd.DataFrame]) -> pd.DataFrame:
+        rows = pd.concat(held, ignore_index=True).sort_values(order, kind="stable")
+        touched = np.stack([rows[c] for c in rows.columns if c.startswith("_bit")], axis=1)
+        keep = rows["_null"].to_numpy(dtype=bool).copy()
+        keep[~keep] = bloom_keep_batch(np.zeros(n_bits, dtype=bool), touched[~keep])
+        return rows[keep]
+
+    held, waiting = [], 0
+    for frame in frames:
+        held.append(frame)
+        waiting += len(frame)
+        if waiting >= HELD_ROWS:
+            held, waiting = [reduced(held)], 0
+    return reduced(held) if held else None
+
+
 def bloom_dedup_stream(stream: DataFrame, expected_items: int, fpp: float = 0.01,
                        shards: int = 1, key: str = "user_id", order: list[str] = ("seq",),
                        columns: list[str] = ("seq", "ts", "platform", "user_id"),
@@ -118,7 +140,8 @@ def bloom_dedup_stream(stream: DataFrame, expected_items: int, fpp: float = 0.01
     """Rows a Bloom filter per shard keeps, with its bits in checkpointed state.
 
     Each micro-batch's rows are taken in ``order``; of the null keys only the
-    first row passes.  Memory per shard is fixed by ``expected_items``.
+    first row passes.  Memory per shard is fixed by ``expected_items``, however
+    many keys a micro-batch has: tasks pass on only rows that touch a bit first.
     """
     n_bits, n_hashes = bloom_size(expected_items, fpp)
     columns = list(columns)
@@ -129,11 +152,21 @@ def bloom_dedup_stream(stream: DataFrame, expected_items: int, fpp: float = 0.01
     firsts = least_per_key(stream.select(*dict.fromkeys(columns + order_cols + [key])),
                            [key], order_cols, partitions)
     shard = shard_of(key, shards) if shards > 1 else F.lit(0)
-    prepared = firsts.select(
-        *dict.fromkeys(columns + order_cols), shard.alias("_shard"),
-        F.col(key).isNull().alias("_null"),
-        F.coalesce(bit_positions(key, n_bits, n_hashes),
-                   F.array_repeat(F.lit(0).cast("bigint"), n_hashes)).alias("_bits"))
+    bit_columns = [f"_bit{i}" for i in range(n_hashes)]
+    prepared = (firsts.select(*dict.fromkeys(columns + order_cols), F.coalesce(shard, F.lit(0)).alias("_shard"), F.col(key).isNull().alias("_null"), bit_positions(key, n_bits, n_hashes).alias("_positions"))
+                .withColumns({c: F.coalesce(F.col("_positions")[i], F.lit(0)) for i, c in enumerate(bit_columns)})
+                .drop("_positions"))
+
+    def moved(pdf, filters):
+        """Bits of each row's filter, placed ``filters`` filters further on for each shard before it."""
+        places = pdf[bit_columns].add(filters * n_bits * pdf["_shard"].astype("int64"), axis=0)
+        return pdf.assign(**{c: places[c] for c in bit_columns})
+
+    def thin(batches):
+        # A task has rows of all shards, so their filters lie side by side here.
+        kept = first_touches((moved(pdf, 1) for pdf in batches if len(pdf)), order_cols, shards * n_bits)
+        if kept is not None:
+            yield moved(kept, -1)
 
     def keep_new(shard_key, batches, state):
         if state.exists:
@@ -141,20 +174,18 @@ def bloom_dedup_stream(stream: DataFrame, expected_items: int, fpp: float = 0.01
             bits = np.unpackbits(np.frombuffer(packed, dtype=np.uint8))[:n_bits].astype(bool)
         else:
             bits, null_seen = np.zeros(n_bits, dtype=bool), False
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values(order_cols, kind="stable").reset_index(drop=True)
+        pdf = first_touches(batches, order_cols, n_bits).reset_index(drop=True)
         nulls = pdf["_null"].to_numpy(dtype=bool)
         keep = np.zeros(len(pdf), dtype=bool)
         keyed = np.flatnonzero(~nulls)
         if len(keyed):
-            rows_bits = np.stack(pdf["_bits"].to_numpy()[keyed]).astype(np.int64)
-            keep[keyed] = bloom_keep_batch(bits, rows_bits)
+            keep[keyed] = bloom_keep_batch(bits, pdf[bit_columns].to_numpy()[keyed])
         if nulls.any() and not null_seen:
             keep[np.flatnonzero(nulls)[0]] = True
             null_seen = True
         state.update((np.packbits(bits).tobytes(), bool(null_seen)))
         yield pdf.loc[keep, columns]
 
-    return (prepared.groupBy("_shard")
+    return (prepared.mapInPandas(thin, prepared.schema).groupBy("_shard")
             .applyInPandasWithState(keep_new, out_schema, "bits binary, null_seen boolean",
                                     "append", GroupStateTimeout.NoTimeout))

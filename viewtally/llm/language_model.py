@@ -55,13 +55,16 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class SortedTable:
-    """Keys in ascending order with integer columns, in shards."""
+    """Keys in ascending order with integer columns, in shards.
+
+    Most keys have one of few combinations of small values, so a shard holds each combination once and its number per key.
+    """
 
     folder: str
     name: str
     starts: np.ndarray
     columns: int
-    open: dict[int, tuple[np.ndarray, np.ndarray]] = field(default_factory=dict)
+    open: dict[int, tuple[np.ndarray, ...]] = field(default_factory=dict)
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"open": {}}
@@ -69,9 +72,12 @@ class SortedTable:
     @staticmethod
     def write(folder: str, name: str, shard: int, keys: np.ndarray, *columns: np.ndarray) -> None:
         """Write a shard; each file appears whole, so a repeated task does no harm."""
-        values = np.column_stack(columns)
-        values = values.astype(np.min_scalar_type(values.max(initial=0)))
-        for part, values in (("keys", keys), ("values", values)):
+        number = np.zeros(len(keys), np.int64)
+        for column in columns:
+            _, at, number = np.unique(number * (int(column.max(initial=0)) + 1) + column, return_index=True, return_inverse=True)
+        values = np.column_stack(columns)[at]
+        for part, values in (("keys", keys), ("numbers", number.astype(np.min_scalar_type(len(at)))),
+                             ("values", values.astype(np.min_scalar_type(values.max(initial=0))))):
             draft = f"{folder}/_{name}-{shard}-{part}-{TaskContext.get().taskAttemptId()}.npy"
             np.save(draft, values)
             os.replace(draft, f"{folder}/{name}-{shard}-{part}.npy")
@@ -85,12 +91,13 @@ class SortedTable:
                 path = f"{self.folder}/{self.name}-{shard}"
                 if not os.path.exists(f"{path}-keys.npy"):
                     continue
-                self.open[shard] = tuple(np.load(f"{path}-{part}.npy", mmap_mode="r") for part in ("keys", "values"))
-            there, values = self.open[shard]
+                self.open[shard] = tuple(np.load(f"{path}-{part}.npy", mmap_mode="r")
+                                         for part in ("keys", "numbers", "values"))
+            there, numbers, values = self.open[shard]
             wanted = keys[edges[shard]:edges[shard + 1]]
             place = np.minimum(np.searchsorted(there, wanted), len(there) - 1)
             hit = there[place] == wanted
-            out[edges[shard]:edges[shard + 1]][hit] = values[place[hit]]
+            out[edges[shard]:edges[shard + 1]][hit] = values[numbers[place[hit]]]
         return out
 
 
@@ -189,6 +196,18 @@ class WordModel:
 BLOBS = "shard int, grams binary, counts binary"
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers, compressed with their lowest bytes together, then the next ones: high bytes hardly vary."""
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(*numbers.shape, 4).swapaxes(-1, -2)
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, rows: int = 1) -> np.ndarray:
+    """As many rows of numbers as were packed."""
+    planes = np.frombuffer(pa.input_stream(pa.py_buffer(packed), compression="zstd").read(), np.uint8)
+    return np.ascontiguousarray(planes.reshape(rows, 4, -1).swapaxes(1, 2)).view(np.uint32)[..., 0]
+
+
 def _blobs(grams: list[np.ndarray], bits: int) -> pa.RecordBatch:
     """Distinct runs with their counts, one row per shard.  They are sorted by words, as that compresses well."""
     keys, at, counts = np.unique(gram_keys(grams, bits)[0], return_index=True, return_counts=True)
@@ -198,7 +217,7 @@ def _blobs(grams: list[np.ndarray], bits: int) -> pa.RecordBatch:
     words, counts = words[:, order], counts[order].astype(np.uint32)
     starts = np.flatnonzero(np.append(True, shard[1:] != shard[:-1])) if len(keys) else np.zeros(0, np.int64)
     ends = np.append(starts[1:], len(keys))
-    cut = lambda values: pa.array([values[..., a:b].tobytes() for a, b in zip(starts, ends, strict=False)], pa.binary())
+    cut = lambda values: pa.array([_packed(values[..., a:b]) for a, b in zip(starts, ends, strict=False)], pa.binary())
     return pa.record_batch([pa.array(shard[starts]), cut(words), cut(counts)], ["shard", "grams", "counts"])
 
 
@@ -250,9 +269,9 @@ def train_word_model(texts: DataFrame, order: int = ORDER) -> WordModel:
     def saver(length: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
         def save_grams(frame: pd.DataFrame) -> pd.DataFrame:
             shard = int(frame["shard"].iloc[0])
-            grams = np.concatenate([np.frombuffer(x, np.uint32).reshape(length, -1) for x in frame["grams"]], axis=1)
+            grams = np.concatenate([_unpacked(x, length) for x in frame["grams"]], axis=1)
             keys, at, back = np.unique(gram_keys(list(grams), bits)[0], return_index=True, return_inverse=True)
-            counts = np.concatenate([np.frombuffer(x, np.uint32) for x in frame["counts"]])
+            counts = np.concatenate([_unpacked(x)[0] for x in frame["counts"]])
             counts = np.bincount(back, counts).astype(np.int64)
             grams = list(grams[:, at])
             SortedTable.write(path, f"grams{length}", shard, keys, counts)

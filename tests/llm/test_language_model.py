@@ -6,13 +6,15 @@ import math
 import random
 from collections import Counter
 from functools import cache
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from viewtally.llm import language_model
-from viewtally.llm.language_model import discounts, kinds_of, score_texts
+from viewtally.llm.language_model import SortedTable, discounts, kinds_of, score_texts, shards_of
+from viewtally.llm.tables import without_old_shuffles
 
 END = "</end>"
 
@@ -69,3 +71,33 @@ def test_odd_tables(spark):
     assert score_texts(docs, F.col("doc_id") == 1).where("train_tokens = 6").count() == 3
     assert score_texts(docs, F.lit(False)).where("n_known = 0 AND score = 0").count() == 3
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+@pytest.mark.parametrize("short, limit", [(True, 6.5), (False, 10.5)])
+def test_stored_counts_take_few_bytes_a_key(tmp_path, monkeypatch, short, limit):
+    task = SimpleNamespace(taskAttemptId=lambda: 1)
+    monkeypatch.setattr(language_model, "TaskContext", SimpleNamespace(get=lambda: task))
+    rng = np.random.default_rng(4)
+    keys = np.unique(rng.integers(-(1 << 63), 1 << 63, 200_000))
+    counts = np.minimum(rng.zipf(1.8, len(keys)), 3000)
+    table = SortedTable(str(tmp_path), "runs", 1, 2, short)
+    for shard in (0, 1):
+        part = shards_of(keys, 1) == shard
+        table.write(shard, keys[part], counts[part], counts[part] // 2)
+    assert sum(path.stat().st_size for path in tmp_path.iterdir()) < limit * len(keys)
+    asked = np.sort(np.append(keys, keys[::7] + 1))
+    want = dict(zip(keys.tolist(), counts.tolist(), strict=True))
+    n = np.array([want.get(key, 0) for key in asked.tolist()])
+    if short:  # Neighbours differ only in bits that aren't stored.
+        asked, n = keys, counts
+    assert (table.find(asked) == np.column_stack([n, n // 2])).all()
+    absent = np.setdiff1d(rng.integers(-(1 << 63), 1 << 63, 100_000), keys)
+    assert not table.find(absent).any()
+
+
+def test_shuffles_are_deleted_early_only_during_training(spark):
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    with without_old_shuffles(spark):
+        assert spark.conf.get(name) == "true"
+    assert spark.conf.get(name, None) == before

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.session import new_run_folder
@@ -16,6 +19,21 @@ def written(table: DataFrame, purpose: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+@contextmanager
+def without_old_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete each query's shuffle files when it ends, not some time later: for steps that write their results."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def with_every(blocks: DataFrame, asked: DataFrame, each: int) -> DataFrame:
     """Every row of ``blocks`` with every part of ``asked``: about ``each`` rows, as the list column ``asked``.
 

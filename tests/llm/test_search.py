@@ -69,6 +69,22 @@ def test_shards_hold_few_postings_and_all_queries_meet_an_index_built_once(tmp_p
     assert (best.index == best["match"]).all() and len(best) == 95
 
 
+def test_lists_of_common_words_are_not_walked_for_each_query(tmp_path, monkeypatch):
+    """Made-up documents of 50 out of 60 words."""
+    rng = random.Random(5)
+    texts = [" ".join(f"w{n}" for n in rng.sample(range(60), 50) for _ in range(rng.randint(1, 9))) for _ in range(400)]
+    docs = pa.record_batch([pa.array(range(400)), pa.array([True] * 400), pa.array(texts)], ["id", "is_query", "text"])
+    rows = pa.Table.from_batches(search._postings(iter([docs])))
+    terms = pa.array([np.frombuffer(x, np.int64) for x in rows.column("terms").to_pylist()[:20]])
+    path = str(tmp_path / "asked.arrow")
+    search.Queries.write(pa.record_batch([pa.array(range(20)), terms, pa.array([rng.choices([1.0, 1.5, 2.2], k=50) for _ in terms]),
+                                          pa.array([0.0] * 20)], ["query", "terms", "weights", "least"]), path)
+    shard, walked, inside = search.Shard(rows, 250.0), [], search._inside
+    monkeypatch.setattr(search, "_inside", lambda *runs: walked.append(inside(*runs)) or walked[-1])
+    assert all(len(found) == 2 for found, _ in shard.best(search.Queries(path), 2))
+    assert sum(map(len, walked)) < 20 * 400
+
+
 def test_rows_that_share_an_id_take_one_place(spark):
     docs = [(1, "a b c d")] * 4 + [(2, "a b c")] * 6 + [(3, "a b"), (4, "a x y"), (5, "z")]
     table = spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)
